@@ -46,3 +46,19 @@ def cogroup(inputs: dict[str, DataFrame], keys: list[str], sort: bool = True) ->
         rows = F.collect_list(f"_r_{tag}")
         aggs.append((F.sort_array(rows) if sort else rows).alias(tag))
     return union.groupBy(*keys).agg(*aggs)
+
+
+def cogroup_tagged(df: DataFrame, tag_column: str, tags: dict[str, object], keys: list[str], values: list[str]) -> DataFrame:
+    """Co-group the tagged slices of one table in a single scan and shuffle.
+
+    ``tags`` maps each output array name to the value of ``tag_column``
+    selecting its rows (for example two snapshot dates). Same result shape as
+    :func:`cogroup`: one row per key present in any slice, one sorted array
+    of ``values`` structs per tag, empty when the slice lacks the key.
+    """
+    selected = df.where(F.col(tag_column).isin(list(tags.values())))
+    row = F.struct(*values)
+    aggs = [
+        F.sort_array(F.collect_list(F.when(F.col(tag_column) == F.lit(v), row))).alias(name) for name, v in tags.items()
+    ]
+    return selected.groupBy(*keys).agg(*aggs)
