@@ -171,3 +171,20 @@ DELAY_REPORT_NESTED_SQL = FLIGHTS_CTE + """
 SELECT airport, {'delay_count': [count(*)], 'delay_total': [CAST(sum(delay) AS BIGINT)]} AS delays
 FROM flights WHERE delay > 0 GROUP BY airport
 """
+
+_RECURSIVE_FLIGHTS = FLIGHTS_CTE.replace("WITH parsed AS (", "WITH RECURSIVE parsed AS (", 1)
+
+ROUTE_COMPONENTS_SQL = _RECURSIVE_FLIGHTS + """,
+e AS (SELECT DISTINCT origin AS a, airport AS b FROM flights UNION SELECT DISTINCT airport, origin FROM flights),
+nodes AS (SELECT a AS node FROM e UNION SELECT b FROM e),
+reach(node, other) AS (SELECT node, node FROM nodes UNION SELECT r.node, e.b FROM reach r JOIN e ON r.other = e.a)
+SELECT node AS airport, min(other) AS component FROM reach GROUP BY node
+"""
+
+HOP_DISTANCE_SQL = _RECURSIVE_FLIGHTS + """,
+e AS (SELECT DISTINCT origin AS a, airport AS b FROM flights),
+src AS (SELECT airport FROM flights GROUP BY airport ORDER BY count(*) DESC, airport LIMIT 1),
+bfs(node, hops) AS (SELECT airport, 0 FROM src
+                    UNION SELECT e.b, bfs.hops + 1 FROM bfs JOIN e ON bfs.node = e.a WHERE bfs.hops < 64)
+SELECT node AS airport, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY node
+"""
