@@ -188,3 +188,9 @@ bfs(node, hops) AS (SELECT airport, 0 FROM src
                     UNION SELECT e.b, bfs.hops + 1 FROM bfs JOIN e ON bfs.node = e.a WHERE bfs.hops < 64)
 SELECT node AS airport, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY node
 """
+
+DAILY_DELAY_WATERMARK_SQL = FLIGHTS_CTE + """
+SELECT flight_date, airport, count(*) AS delay_count, CAST(sum(delay) AS BIGINT) AS delay_total
+FROM flights WHERE delay > 0 AND received_at < CAST(flight_date + INTERVAL 3 DAY AS TIMESTAMP)
+GROUP BY flight_date, airport
+"""

@@ -1,0 +1,37 @@
+"""Batch-versioned tables written from ``foreachBatch``.
+
+A micro-batch may be replayed after a failure with the same batch id. Each
+batch therefore writes a complete new version of the table into its own
+folder ``<path>/batch=<id>`` (a replay overwrites it) and then records the id
+in ``<path>/_versions``. Readers take the highest recorded version, so a
+half-written version is never read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    try:
+        value = spark.read.schema("batch bigint").parquet(f"{path}/_versions").agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        return None
+    return None if value is None else int(value)
+
+
+def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The latest committed version, or an empty table of ``schema``."""
+    version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch={version}")
+
+
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as version ``batch_id`` and record it."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(f"{path}/_versions")
