@@ -20,8 +20,15 @@ DIGITS_ONLY = r"\A[0-9]+\z"
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # One CSV field: either a fully double-quoted field (doubled quotes inside)
-# followed by a comma or the end, or any run of non-comma characters.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# followed by a comma or the end, or a run of non-comma characters that does
+# not start with a quote.
+CSV_FIELD_BODY = r'(?:"(?:[^"]|"")*"(?=,|\z)|(?!")[^,]*)'
+CSV_FIELD = r"(?:^|,)(" + CSV_FIELD_BODY[3:-1] + ")"
+
+
+def csv_line_of(n: int) -> str:
+    """Pattern matching a whole CSV line of exactly ``n`` fields."""
+    return r"\A" + CSV_FIELD_BODY + ("," + CSV_FIELD_BODY) * (n - 1) + r"\z"
 
 
 def strip_trailing_cr(c) -> Column:
@@ -74,7 +81,9 @@ def parse_long(c, allow_plus: bool = True) -> Column:
 
     Accepts an optional sign (``+`` only when ``allow_plus``) followed by
     ASCII digits; values outside the 64-bit range give NULL. Unlike a plain
-    cast, decimals, exponents and inner spaces are rejected.
+    cast, decimals, exponents, inner spaces and other white space are
+    rejected. The pattern guard comes first because a failing cast is far
+    costlier than a failing match.
     """
     t = F.trim(as_col(c))
     pattern = SIGNED_INTEGER if allow_plus else MINUS_INTEGER

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from strata.functions.text import (
     csv_fields,
+    csv_line_of,
     parse_int,
     parse_iso_date,
     parse_long,
@@ -66,6 +67,8 @@ CUSTOMER_ROW_COLUMNS = ["drop_file", "line_no", "received_at", *CUSTOMER_FIELDS]
 TRIPLE_FIELDS = ["customer_id", "customer_unique_id", "zip_code"]
 
 QUARANTINE_COLUMNS = ["drop_file", "line_no", "line"]
+# A whole customer line of exactly five CSV fields.
+CUSTOMER_LINE = csv_line_of(5)
 
 
 def _flight_field_exprs(fields: Column) -> dict[str, Column]:
@@ -91,6 +94,18 @@ def _flight_field_exprs(fields: Column) -> dict[str, Column]:
     }
 
 
+# Shape of a flight line (one trailing carriage return removed): a
+# yyyy-mm-dd date first, exactly 12 comma-separated fields, and fields 4 and
+# 5 holding something other than spaces.
+_ANY = r",[^,]*"
+_NON_BLANK = r",[^,]*[^ ,][^,]*"
+FLIGHT_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}" + _ANY * 2 + _NON_BLANK * 2 + _ANY * 7 + r"\z"
+
+
+def _chomp_cr(c: Column) -> Column:
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Judge and type every flight line.
 
@@ -101,20 +116,21 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     and ASCII digits within 64 bits after trimming spaces; any other value
     becomes NULL and the row stays. Airport codes are trimmed and upper-cased.
 
-    Returns the input columns plus ``is_flight`` and the 12 typed fields.
+    The judgement is one shape pattern plus two substring checks, so it
+    stays cheap when a filter on it is evaluated ahead of the projection;
+    the fields are split once, in the projection. Returns the input columns
+    plus ``is_flight`` and the 12 typed fields.
     """
-    fields = split_fields(strip_trailing_cr(F.col("line")))
-    staged = lines.withColumn("_fields", fields)
-    typed = _flight_field_exprs(F.col("_fields"))
-    staged = staged.withColumns(typed)
+    text = _chomp_cr(F.col("line"))
     is_flight = (
-        (F.size("_fields") == 12)
-        & F.col("flight_date").isNotNull()
-        & F.col("record_id").isNotNull()
-        & (F.col("origin") != "")
-        & (F.col("airport") != "")
+        text.rlike(FLIGHT_SHAPE)
+        & F.substring(text, 1, 10).try_cast("date").isNotNull()
+        & parse_long(F.substring_index(text, ",", -1), allow_plus=False).isNotNull()
     )
-    return staged.withColumn("is_flight", F.coalesce(is_flight, F.lit(False))).drop("_fields")
+    staged = lines.withColumn("is_flight", F.coalesce(is_flight, F.lit(False)))
+    staged = staged.withColumn("_fields", split_fields(strip_trailing_cr(F.col("line"))))
+    typed = _flight_field_exprs(F.col("_fields"))
+    return staged.withColumns(typed).drop("_fields")
 
 
 def flight_rows(lines: DataFrame) -> DataFrame:
@@ -134,18 +150,19 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     Line 1 of each file is the header (``kind = 'header'``), lines then empty
     are ``'blank'``, lines of exactly 5 CSV fields are ``'row'`` and all
     others ``'quarantine'``. Fields keep their text exactly; an empty field
-    is NULL.
+    is NULL. The kind is decided by one anchored pattern, so a filter on it
+    does not re-run the field extraction.
     """
     text = strip_trailing_cr(strip_bom(F.col("line")))
-    staged = lines.withColumn("_text", text).withColumn("_fields", csv_fields(F.col("_text")))
     kind = (
         F.when(F.col("line_no") == 1, "header")
-        .when(F.col("_text") == "", "blank")
-        .when(F.size("_fields") == 5, "row")
+        .when(text == "", "blank")
+        .when(text.rlike(CUSTOMER_LINE), "row")
         .otherwise("quarantine")
     )
+    staged = lines.withColumn("kind", kind).withColumn("_fields", csv_fields(text))
     values = {name: F.get(F.col("_fields"), i) for i, name in enumerate(CUSTOMER_FIELDS)}
-    return staged.withColumn("kind", kind).withColumns(values).drop("_text", "_fields")
+    return staged.withColumns(values).drop("_fields")
 
 
 def customer_rows(lines: DataFrame) -> DataFrame:
@@ -169,10 +186,11 @@ def parse_trusted_lines(lines: DataFrame) -> DataFrame:
     """
     data = lines.where(F.col("line_no") != 1)
     text = strip_trailing_cr(F.col("line"))
-    staged = data.withColumn("_text", text).withColumn("_fields", strip_quotes(split_fields(F.col("_text"))))
-    kind = F.when(F.col("_text") == "", "blank").when(F.size("_fields") >= 5, "triple").otherwise("quarantine")
+    at_least_five = text.rlike(r"\A(?:[^,]*,){4}")
+    kind = F.when(text == "", "blank").when(at_least_five, "triple").otherwise("quarantine")
+    staged = data.withColumn("kind", kind).withColumn("_fields", strip_quotes(split_fields(text)))
     values = {name: F.get(F.col("_fields"), i) for i, name in enumerate(TRIPLE_FIELDS)}
-    return staged.withColumn("kind", kind).withColumns(values).drop("_text", "_fields")
+    return staged.withColumns(values).drop("_fields")
 
 
 def trusted_triples(lines: DataFrame) -> DataFrame:
