@@ -53,3 +53,41 @@ def upsert_by_key(current: DataFrame, incoming: DataFrame, keys: list[str]) -> D
     cond = [current[k].eqNullSafe(incoming[k]) for k in keys]
     kept = current.join(incoming.select(*keys).distinct(), on=cond, how="left_anti")
     return kept.unionByName(incoming.select(*current.columns))
+
+
+def _label_from_counts(same: Column, n_incoming: Column, n_current: Column) -> Column:
+    return (
+        F.when(same, F.lit(UNCHANGED))
+        .when(n_incoming == 0, F.lit(DELETE))
+        .when(n_current == 0, F.lit(INSERT))
+        .otherwise(F.lit(UPDATE))
+    )
+
+
+def change_labels_tagged(tagged: DataFrame, keys: list[str], values: list[str], incoming: Column) -> DataFrame:
+    """Change label per key from rows tagged incoming (``incoming`` true) or current.
+
+    Exact multiset comparison without gathering rows: rows are counted per
+    key, row value and side, then per key the sides are equal when every row
+    value has the same count on both. Both steps are aggregates with a
+    map-side phase, so a key with very many rows or copies is reduced
+    before any shuffle. Returns ``keys`` and ``change``.
+    """
+    side = tagged.select(
+        *keys,
+        F.struct(*values).alias("_row"),
+        F.when(incoming, 1).otherwise(0).alias("_i"),
+        F.when(incoming, 0).otherwise(1).alias("_c"),
+    )
+    per_row = side.groupBy(*keys, "_row").agg(F.sum("_i").alias("_ni"), F.sum("_c").alias("_nc"))
+    per_key = per_row.groupBy(*keys).agg(
+        F.sum("_ni").alias("_ni"), F.sum("_nc").alias("_nc"), F.bool_and(F.col("_ni") == F.col("_nc")).alias("_same")
+    )
+    return per_key.select(*keys, _label_from_counts(F.col("_same"), F.col("_ni"), F.col("_nc")).alias("change"))
+
+
+def change_labels(incoming: DataFrame, current: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Change label per key between two tables, see :func:`change_labels_tagged`."""
+    cols = [*keys, *values]
+    tagged = incoming.select(*cols, F.lit(True).alias("_inc")).unionByName(current.select(*cols, F.lit(False).alias("_inc")))
+    return change_labels_tagged(tagged, keys, values, F.col("_inc"))

@@ -62,3 +62,21 @@ def cogroup_tagged(df: DataFrame, tag_column: str, tags: dict[str, object], keys
         F.sort_array(F.collect_list(F.when(F.col(tag_column) == F.lit(v), row))).alias(name) for name, v in tags.items()
     ]
     return selected.groupBy(*keys).agg(*aggs)
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000
+) -> DataFrame:
+    """Join ``big`` with a derived table that is usually small, broadcasting it only when proven small.
+
+    ``small`` is first materialised in the shared checkpoint folder and
+    counted; at most ``max_rows`` rows are broadcast to every task, so
+    ``big`` is never shuffled. Beyond the bound it stays a shuffle join,
+    where adaptive execution splits skewed partitions.
+    """
+    from strata.session import reliable_checkpoint
+
+    stored = reliable_checkpoint(small)
+    if stored.count() <= max_rows:
+        return big.join(F.broadcast(stored), on, how)
+    return big.join(stored, on, how)

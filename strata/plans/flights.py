@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import strip_trailing_cr
+from strata.operators.combine import join_small
 from strata.session import new_work_path, read_table, reliable_checkpoint, unique_table_name
 from strata.sources.landing import (
     DELIVERY_ORDER,
@@ -242,13 +243,14 @@ def delay_outliers(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataF
     """Flight rows whose delay lies more than ``sigmas`` population standard
     deviations above their airport's mean, with their z-score.
 
-    Airport statistics are a per-airport aggregate joined back on the
-    airport; adaptive execution turns the join into a broadcast once the
-    statistics are measured small, and splits a hot airport otherwise.
+    Airport statistics are a per-airport aggregate (map-side partial
+    moments), stored and counted, then broadcast back to the flight rows, so
+    the rows are never shuffled by airport and a hot airport costs nothing
+    extra.
     """
     rows = load_flights(spark, root).where(F.col("delay").isNotNull())
     stats = rows.groupBy("airport").agg(F.avg("delay").alias("mu"), F.stddev_pop("delay").alias("sigma"))
-    joined = rows.join(stats, "airport").where(
+    joined = join_small(rows, stats, "airport").where(
         (F.col("sigma") > 0) & (F.col("delay") > F.col("mu") + F.lit(sigmas) * F.col("sigma"))
     )
     z = (F.col("delay") - F.col("mu")) / F.col("sigma")
@@ -390,17 +392,20 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: its flight rows and how many repeat an earlier delivered row.
 
     A row is a repeat unless it is the first occurrence, by received_at,
-    drop_file and line_no, of its 12 parsed fields (NULLs equal). First
-    occurrences are found by one aggregate over the field sets and counted
-    per file, so no row is compared with another pairwise.
+    drop_file and line_no, of its 12 parsed fields (NULLs equal). One scan:
+    rows are first counted per field set and file (copies collapse map-side,
+    even when one line is delivered very many times), the file holding the
+    first occurrence of each field set is marked with a window over those
+    per-file counts, and the counts are summed per file.
     """
     rows = load_flights(spark, root)
-    firsts = rows.groupBy(*FLIGHT_FIELDS).agg(F.min(F.struct(*DELIVERY_ORDER)).alias("_first"))
-    originals = firsts.groupBy(F.col("_first.drop_file").alias("drop_file")).agg(F.count(F.lit(1)).alias("_originals"))
-    per_file = rows.groupBy("drop_file").agg(F.count(F.lit(1)).alias("flight_rows"))
-    joined = per_file.join(originals, "drop_file", "left")
-    return joined.select(
-        "drop_file", "flight_rows", (F.col("flight_rows") - F.coalesce(F.col("_originals"), F.lit(0))).alias("repeats")
+    per = rows.groupBy(*FLIGHT_FIELDS, "drop_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*DELIVERY_ORDER)).alias("_first_here")
+    )
+    first_anywhere = F.min("_first_here").over(Window.partitionBy(*FLIGHT_FIELDS))
+    per = per.withColumn("_originals", F.when(F.col("_first_here") == first_anywhere, 1).otherwise(0))
+    return per.groupBy("drop_file").agg(
+        F.sum("_n").alias("flight_rows"), (F.sum("_n") - F.sum("_originals")).alias("repeats")
     )
 
 
@@ -422,7 +427,8 @@ def delay_report_as_of(spark: SparkSession, root: str) -> DataFrame:
     )
     rows = _positive(flight_rows(lines)).withColumn("as_of", F.to_date("received_at"))
     daily = rows.groupBy("airport", "as_of").agg(F.count(F.lit(1)).alias("_n"), F.sum("delay").alias("_t"))
-    daily = daily.join(days, "as_of")
+    days = reliable_checkpoint(days)
+    daily = join_small(daily, days, "as_of")
     w = Window.partitionBy("airport").orderBy("_idx")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     spans = daily.select(
@@ -435,7 +441,7 @@ def delay_report_as_of(spark: SparkSession, root: str) -> DataFrame:
     exploded = spans.select(
         "airport", "delay_count", "delay_total", F.explode(F.sequence(F.col("_idx"), F.col("_upto"))).alias("_idx")
     )
-    return exploded.join(days.select("_idx", "as_of"), "_idx").select("as_of", "airport", "delay_count", "delay_total")
+    return join_small(exploded, days.select("_idx", "as_of"), "_idx").select("as_of", "airport", "delay_count", "delay_total")
 
 
 # ------------------------------------------------------------ sampling

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.changes import CHANGE_KINDS, UNCHANGED, change_label, change_report as add_report_columns
-from strata.operators.changes import upsert_by_key
+from strata.operators.changes import change_labels_tagged, upsert_by_key
+from strata.operators.combine import join_small
 from strata.operators.combine import cogroup_tagged
 from strata.session import new_work_path, read_table
 
@@ -55,7 +56,13 @@ def classified_pair(staff: DataFrame, incoming: str, current: str) -> DataFrame:
 
 def change_classify(spark: SparkSession, root: str, incoming: str = DEFAULT_INCOMING, current: str = DEFAULT_CURRENT) -> DataFrame:
     """Label each employee key insert, update, delete or unchanged ('suprime')."""
-    return classified_pair(load_staff(spark, root), incoming, current).select("emp_id", "change")
+    return pair_labels(load_staff(spark, root), incoming, current)
+
+
+def pair_labels(staff: DataFrame, incoming: str, current: str) -> DataFrame:
+    """Change label per key between two snapshots, by exact row counts (no row lists)."""
+    pair = staff.where(F.col("snap_date").isin(_date(incoming), _date(current)))
+    return change_labels_tagged(pair, ["emp_id"], ROW_FIELDS, F.col("snap_date") == _date(incoming))
 
 
 def change_report(spark: SparkSession, root: str, incoming: str = DEFAULT_INCOMING, current: str = DEFAULT_CURRENT) -> DataFrame:
@@ -74,31 +81,27 @@ def _calendar(staff: DataFrame) -> DataFrame:
 def change_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Keys per change kind for every pair of consecutive snapshots.
 
-    Each row serves two pairs: as the incoming side of the pair ending at its
-    snapshot and as the current side of the next pair. Rows are tagged with
-    both pair numbers, grouped once by pair and key, labelled and counted.
+    Each row serves two pairs: as the incoming side of the pair ending at
+    its snapshot and as the current side of the next pair. Rows are tagged
+    with both pair numbers from a broadcast calendar of snapshot dates,
+    labelled per pair and key by exact row counts, and counted.
     """
     staff = load_staff(spark, root)
     cal = _calendar(staff)
-    indexed = staff.join(cal, "snap_date")
-    row = F.struct(*ROW_FIELDS)
+    indexed = join_small(staff, cal, "snap_date")
     roles = F.array(
         F.struct(F.col("_idx").alias("pair"), F.lit(True).alias("incoming")),
         F.struct((F.col("_idx") + 1).alias("pair"), F.lit(False).alias("incoming")),
     )
-    tagged = indexed.select("emp_id", row.alias("_row"), F.explode(roles).alias("_role")).select(
-        "emp_id", "_row", "_role.pair", "_role.incoming"
+    tagged = indexed.select("emp_id", *ROW_FIELDS, F.explode(roles).alias("_role")).select(
+        "emp_id", *ROW_FIELDS, "_role.pair", "_role.incoming"
     )
     # Pair p compares snapshot p-1 (current) with snapshot p (incoming); the
     # calendar join drops the pair after the last snapshot.
     pairs = cal.select(F.col("_idx").alias("pair"), "snap_date").where(F.col("pair") >= 2)
-    tagged = tagged.join(pairs, "pair")
-    grouped = tagged.groupBy("snap_date", "emp_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("incoming"), F.col("_row")))).alias("data1"),
-        F.sort_array(F.collect_list(F.when(~F.col("incoming"), F.col("_row")))).alias("data2"),
-    )
-    labelled = grouped.select("snap_date", change_label(F.col("data1"), F.col("data2")).alias("change"))
-    return labelled.groupBy("snap_date", "change").agg(F.count(F.lit(1)).alias("keys"))
+    tagged = join_small(tagged, pairs, "pair")
+    labels = change_labels_tagged(tagged, ["snap_date", "emp_id"], ROW_FIELDS, F.col("incoming"))
+    return labels.groupBy("snap_date", "change").agg(F.count(F.lit(1)).alias("keys"))
 
 
 def snapshot_upsert(
@@ -123,15 +126,19 @@ def merge_roster(staff: DataFrame, incoming: str, current: str, out: str) -> tup
     their incoming rows and deleted keys are removed. Writes the merged
     roster to ``<out>/roster`` and the number of keys per change kind to
     ``<out>/counts``; returns both, read back. Merging the same incoming rows
-    into the result again changes nothing.
+    into the result again changes nothing. Rows are picked with semi joins
+    against the per-key labels, so no key's rows are gathered into one list.
     """
     spark = staff.sparkSession
-    classified = classified_pair(staff, incoming, current).cache()
-    chosen = F.when(F.col("change") == UNCHANGED, F.col("data2")).otherwise(F.col("data1"))
-    merged = classified.select("emp_id", F.explode(chosen).alias("_r")).select("emp_id", "_r.*")
-    merged.write.mode("overwrite").parquet(f"{out}/roster")
-    classified.groupBy("change").agg(F.count(F.lit(1)).alias("keys")).write.mode("overwrite").parquet(f"{out}/counts")
-    classified.unpersist()
+    labels = pair_labels(staff, incoming, current)
+    labels.write.mode("overwrite").parquet(f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    inc = staff.where(F.col("snap_date") == _date(incoming)).select(*ROSTER_COLUMNS)
+    cur = staff.where(F.col("snap_date") == _date(current)).select(*ROSTER_COLUMNS)
+    kept = cur.join(labels.where(F.col("change") == UNCHANGED), "emp_id", "left_semi")
+    taken = inc.join(labels.where(F.col("change") != UNCHANGED), "emp_id", "left_semi")
+    kept.unionByName(taken).write.mode("overwrite").parquet(f"{out}/roster")
+    labels.groupBy("change").agg(F.count(F.lit(1)).alias("keys")).write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/roster"), spark.read.parquet(f"{out}/counts")
 
 
@@ -152,7 +159,7 @@ def staff_history(spark: SparkSession, root: str) -> DataFrame:
     staff = load_staff(spark, root)
     cal = _calendar(staff)
     states = staff.groupBy("emp_id", "snap_date").agg(F.sort_array(F.collect_list(F.struct(*ROW_FIELDS))).alias("rows"))
-    states = states.join(cal, "snap_date")
+    states = join_small(states, cal, "snap_date")
     w = Window.partitionBy("emp_id").orderBy("_idx")
     prev_idx = F.lag("_idx").over(w)
     prev_rows = F.lag("rows").over(w)
@@ -162,7 +169,7 @@ def staff_history(spark: SparkSession, root: str) -> DataFrame:
         F.min("snap_date").alias("valid_from"), F.max("_idx").alias("_end"), F.min_by("rows", "_idx").alias("rows")
     )
     nxt = cal.select(F.col("_idx").alias("_next_idx"), F.col("snap_date").alias("valid_to"))
-    spans = spans.join(nxt, F.col("_end") + 1 == F.col("_next_idx"), "left")
+    spans = join_small(spans, nxt, F.col("_end") + 1 == F.col("_next_idx"), "left")
     return spans.select(
         "emp_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "rows"
     )
@@ -194,7 +201,7 @@ def _single_state_pairs(staff: DataFrame) -> DataFrame:
     per_date = staff.groupBy("emp_id", "snap_date").agg(
         F.count_distinct(F.struct(*ROW_FIELDS)).alias("_distinct"), F.first(F.struct(*ROW_FIELDS)).alias("row")
     )
-    per_date = per_date.where(F.col("_distinct") == 1).join(cal, "snap_date")
+    per_date = join_small(per_date.where(F.col("_distinct") == 1), cal, "snap_date")
     w = Window.partitionBy("emp_id").orderBy("_idx")
     with_prev = per_date.select(
         "emp_id", "snap_date", "row", F.lag("row").over(w).alias("prev"), F.lag("_idx").over(w).alias("_prev_idx"), "_idx"
