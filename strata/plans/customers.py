@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from strata.functions.text import csv_quote, fold_city, normalize_upper, parse_long, strip_trailing_cr
 from strata.operators.aggregates import all_digits, dedup_by_key, last_by_key
 from strata.operators.changes import DELETE, INSERT, UNCHANGED, UPDATE
+from strata.operators.sequences import consecutive_pairs, delivery_versions
 from strata.session import new_work_path, read_table, reliable_checkpoint, unique_table_name
 from strata.sources.landing import (
     CUSTOMER_ROW_COLUMNS,
@@ -182,22 +183,11 @@ def customer_versions_of(rows: DataFrame) -> DataFrame:
 
     Applicable rows are ordered by delivery; a row starts a version when its
     values differ (NULL-safe) from the previous applicable row of the same
-    customer. Windows run per customer, after dropping every column but the
-    values and the delivery order.
+    customer. Built with :func:`strata.operators.sequences.delivery_versions`,
+    so a customer re-sent in very many files never lands whole in one task.
     """
     rows = applicable(rows).select("customer_id", *CURRENT_VALUES, *DELIVERY_ORDER)
-    w = Window.partitionBy("customer_id").orderBy(*DELIVERY_ORDER)
-    values = F.struct(*CURRENT_VALUES)
-    prev = F.lag(values).over(w)
-    starts = rows.withColumn("_start", prev.isNull() | ~prev.eqNullSafe(values)).where("_start")
-    wv = Window.partitionBy("customer_id").orderBy(*DELIVERY_ORDER)
-    out = starts.select(
-        "customer_id",
-        F.row_number().over(wv).cast("int").alias("version"),
-        F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(wv).alias("valid_to"),
-        *CURRENT_VALUES,
-    )
+    out = delivery_versions(rows, "customer_id", CURRENT_VALUES)
     return out.select(
         "customer_id",
         "version",
@@ -216,10 +206,8 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
 def customer_moves(spark: SparkSession, root: str) -> DataFrame:
     """Moves between states, counted over consecutive versions of each customer."""
     versions = customer_history(spark, root).select("customer_id", "version", normalize_upper("state").alias("state"))
-    w = Window.partitionBy("customer_id").orderBy("version")
-    pairs = versions.select(F.lag("state").over(w).alias("from_state"), F.col("state").alias("to_state"),
-                            F.lag("version").over(w).alias("_prev"))
-    moves = pairs.where(F.col("_prev").isNotNull() & ~F.col("from_state").eqNullSafe(F.col("to_state")))
+    pairs = consecutive_pairs(versions, "customer_id", "state")
+    moves = pairs.where(~F.col("from_state").eqNullSafe(F.col("to_state")))
     return moves.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("moves"))
 
 

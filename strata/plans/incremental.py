@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -51,15 +51,17 @@ def last_committed_batch(spark: SparkSession, state_root: str) -> int:
     return int(value or 0)
 
 
-def next_files(lines: DataFrame, ledger: DataFrame, files_per_run: int) -> DataFrame:
-    """The next ``files_per_run`` unprocessed files in delivery order, as ``drop_file, received_at``.
+def plan_batches(lines: DataFrame, ledger: DataFrame, first_batch: int, files_per_run: int) -> DataFrame:
+    """Unprocessed files in delivery order, numbered into batches of ``files_per_run``.
 
-    Only the per-file list is ordered (a top-k over one row per file), not
-    the lines.
+    One scan of the ``drop_file`` and ``received_at`` columns per run; the
+    result has one row per pending file (``batch, drop_file, received_at``).
     """
     files = lines.groupBy("drop_file").agg(F.max("received_at").alias("received_at"))
     pending = files.join(ledger.select("drop_file"), "drop_file", "left_anti")
-    return pending.orderBy("received_at", "drop_file").limit(files_per_run)
+    position = F.row_number().over(Window.orderBy("received_at", "drop_file")) - 1
+    batch = (F.lit(first_batch) + F.floor(position / F.lit(files_per_run))).cast("bigint")
+    return pending.select(batch.alias("batch"), "drop_file", "received_at")
 
 
 def commit(spark: SparkSession, state_root: str, batch: int, files: DataFrame) -> None:
@@ -81,21 +83,22 @@ def run_batches(
 
     ``apply_batch(n, batch_lines)`` writes every output of batch ``n``; the
     batch is committed afterwards. ``max_batches`` stops early, as a stop
-    between runs would.
+    between runs would. A batch's lines are selected with an ``IN`` list of
+    its at most ``files_per_run`` file names, which the Parquet scan can use
+    to skip data.
     """
+    first = last_committed_batch(spark, state_root) + 1
+    plan_path = f"{state_root}/plans/from={first}"
+    plan_batches(lines, read_ledger(spark, state_root), first, files_per_run).write.mode("overwrite").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
     done = 0
     while max_batches is None or done < max_batches:
-        ledger = read_ledger(spark, state_root)
-        batch = last_committed_batch(spark, state_root) + 1
-        files = next_files(lines, ledger, files_per_run)
-        # Fix the file selection of this batch in storage; it is at most
-        # files_per_run rows, so it is broadcast into the line filter.
-        files.write.mode("overwrite").parquet(f"{state_root}/selection/batch={batch}")
-        files = spark.read.parquet(f"{state_root}/selection/batch={batch}")
-        if files.isEmpty():
+        batch = first + done
+        files = plan.where(F.col("batch") == batch).select("drop_file", "received_at")
+        names = [r.drop_file for r in files.select("drop_file").collect()]
+        if not names:
             break
-        batch_lines = lines.join(F.broadcast(files.select("drop_file")), "drop_file", "left_semi")
-        apply_batch(batch, batch_lines)
+        apply_batch(batch, lines.where(F.col("drop_file").isin(names)))
         commit(spark, state_root, batch, files)
         done += 1
     return done

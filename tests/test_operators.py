@@ -134,3 +134,33 @@ def test_append_table_checks_schema_and_appends(spark):
     with pytest.raises(ValueError):
         append_table(wrong_type, "t_append_check", DELAY_REPORT_SCHEMA)
     assert spark.table("t_append_check").count() == 2
+
+
+versions_rows = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 5), st.sampled_from(["a", "b", None])), min_size=1, max_size=25
+)
+
+
+@slow
+@given(rows=versions_rows)
+def test_delivery_versions_match_a_sequential_scan(spark, rows):
+    import datetime as dt
+
+    from strata.operators.sequences import delivery_versions
+
+    data = [
+        (key, v, dt.datetime(2025, 1, 1) + dt.timedelta(days=f), f"file{f}", i)
+        for i, (key, f, v) in enumerate(rows)
+    ]
+    df = spark.createDataFrame(data, "k string, v string, received_at timestamp_ntz, drop_file string, line_no int")
+    got = sorted(
+        (r.k, r.version, r.valid_from, r.valid_to, r.v) for r in delivery_versions(df, "k", ["v"]).collect()
+    )
+    expected = []
+    for key in {d[0] for d in data}:
+        seq = sorted((d for d in data if d[0] == key), key=lambda d: (d[2], d[3], d[4]))
+        starts = [d for n, d in enumerate(seq) if n == 0 or seq[n - 1][1] != d[1]]
+        for n, d in enumerate(starts):
+            nxt = starts[n + 1][2] if n + 1 < len(starts) else None
+            expected.append((key, n + 1, d[2], nxt, d[1]))
+    assert got == sorted(expected)

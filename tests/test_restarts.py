@@ -43,7 +43,7 @@ def test_incremental_report_survives_a_stop_and_a_replayed_batch(spark, scratch)
     # overwritten by the retry and never read before that.
     lines = spark.read.parquet(f"{scratch}/flight_lines.parquet")
     ledger = incremental.read_ledger(spark, state)
-    files = incremental.next_files(lines, ledger, 2)
+    files = incremental.plan_batches(lines, ledger, 2, 2).where("batch = 2")
     stale = flights.delay_report_of(flights.flight_rows(lines)).select("airport", "delay_count", "delay_total")
     stale.write.mode("overwrite").parquet(f"{state}/report/batch=2")
     assert report(incremental.read_version(spark, state, "report", incremental.REPORT_SCHEMA)) != expected
