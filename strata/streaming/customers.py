@@ -5,33 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.customers import CURRENT_COLUMNS, upsert_customers
-from strata.sources.landing import CUSTOMER_ROW_COLUMNS, parse_customer_lines
+from strata.plans.customers import CURRENT_COLUMNS, CURRENT_VALUES, applicable
+from strata.sources.landing import parse_customer_lines
 from strata.streaming.flights import _run, read_arriving_lines
-from strata.streaming.versions import read_latest, write_version
 
-CURRENT_STATE_SCHEMA = (
+UPDATE_SCHEMA = (
     "customer_id string, customer_unique_id string, zip_code bigint, city string, state string, "
     "updated_at timestamp_ntz, drop_file string, line_no int"
 )
+_ORDER = ["updated_at", "drop_file", "line_no"]
+
+
+def _latest(df: DataFrame) -> DataFrame:
+    pick = F.max_by(F.struct(*CURRENT_VALUES, *_ORDER), F.struct(*_ORDER))
+    return df.groupBy("customer_id").agg(pick.alias("_r")).select("customer_id", "_r.*")
 
 
 def stream_customers(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 1) -> DataFrame:
     """Upsert arriving customer files into the current customer table.
 
     Lines are parsed as in the batch ingest; malformed lines go to a
-    quarantine file sink. Each micro-batch merges its customer rows into a
-    new version of the current table, latest delivery winning; the merge is
-    idempotent, so a replayed batch changes nothing. Returns the current table.
+    quarantine file sink. A streaming ``max_by`` aggregation keeps the latest
+    applicable row of every customer in the state store; each micro-batch
+    emits only the customers it changed, written to ``<state>/updates``
+    under its batch id (a replay overwrites the same folder). The current
+    table is the latest update per customer, so it equals the batch upsert
+    whatever the batching. Returns the current table.
     """
     parsed = parse_customer_lines(read_arriving_lines(spark, landing, files_per_trigger))
+    rows = applicable(parsed.where(F.col("kind") == "row")).select(
+        "customer_id", *CURRENT_VALUES, F.col("received_at").alias("updated_at"), "drop_file", "line_no"
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("kind") == "row").select(*CUSTOMER_ROW_COLUMNS)
-        prev = read_latest(spark, f"{state}/current", CURRENT_STATE_SCHEMA)
-        write_version(upsert_customers(prev, rows), f"{state}/current", batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{state}/updates/batch={batch_id}")
 
-    _run(parsed.writeStream.foreachBatch(merge).option("checkpointLocation", f"{state}/checkpoints/current"))
+    _run(
+        _latest(rows).writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", f"{state}/checkpoints/current")
+    )
     quarantine = parsed.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line")
     _run(
         quarantine.writeStream.format("parquet")
@@ -39,4 +52,10 @@ def stream_customers(spark: SparkSession, landing: str, state: str, files_per_tr
         .option("checkpointLocation", f"{state}/checkpoints/quarantine")
         .outputMode("append")
     )
-    return read_latest(spark, f"{state}/current", CURRENT_STATE_SCHEMA).select(*CURRENT_COLUMNS)
+    return current_customers(spark, state)
+
+
+def current_customers(spark: SparkSession, state: str) -> DataFrame:
+    """The current customer table: the latest published update of every customer."""
+    updates = spark.read.schema(UPDATE_SCHEMA + ", batch bigint").parquet(f"{state}/updates")
+    return _latest(updates.drop("batch")).select(*CURRENT_COLUMNS)

@@ -112,8 +112,9 @@ def stream_daily_delays(
     appended to ``<state>/late`` (see :func:`late_counts`). The event time is
     the flight date, watermarked by the same lateness, so the state of a day
     is dropped, and the day final, once files received past its deadline
-    have been read. Updated days are merged into a batch-versioned result
-    table. Files must arrive in delivery order.
+    have been read. Each micro-batch publishes the days it updated under its
+    batch id; the result is the latest update per day and airport. Files
+    must arrive in delivery order.
     """
     rows = parse_flight_lines(read_arriving_lines(spark, landing, files_per_trigger)).where("is_flight")
     deadline = F.to_timestamp(F.date_add(F.col("flight_date"), lateness_days)).cast("timestamp_ntz")
@@ -126,15 +127,13 @@ def stream_daily_delays(
         .agg(F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_total"), F.max("flight_date").alias("flight_date"))
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select("flight_date", "airport", "delay_count", "delay_total")
-        prev = read_latest(spark, f"{state}/daily", DAILY_SCHEMA)
-        kept = prev.join(updates.select("flight_date", "airport"), ["flight_date", "airport"], "left_anti")
-        write_version(kept.unionByName(updates), f"{state}/daily", batch_id)
+        updates.write.mode("overwrite").parquet(f"{state}/daily/batch={batch_id}")
 
     _run(
         counted.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(publish)
         .option("checkpointLocation", f"{state}/checkpoints/daily")
     )
     late = rows.where(~F.col("_on_time")).select("flight_date", "drop_file", "line_no")
@@ -144,7 +143,16 @@ def stream_daily_delays(
         .option("checkpointLocation", f"{state}/checkpoints/late")
         .outputMode("append")
     )
-    return read_latest(spark, f"{state}/daily", DAILY_SCHEMA)
+    return daily_delays(spark, state)
+
+
+def daily_delays(spark: SparkSession, state: str) -> DataFrame:
+    """The daily totals as published so far: for each day and airport, its latest update."""
+    updates = spark.read.schema(DAILY_SCHEMA + ", batch bigint").parquet(f"{state}/daily")
+    latest = F.max_by(F.struct("delay_count", "delay_total"), "batch")
+    return updates.groupBy("flight_date", "airport").agg(latest.alias("_r")).select(
+        "flight_date", "airport", "_r.delay_count", "_r.delay_total"
+    )
 
 
 def late_counts(spark: SparkSession, state: str) -> DataFrame:
