@@ -9,8 +9,11 @@ stop at any point followed by a restart applies every file exactly once:
 uncommitted outputs are replaced and never read, committed files are never
 picked again.
 
-The state tables are versioned by batch (copy on write): batch ``n`` reads
-version ``n-1`` and writes version ``n``, never overwriting its own input.
+Small state tables (the delay report) are versioned by batch, copy on write:
+batch ``n`` reads version ``n-1`` and writes version ``n``. Large ones (the
+flights and refined customer tables) store each batch's rows as a delta and
+are merged on read with an idempotent keyed aggregate, with a compacted base
+every few batches, so no batch rewrites the whole table.
 """
 
 from __future__ import annotations
@@ -112,6 +115,51 @@ def read_version(spark: SparkSession, state_root: str, name: str, schema: str) -
     return spark.read.schema(schema).parquet(f"{state_root}/{name}/batch={batch}")
 
 
+def write_delta(df: DataFrame, state_root: str, name: str, batch: int) -> None:
+    """Store one batch's rows of the state table ``name`` (a retry overwrites them)."""
+    df.write.mode("overwrite").parquet(f"{state_root}/{name}/delta/batch={batch}")
+
+
+def read_merged(
+    spark: SparkSession,
+    state_root: str,
+    name: str,
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+    upto: int | None = None,
+    compact_every: int = 10,
+) -> DataFrame:
+    """The state table ``name`` as of batch ``upto`` (default: the last committed).
+
+    The table is the latest compacted base (written every ``compact_every``
+    batches) plus the deltas of later batches, combined by ``merge``, an
+    idempotent keyed aggregate. Only committed batches are read.
+    """
+    last = last_committed_batch(spark, state_root) if upto is None else upto
+    if last == 0:
+        return spark.createDataFrame([], schema)
+    base = (last // compact_every) * compact_every
+    parts = []
+    if base > 0:
+        parts.append(spark.read.schema(schema).parquet(f"{state_root}/{name}/base/batch={base}"))
+    paths = [f"{state_root}/{name}/delta/batch={b}" for b in range(base + 1, last + 1)]
+    if paths:
+        parts.append(spark.read.schema(schema).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merge(union)
+
+
+def maybe_compact(
+    spark: SparkSession, state_root: str, name: str, schema: str, merge, batch: int, compact_every: int = 10
+) -> None:
+    """At every ``compact_every``-th batch, store the merged table as a new base."""
+    if batch % compact_every == 0:
+        merged = read_merged(spark, state_root, name, schema, merge, upto=batch, compact_every=batch + 1)
+        merged.write.mode("overwrite").parquet(f"{state_root}/{name}/base/batch={batch}")
+
+
 # --------------------------------------------------------- delay report
 
 REPORT_SCHEMA = "airport string, delay_count bigint, delay_total bigint"
@@ -156,22 +204,28 @@ FLIGHTS_SCHEMA = (
 
 
 def upsert_flights(
-    spark: SparkSession, source: str, state_root: str, files_per_run: int = 100, max_batches: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    files_per_run: int = 100,
+    max_batches: int | None = None,
+    compact_every: int = 10,
 ) -> DataFrame:
     """Merge each new file's flight rows into a table keyed by record_id, later deliveries winning.
 
-    The merge is a ``max_by`` over the delivery order, so re-applying a file
-    changes nothing.
+    Each batch stores its own latest row per record; the table is the
+    latest row per record over the compacted base and later batches (a
+    ``max_by`` over the delivery order), so re-applying a file changes
+    nothing and no batch rewrites the whole table.
     """
     lines = read_table(spark, source, "flight_lines")
 
     def apply(batch: int, batch_lines: DataFrame) -> None:
-        prev = read_version(spark, state_root, "flights", FLIGHTS_SCHEMA)
-        merged = flights_latest_of(prev.unionByName(flight_rows(batch_lines)))
-        merged.write.mode("overwrite").parquet(f"{state_root}/flights/batch={batch}")
+        write_delta(flights_latest_of(flight_rows(batch_lines)), state_root, "flights", batch)
+        maybe_compact(spark, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of, batch, compact_every)
 
     run_batches(spark, lines, state_root, apply, files_per_run, max_batches)
-    return read_version(spark, state_root, "flights", FLIGHTS_SCHEMA)
+    return read_merged(spark, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of, compact_every=compact_every)
 
 
 def flights_upsert_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -201,9 +255,9 @@ def load_customer_layers(
     """The layered customer load, applied file by file and restartable.
 
     Each batch writes its data lines to the transient and raw layers, its
-    trusted triples and quarantined lines, and a new refined version in
-    which every customer keeps its earliest valid triple. Returns the
-    refined rows of the last committed batch.
+    trusted triples and quarantined lines, and its earliest valid triple
+    per customer; the refined table keeps, per customer, the earliest over
+    all committed batches. Returns the refined rows.
     """
     lines = read_table(spark, source, "customer_lines")
 
@@ -225,15 +279,18 @@ def load_customer_layers(
         fresh = valid_zip_triples(trusted).select(
             "customer_id", "customer_unique_id", F.col("zip_value").alias("zip_code"), *DELIVERY_ORDER
         )
-        prev = read_version(spark, state_root, "refined", REFINED_STATE_SCHEMA)
-        merged = dedup_by_key(prev.unionByName(fresh), "customer_id", DELIVERY_ORDER)
-        merged.write.mode("overwrite").parquet(f"{state_root}/refined/{part}")
+        write_delta(_earliest(fresh), state_root, "refined", batch)
+        maybe_compact(spark, state_root, "refined", REFINED_STATE_SCHEMA, _earliest, batch)
 
     run_batches(spark, lines, state_root, apply, files_per_run, max_batches)
-    refined = read_version(spark, state_root, "refined", REFINED_STATE_SCHEMA)
+    refined = read_merged(spark, state_root, "refined", REFINED_STATE_SCHEMA, _earliest)
     return refined.select(*[f.name for f in REFINED_SCHEMA.fields])
 
 
+def _earliest(df: DataFrame) -> DataFrame:
+    return dedup_by_key(df, "customer_id", DELIVERY_ORDER)
+
+
 def customers_layered_resume(spark: SparkSession, root: str) -> DataFrame:
     """Layered customer load run file by file, stopped after two batches and restarted to the end."""
     state = new_work_path(spark, "customers_layered_resume")

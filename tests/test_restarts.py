@@ -58,8 +58,8 @@ def test_incremental_report_survives_a_stop_and_a_replayed_batch(spark, scratch)
 def test_flights_upsert_matches_latest_after_restart(spark, scratch):
     build_flight_lines(spark, scratch)
     state = f"{scratch}/state"
-    incremental.upsert_flights(spark, scratch, state, files_per_run=4, max_batches=1)
-    got = incremental.upsert_flights(spark, scratch, state, files_per_run=1)
+    incremental.upsert_flights(spark, scratch, state, files_per_run=1, max_batches=3, compact_every=2)
+    got = incremental.upsert_flights(spark, scratch, state, files_per_run=1, compact_every=2)
     exp = flights.flights_latest_of(flights.load_flights(spark, scratch))
     assert sorted(map(str, got.collect())) == sorted(map(str, exp.select(*got.columns).collect()))
 
