@@ -15,26 +15,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _drop_leading_lines(n: int):
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
     def run(batches):
-        seen: dict[str, int] = {}
+        import pyarrow as pa
+
+        seen: dict = {}
         for batch in batches:
-            paths = batch.column("_path").to_pylist()
-            starts = batch.column("_start").to_pylist()
-            keep = []
-            for p, s in zip(paths, starts):
-                if s != 0:
-                    keep.append(True)
-                    continue
-                k = seen.get(p, 0)
-                seen[p] = k + 1
-                keep.append(k >= n)
-            kept = batch.filter(pa.array(keep, pa.bool_()))
-            yield kept.select(["value"]) if kept.num_rows else pa.RecordBatch.from_arrays(
-                [pc.cast(pa.array([], pa.string()), pa.string())], names=["value"]
-            )
+            meta = batch.select(["_path", "_start"]).to_pandas()
+            first_split = (meta["_start"] == 0).to_numpy()
+            keep = ~first_split
+            if first_split.any():
+                heads = meta.loc[first_split, "_path"]
+                before = heads.map(lambda p: seen.get(p, 0)).to_numpy()
+                position = heads.groupby(heads, sort=False).cumcount().to_numpy() + before
+                keep[first_split] = position >= n
+                for path, count in heads.value_counts().items():
+                    seen[path] = seen.get(path, 0) + int(count)
+            yield batch.filter(pa.array(keep)).select(["value"])
 
     return run
 

@@ -12,12 +12,14 @@ from strata.functions.text import csv_quote, fill_null_marker
 def format_records(df: DataFrame, fmt: str = "csv", columns: list[str] | None = None) -> DataFrame:
     """Render each record as one text line in a ``value`` column.
 
-    ``csv`` writes flat rows with standard quoting; ``json`` writes one JSON
+    ``csv`` writes flat rows with standard quoting (inner quotes doubled,
+    spaces kept, NULL as an empty field); ``json`` writes one JSON
     object per row and keeps nesting, so it suits nested records.
     """
     cols = columns or df.columns
     if fmt == "csv":
-        return df.select(F.to_csv(F.struct(*cols), {"nullValue": "", "quoteAll": "false"}).alias("value"))
+        options = {"nullValue": "", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        return df.select(F.to_csv(F.struct(*cols), options).alias("value"))
     if fmt == "json":
         return df.select(F.to_json(F.struct(*cols)).alias("value"))
     raise ValueError(f"unknown text format {fmt!r}")
