@@ -24,7 +24,14 @@ def delivery_versions(rows: DataFrame, key: str, values: list[str]) -> DataFrame
     row of the same key; an exact re-send starts none. Returns one row per
     version: ``key, version, valid_from, valid_to`` (the next version's
     start, NULL for the last) and the values.
+
+    The input and the version starts each feed two branches (per-row and
+    per-file), so both are materialised once in the shared checkpoint
+    folder instead of being recomputed from the source per branch.
     """
+    from strata.session import reliable_checkpoint
+
+    rows = reliable_checkpoint(rows.select(key, *values, "received_at", "drop_file", "line_no"))
     v = F.struct(*values)
     in_file = Window.partitionBy(key, "drop_file").orderBy("line_no")
     local = rows.select(
@@ -44,6 +51,7 @@ def delivery_versions(rows: DataFrame, key: str, values: list[str]) -> DataFrame
     starts = joined.where(prev.isNull() | ~prev.eqNullSafe(F.col("_v"))).select(
         key, "drop_file", "line_no", "received_at", "_v"
     )
+    starts = reliable_checkpoint(starts)
     # Number the starts: rank within the file plus the starts of earlier files.
     s_in_file = Window.partitionBy(key, "drop_file").orderBy("line_no")
     starts = starts.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from strata.plans import customers, flights
 
 from conftest import data_root
@@ -33,3 +35,27 @@ def test_top_rows_per_airport_limit_before_the_shuffle(spark):
     df = flights.worst_flights_per_airport(spark, ROOT)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+PURE_JOBS = [
+    flights.delay_totals, flights.delay_report_skip_header, flights.departure_delay_report, flights.airline_daily_delays,
+    flights.airport_traffic, flights.top_delayed_airports, flights.worst_flights_per_airport, flights.delay_rollup,
+    flights.delay_histogram, flights.airport_rolling_week, flights.approx_delay_percentiles,
+    flights.approx_distinct_flight_numbers, flights.delay_regression_by_airport, flights.late_arrivals,
+    flights.route_delay_report, flights.route_monthly_trend, flights.airline_monthly_rank, flights.flights_latest,
+    flights.flight_corrections, flights.drop_file_profile, flights.duplicate_deliveries, flights.flight_sample,
+    flights.heavy_hitter_routes, customers.customer_upsert, customers.customers_per_state,
+    customers.approx_distinct_zips_per_state, customers.city_counts_normalized, customers.repeat_customers,
+    customers.zip_state_conflicts, customers.customer_snapshot_diff, customers.customer_drop_profile,
+    customers.zip_check, customers.zip_quarantine, customers.dump_lines_ingest, customers.dump_index_by_id,
+    customers.trusted_union,
+]
+
+
+@pytest.mark.parametrize("job", PURE_JOBS, ids=[j.__name__ for j in PURE_JOBS])
+def test_jobs_stay_in_the_jvm_and_prune_columns(spark, job):
+    df = job(spark, ROOT)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    for node in ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas"]:
+        assert node not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
