@@ -372,3 +372,16 @@ def trusted_union(spark: SparkSession, root: str) -> DataFrame:
     csv_side = _triples(spark, root).select(*TRIPLE_FIELDS, F.lit("customer_lines").alias("source"))
     dump_side = dump_triples(load_dump_lines(spark, root)).select(*TRIPLE_FIELDS, F.lit("dump_lines").alias("source"))
     return csv_side.unionByName(dump_side)
+
+
+def customer_zip_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose zip code changed from one version to the next, with old and new zip.
+
+    Pairs consecutive versions of the customer history by an equi-join on
+    (customer_id, version).
+    """
+    versions = customer_history(spark, root)
+    before = versions.select("customer_id", (F.col("version") + 1).alias("version"), F.col("zip_code").alias("old_zip"))
+    after = versions.select("customer_id", "version", F.col("valid_from").alias("changed_at"), F.col("zip_code").alias("new_zip"))
+    pairs = before.join(after, ["customer_id", "version"])
+    return pairs.where(F.col("old_zip") != F.col("new_zip")).select("customer_id", "changed_at", "old_zip", "new_zip")

@@ -162,3 +162,9 @@ TRUSTED_UNION_SQL = TRIPLES_CTE + DUMP_CTE.replace("WITH ", "", 1) + """x AS (SE
 SELECT customer_id, customer_unique_id, zip_code, 'customer_lines' AS source FROM triples
 UNION ALL SELECT customer_id, customer_unique_id, zip_code, 'dump_lines' AS source FROM dumps
 """
+
+CUSTOMER_ZIP_CHANGES_SQL = CUSTOMER_HISTORY_CTE + """x AS (SELECT 1)
+SELECT b.customer_id, b.valid_from AS changed_at, a.zip_code AS old_zip, b.zip_code AS new_zip
+FROM history a JOIN history b ON a.customer_id = b.customer_id AND b.version = a.version + 1
+WHERE a.zip_code <> b.zip_code
+"""

@@ -522,3 +522,16 @@ def write_flights_by_month(rows: DataFrame, path: str) -> DataFrame:
 def flights_by_month_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flight rows written into a month-partitioned folder and read back."""
     return write_flights_by_month(load_flights(spark, root), out or new_work_path(spark, "flights_by_month"))
+
+
+def airport_delay_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each airport's share of all positive delay minutes, per flight month.
+
+    Shows how concentrated delays are: one aggregate to (month, airport),
+    then the month total from a window over those already aggregated rows.
+    """
+    rows = _positive(load_flights(spark, root))
+    month = F.trunc("flight_date", "month")
+    monthly = rows.groupBy(month.alias("month"), "airport").agg(F.sum("delay").alias("delay_total"))
+    total = F.sum("delay_total").over(Window.partitionBy("month"))
+    return monthly.select("month", "airport", "delay_total", (F.col("delay_total") / total).cast("double").alias("share"))

@@ -194,3 +194,9 @@ SELECT flight_date, airport, count(*) AS delay_count, CAST(sum(delay) AS BIGINT)
 FROM flights WHERE delay > 0 AND received_at < CAST(flight_date + INTERVAL 3 DAY AS TIMESTAMP)
 GROUP BY flight_date, airport
 """
+
+AIRPORT_DELAY_SHARE_SQL = FLIGHTS_CTE + """,
+m AS (SELECT CAST(date_trunc('month', flight_date) AS DATE) AS month, airport, CAST(sum(delay) AS BIGINT) AS delay_total
+      FROM flights WHERE delay > 0 GROUP BY ALL)
+SELECT month, airport, delay_total, delay_total / sum(delay_total) OVER (PARTITION BY month) AS share FROM m
+"""

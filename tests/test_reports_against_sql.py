@@ -66,6 +66,8 @@ CASES = [
     (roster.staff_duplicate_keys, roster_sql.STAFF_DUPLICATE_KEYS_SQL),
     (roster.department_transitions, roster_sql.DEPARTMENT_TRANSITIONS_SQL),
     (roster.pay_changes, roster_sql.PAY_CHANGES_SQL),
+    (flights.airport_delay_share, flights_sql.AIRPORT_DELAY_SHARE_SQL),
+    (customers.customer_zip_changes, customers_sql.CUSTOMER_ZIP_CHANGES_SQL),
     (steps.first_element_step, flights_sql.DELAY_REPORT_SQL),
     (steps.sum_per_key_step, flights_sql.DELAY_TOTALS_SQL),
     (steps.distinct_rows_step, customers_sql.CUSTOMERS_DISTINCT_SQL),
