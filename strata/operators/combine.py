@@ -65,7 +65,7 @@ def cogroup_tagged(df: DataFrame, tag_column: str, tags: dict[str, object], keys
 
 
 def join_small(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 200_000
 ) -> DataFrame:
     """Join ``big`` with a derived table that is usually small, broadcasting it only when proven small.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from strata.sources.files import read_csv, read_lines, read_lines_skip_header, read_list_literals
 from strata.sources.landing import CUSTOMER_SCHEMA

@@ -8,7 +8,6 @@ import io
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.functions.text import cast_strict, csv_fields, fold_city, is_digits, parse_long, split_fields, strip_quotes
 from strata.sources.landing import (
