@@ -1,0 +1 @@
+"""Column expressions: text cleaning, integer and date parsing, CSV fields, struct and array helpers."""

@@ -1,0 +1 @@
+"""Landing-table parsers, file readers and sinks."""

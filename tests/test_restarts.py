@@ -129,3 +129,19 @@ def test_customer_stream_upserts_latest(spark, scratch):
     got = {r.customer_id: (r.zip_code, r.city) for r in stream_customers.stream_customers(spark, f"{landing}/*", state).collect()}
     assert got == {"c1": (2000, "santos, sul")}
     assert [r.line_no for r in spark.read.parquet(f"{state}/quarantine").collect()] == [3]
+
+
+def test_flight_ingest_stream_matches_batch_parse(spark, scratch):
+    build_flight_lines(spark, scratch)
+    lines = spark.read.parquet(f"{scratch}/flight_lines.parquet")
+    rows = [tuple(r) for r in lines.select("drop_file", "line_no", "line", "received_at").collect()]
+    landing = f"{scratch}/landing"
+    write_wave(spark, [r for r in rows if r[0] < "drop/f2"], landing, 0)
+    stream_flights.ingest_flight_stream(spark, f"{landing}/*", f"{scratch}/ckpt", f"{scratch}/out")
+    write_wave(spark, [r for r in rows if r[0] >= "drop/f2"], landing, 1)
+    stream_flights.ingest_flight_stream(spark, f"{landing}/*", f"{scratch}/ckpt", f"{scratch}/out")
+    got = stream_flights.read_ingested_flights(spark, f"{scratch}/out")
+    expected = flights.flight_rows(lines)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(*got.columns).collect()))
+    quarantined = stream_flights.read_ingested_quarantine(spark, f"{scratch}/out").count()
+    assert quarantined == flight_quarantine(lines).count()
