@@ -181,12 +181,15 @@ def customers_text_export(spark: SparkSession, root: str, out: str | None = None
 def customer_versions_of(rows: DataFrame) -> DataFrame:
     """Versioned history per customer: a new version whenever delivered values change.
 
-    Applicable rows are ordered by delivery; a row starts a version when its
-    values differ (NULL-safe) from the previous applicable row of the same
-    customer. Built with :func:`strata.operators.sequences.delivery_versions`,
-    so a customer re-sent in very many files never lands whole in one task.
+    Applicable rows (integer zip) are ordered by delivery; a row starts a
+    version when its delivered values, zip text included, differ exactly
+    (NULL-safe) from the previous applicable row of the same customer. The
+    versions carry the zip as its integer. Built with
+    :func:`strata.operators.sequences.delivery_versions`, so a customer
+    re-sent in very many files never lands whole in one task.
     """
-    rows = applicable(rows).select("customer_id", *CURRENT_VALUES, *DELIVERY_ORDER)
+    rows = rows.where(parse_long(F.col("zip_code")).isNotNull())
+    rows = rows.select("customer_id", *CURRENT_VALUES, *DELIVERY_ORDER)
     out = delivery_versions(rows, "customer_id", CURRENT_VALUES)
     return out.select(
         "customer_id",
@@ -194,7 +197,10 @@ def customer_versions_of(rows: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
-        *CURRENT_VALUES,
+        "customer_unique_id",
+        parse_long(F.col("zip_code")).alias("zip_code"),
+        "city",
+        "state",
     )
 
 

@@ -60,12 +60,13 @@ SELECT customer_id, array_to_string(parts, ',') AS line FROM q
 """
 
 CUSTOMER_HISTORY_CTE = CUSTOMER_ROWS_CTE + f"""app AS (
-  SELECT customer_id, customer_unique_id, {_zip('zip_code')} AS zip_code, city, state, received_at, drop_file, line_no
+  SELECT customer_id, customer_unique_id, zip_code AS zip_text, {_zip('zip_code')} AS zip_code, city, state,
+         received_at, drop_file, line_no
   FROM customer_rows WHERE {_zip('zip_code')} IS NOT NULL),
 starts AS (
   SELECT * FROM app
   WINDOW w AS (PARTITION BY customer_id ORDER BY received_at, drop_file, line_no)
-  QUALIFY lag((customer_unique_id, zip_code, city, state)) OVER w IS DISTINCT FROM (customer_unique_id, zip_code, city, state)
+  QUALIFY lag((customer_unique_id, zip_text, city, state)) OVER w IS DISTINCT FROM (customer_unique_id, zip_text, city, state)
        OR row_number() OVER w = 1),
 history AS (
   SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, received_at AS valid_from,
