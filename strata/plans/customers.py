@@ -20,8 +20,10 @@ from strata.operators.sequences import consecutive_pairs, delivery_versions
 from strata.session import new_work_path, read_table, reliable_checkpoint, unique_table_name
 from strata.sources.landing import (
     CUSTOMER_ROW_COLUMNS,
+    CUSTOMER_ROW_SCHEMA,
     DELIVERY_ORDER,
     TRIPLE_FIELDS,
+    check_schema,
     customer_rows,
     dump_triples,
     parse_customer_lines,
@@ -30,6 +32,7 @@ from strata.sources.landing import (
     trusted_triples,
 )
 from strata.sources.sinks import append_table, format_records, write_text
+from strata.sources.versioned import next_version, read_latest, write_version
 
 # Declared schema of the refined customer table.
 REFINED_SCHEMA = T.StructType(
@@ -62,6 +65,7 @@ def ingest_customer_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFr
     ``<out>/kind=quarantine``. Headers and blank lines are not stored.
     """
     parsed = parse_customer_lines(lines).where(F.col("kind").isin("row", "quarantine"))
+    check_schema(parsed.select(*CUSTOMER_ROW_COLUMNS), CUSTOMER_ROW_SCHEMA)
     staged = parsed.select(
         *CUSTOMER_ROW_COLUMNS, F.when(F.col("kind") == "quarantine", F.col("line")).alias("line"), "kind"
     )
@@ -115,13 +119,35 @@ def current_customers_of(rows: DataFrame) -> DataFrame:
     return upsert_customers(empty, rows).select(*CURRENT_COLUMNS)
 
 
-def customer_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per customer: the values of its latest applicable delivery."""
-    return current_customers_of(customer_rows(load_customer_lines(spark, root)))
+CURRENT_STATE_SCHEMA = (
+    "customer_id string, customer_unique_id string, zip_code bigint, city string, state string, "
+    "updated_at timestamp_ntz, drop_file string, line_no int"
+)
+
+
+def upsert_current_table(rows: DataFrame, table_path: str) -> DataFrame:
+    """Upsert delivered customer rows into the stored current customer table.
+
+    Reads the table's latest version (empty when new), applies the rows with
+    :func:`upsert_customers` and stores the result as the next version, so
+    the job never overwrites what it reads. Applying the same rows again
+    stores an equal table. Returns the current rows.
+    """
+    spark = rows.sparkSession
+    current = read_latest(spark, table_path, CURRENT_STATE_SCHEMA)
+    version = next_version(spark, table_path)
+    write_version(upsert_customers(current, rows), table_path, version)
+    return read_latest(spark, table_path, CURRENT_STATE_SCHEMA).select(*CURRENT_COLUMNS)
+
+
+def customer_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Maintain the current customer table: one row per customer with its latest applicable delivery."""
+    rows = customer_rows(load_customer_lines(spark, root))
+    return upsert_current_table(rows, table_path or new_work_path(spark, "current_customers"))
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return customer_upsert(spark, root)
+    return current_customers_of(customer_rows(load_customer_lines(spark, root)))
 
 
 def customers_per_state(spark: SparkSession, root: str) -> DataFrame:
@@ -356,9 +382,28 @@ def customers_layered(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- dumps
 
 
-def dump_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Customer triples from saved list-literal dump lines, one per good line."""
-    return dump_triples(load_dump_lines(spark, root))
+def ingest_dump_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse dump lines once; store good triples and quarantined lines.
+
+    One scan and one write partitioned by ``kind`` produce ``<out>/kind=good``
+    and ``<out>/kind=quarantine``; both are returned, read back.
+    """
+    parsed = parse_dump_lines(lines)
+    kind = F.when(F.col("is_good"), "good").otherwise("quarantine")
+    staged = parsed.select(
+        "drop_file", "line_no", *TRIPLE_FIELDS, F.when(~F.col("is_good"), F.col("line")).alias("line"), kind.alias("kind")
+    )
+    staged.write.mode("overwrite").partitionBy("kind").parquet(out)
+    stored = lines.sparkSession.read.parquet(out)
+    good = stored.where(F.col("kind") == "good").select("drop_file", "line_no", *TRIPLE_FIELDS)
+    quarantine = stored.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line")
+    return good, quarantine
+
+
+def dump_lines_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Customer triples from saved list-literal dump lines, one per good line; other lines quarantined."""
+    good, _ = ingest_dump_lines(load_dump_lines(spark, root), out or new_work_path(spark, "dump_ingest"))
+    return good
 
 
 def dump_quarantine_lines(spark: SparkSession, root: str) -> DataFrame:

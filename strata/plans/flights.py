@@ -22,6 +22,8 @@ from strata.sources.landing import (
     FLIGHT_FIELDS,
     FLIGHT_HEADER,
     FLIGHT_ROW_COLUMNS,
+    FLIGHT_ROW_SCHEMA,
+    check_schema,
     flight_rows,
     parse_flight_lines,
 )
@@ -485,6 +487,7 @@ def ingest_flight_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFram
     read back from storage.
     """
     parsed = parse_flight_lines(lines)
+    check_schema(parsed.select(*FLIGHT_ROW_COLUMNS), FLIGHT_ROW_SCHEMA)
     kind = F.when(F.col("is_flight"), "flight").otherwise("quarantine")
     staged = parsed.select(
         *[F.col(c) for c in FLIGHT_ROW_COLUMNS],

@@ -133,6 +133,33 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumns(typed).drop("_fields")
 
 
+def check_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Fail unless ``df`` has exactly the declared column names and types, in order."""
+    got = [(f.name, f.dataType) for f in df.schema.fields]
+    want = [(f.name, f.dataType) for f in declared.fields]
+    if got != want:
+        raise ValueError(f"rows {df.schema.simpleString()} do not match {declared.simpleString()}")
+    return df
+
+
+FLIGHT_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("drop_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        *FLIGHT_SCHEMA.fields,
+    ]
+)
+CUSTOMER_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("drop_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        *CUSTOMER_SCHEMA.fields,
+    ]
+)
+
+
 def flight_rows(lines: DataFrame) -> DataFrame:
     """Typed flight rows (see :func:`parse_flight_lines`), repeated deliveries kept."""
     return parse_flight_lines(lines).where("is_flight").select(*FLIGHT_ROW_COLUMNS)

@@ -1,10 +1,10 @@
-"""Batch-versioned tables written from ``foreachBatch``.
+"""Versioned tables: each write is a complete new version in its own folder.
 
-A micro-batch may be replayed after a failure with the same batch id. Each
-batch therefore writes a complete new version of the table into its own
-folder ``<path>/batch=<id>`` (a replay overwrites it) and then records the id
-in ``<path>/_versions``. Readers take the highest recorded version, so a
-half-written version is never read.
+A writer (a job run, or a streaming micro-batch that may be replayed with the
+same id) writes version ``n`` into ``<path>/batch=<n>`` (a retry overwrites
+it) and then records ``n`` in ``<path>/_versions``. Readers take the highest
+recorded version, so a half-written version is never read, and a job never
+overwrites the table it is reading.
 """
 
 from __future__ import annotations
@@ -35,3 +35,8 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(f"{path}/_versions")
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    latest = latest_version(spark, path)
+    return 1 if latest is None else latest + 1

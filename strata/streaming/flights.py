@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.landing import FLIGHT_ROW_COLUMNS, parse_flight_lines
-from strata.streaming.versions import read_latest, write_version
+from strata.sources.versioned import read_latest, write_version
 
 LINES_SCHEMA = "drop_file string, line_no int, line string, received_at timestamp_ntz"
 

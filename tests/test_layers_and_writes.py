@@ -69,3 +69,20 @@ def test_month_partitions_replace_only_written_months(spark, scratch):
     again = flights.write_flights_by_month(flights.flight_rows(fix), path)
     got = {r.record_id: (r.delay, str(r.month)) for r in again.collect()}
     assert got == {1: (5, "2025-01-01"), 2: (9, "2025-02-01")}
+
+
+def test_current_table_upsert_is_idempotent_and_batch_independent(spark, scratch):
+    from strata.sources.landing import customer_rows
+
+    build_customer_lines(spark, scratch)
+    rows = customer_rows(customers.load_customer_lines(spark, scratch))
+    table = f"{scratch}/current"
+    once = sorted(map(tuple, customers.upsert_current_table(rows, table).collect()))
+    twice = sorted(map(tuple, customers.upsert_current_table(rows, table).collect()))
+    assert once == twice
+    split = f"{scratch}/current_split"
+    customers.upsert_current_table(rows.where("drop_file = 'd3.csv'"), split)
+    customers.upsert_current_table(rows.where("drop_file <> 'd3.csv'"), split)
+    assert sorted(map(tuple, customers.upsert_current_table(rows.limit(0), split).collect())) == once
+    got = {r[0]: (r[2], r[3]) for r in once}
+    assert got == {"c1": (9000, "rio"), "c2": (3000, "sp"), "c4": (5, "bh")}
