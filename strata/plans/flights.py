@@ -512,11 +512,14 @@ def write_flights_by_month(rows: DataFrame, path: str) -> DataFrame:
     """Write flight rows partitioned by flight month, replacing only the months present.
 
     Dynamic partition overwrite leaves months absent from ``rows`` as they
-    are. Rows are clustered by month before writing so each task writes few
-    files. Returns the whole table read back.
+    are. Rows are range-partitioned by month and delivery position before
+    writing: each task then writes into one or a few month folders, and a
+    month holding a large share of the rows is spread over several tasks
+    instead of one. Returns the whole table read back.
     """
     month = F.trunc("flight_date", "month")
-    staged = rows.withColumn("month", month).repartition("month")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = rows.withColumn("month", month).repartitionByRange(parts, "month", "drop_file", "line_no")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
     stored = rows.sparkSession.read.parquet(path)
     return stored.select(*FLIGHT_ROW_COLUMNS, F.col("month").cast("date").alias("month"))
