@@ -74,9 +74,9 @@ def join_small(
     ``big`` is never shuffled. Beyond the bound it stays a shuffle join,
     where adaptive execution splits skewed partitions.
     """
-    from strata.session import reliable_checkpoint
+    from strata.session import materialize
 
-    stored = reliable_checkpoint(small)
+    stored = materialize(small)
     if stored.count() <= max_rows:
         return big.join(F.broadcast(stored), on, how)
     return big.join(stored, on, how)

@@ -29,9 +29,9 @@ def delivery_versions(rows: DataFrame, key: str, values: list[str]) -> DataFrame
     per-file), so both are materialised once in the shared checkpoint
     folder instead of being recomputed from the source per branch.
     """
-    from strata.session import reliable_checkpoint
+    from strata.session import materialize
 
-    rows = reliable_checkpoint(rows.select(key, *values, "received_at", "drop_file", "line_no"))
+    rows = materialize(rows.select(key, *values, "received_at", "drop_file", "line_no"))
     v = F.struct(*values)
     in_file = Window.partitionBy(key, "drop_file").orderBy("line_no")
     local = rows.select(
@@ -51,7 +51,7 @@ def delivery_versions(rows: DataFrame, key: str, values: list[str]) -> DataFrame
     starts = joined.where(prev.isNull() | ~prev.eqNullSafe(F.col("_v"))).select(
         key, "drop_file", "line_no", "received_at", "_v"
     )
-    starts = reliable_checkpoint(starts)
+    starts = materialize(starts)
     # Number the starts: rank within the file plus the starts of earlier files.
     s_in_file = Window.partitionBy(key, "drop_file").orderBy("line_no")
     starts = starts.select(

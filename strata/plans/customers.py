@@ -17,7 +17,7 @@ from strata.functions.text import csv_quote, fold_city, normalize_upper, parse_l
 from strata.operators.aggregates import all_digits, dedup_by_key, last_by_key
 from strata.operators.changes import DELETE, INSERT, UNCHANGED, UPDATE
 from strata.operators.sequences import consecutive_pairs, delivery_versions
-from strata.session import new_work_path, read_table, reliable_checkpoint, unique_table_name
+from strata.session import new_work_path, read_table, materialize, unique_table_name
 from strata.sources.landing import (
     CUSTOMER_ROW_COLUMNS,
     CUSTOMER_ROW_SCHEMA,
@@ -196,7 +196,7 @@ def customers_text_export(spark: SparkSession, root: str, out: str | None = None
     cur = _current(spark, root)
     fields = [F.col(c).cast("string") for c in ["customer_id", "customer_unique_id", "zip_code", "city", "state"]]
     line = F.concat_ws(",", *[F.coalesce(csv_quote(f), F.lit("NULL")) for f in fields])
-    lines = reliable_checkpoint(cur.select("customer_id", line.alias("line")))
+    lines = materialize(cur.select("customer_id", line.alias("line")))
     write_text(lines.select("line"), out or new_work_path(spark, "customers_text"))
     return lines
 
@@ -327,14 +327,14 @@ def customers_filtered(spark: SparkSession, root: str, out: str | None = None) -
     """Triples with a positive zip, the earliest per customer, text unchanged; also saved as CSV text."""
     triples = valid_zip_triples(_triples(spark, root)).where(F.col("zip_value") > 0)
     first = dedup_by_key(triples.select(*TRIPLE_FIELDS, *DELIVERY_ORDER), "customer_id", DELIVERY_ORDER)
-    result = reliable_checkpoint(first.select(*TRIPLE_FIELDS))
+    result = materialize(first.select(*TRIPLE_FIELDS))
     write_text(format_records(result, "csv"), out or new_work_path(spark, "customers_filtered"))
     return result
 
 
 def customers_distinct(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct trusted triples, compared exactly; also saved as CSV text."""
-    result = reliable_checkpoint(_triples(spark, root).select(*TRIPLE_FIELDS).distinct())
+    result = materialize(_triples(spark, root).select(*TRIPLE_FIELDS).distinct())
     write_text(format_records(result, "csv"), out or new_work_path(spark, "customers_distinct"))
     return result
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from strata.functions.text import strip_trailing_cr
 from strata.operators.combine import join_small
-from strata.session import new_work_path, read_table, reliable_checkpoint, unique_table_name
+from strata.session import new_work_path, read_table, materialize, unique_table_name
 from strata.sources.landing import (
     DELIVERY_ORDER,
     FLIGHT_FIELDS,
@@ -81,7 +81,7 @@ def run_delay_report(spark: SparkSession, source: str, table: str, location: str
     report = delay_report_of(load_flights(spark, source)).select(
         "airport", F.col("delay_count").cast("bigint"), F.col("delay_total").cast("bigint")
     )
-    report = reliable_checkpoint(report)
+    report = materialize(report)
     append_table(report, table, DELAY_REPORT_SCHEMA, location)
     return report
 
@@ -104,7 +104,7 @@ def delay_report_nested_of(rows: DataFrame) -> DataFrame:
 
 def delay_report_nested(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Nested delay report, also saved as JSON text, one object per airport per line."""
-    nested = reliable_checkpoint(delay_report_nested_of(load_flights(spark, root)))
+    nested = materialize(delay_report_nested_of(load_flights(spark, root)))
     write_text(format_records(nested, "json"), out or new_work_path(spark, "delay_report_nested"))
     return nested
 
@@ -429,7 +429,7 @@ def delay_report_as_of(spark: SparkSession, root: str) -> DataFrame:
     )
     rows = _positive(flight_rows(lines)).withColumn("as_of", F.to_date("received_at"))
     daily = rows.groupBy("airport", "as_of").agg(F.count(F.lit(1)).alias("_n"), F.sum("delay").alias("_t"))
-    days = reliable_checkpoint(days)
+    days = materialize(days)
     daily = join_small(daily, days, "as_of")
     w = Window.partitionBy("airport").orderBy("_idx")
     running = w.rowsBetween(Window.unboundedPreceding, 0)

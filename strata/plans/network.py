@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.flights import load_flights
-from strata.session import reliable_checkpoint
+from strata.session import materialize
 
 
 def route_edges(rows: DataFrame) -> DataFrame:
@@ -37,13 +37,14 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     among itself and its neighbours, until no label changes. The number of
     rounds is bounded by the component diameter.
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = reliable_checkpoint(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = reliable_checkpoint(route_nodes(edges).select("node", F.col("node").alias("component")))
+    edges = materialize(edges.select("src", "dst"), "route_edges")
+    und = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    und = materialize(und.where(F.col("src") != F.col("dst")).distinct())
+    labels = materialize(route_nodes(edges).select("node", F.col("node").alias("component")))
     for _ in range(max_iterations):
         offered = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "component")
         nxt = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        nxt = reliable_checkpoint(nxt)
+        nxt = materialize(nxt)
         changed = nxt.join(labels.withColumnRenamed("component", "_old"), "node").where(F.col("component") != F.col("_old"))
         labels = nxt
         if changed.isEmpty():
@@ -63,16 +64,16 @@ def hop_distances(edges: DataFrame, source: DataFrame, max_iterations: int = 100
     Returns ``node, hops`` for every reachable node. Each round expands the
     previous frontier by one edge and keeps only nodes not reached before.
     """
-    adj = reliable_checkpoint(edges.select("src", "dst").distinct())
-    reached = reliable_checkpoint(source.select("node", F.lit(0).alias("hops")))
+    adj = materialize(edges.select("src", "dst").distinct())
+    reached = materialize(source.select("node", F.lit(0).alias("hops")))
     frontier = reached
     for hop in range(1, max_iterations + 1):
         step = frontier.join(adj, frontier.node == adj.src).select(F.col("dst").alias("node")).distinct()
         new = step.join(reached, "node", "left_anti").select("node", F.lit(hop).alias("hops"))
-        new = reliable_checkpoint(new)
+        new = materialize(new)
         if new.isEmpty():
             break
-        reached = reliable_checkpoint(reached.unionByName(new))
+        reached = materialize(reached.unionByName(new))
         frontier = new
     return reached
 
@@ -81,17 +82,17 @@ def hop_distance(spark: SparkSession, root: str) -> DataFrame:
     """Fewest flight legs from the busiest destination airport to every reachable airport.
 
     The source is the airport with the most flight rows as destination, ties
-    to the smallest code, chosen as a one-row DataFrame (a top-1 over the
-    per-airport counts) without a round trip through the driver.
+    to the smallest code: the top-1 of the edge weights summed per
+    destination, kept as a one-row DataFrame without a round trip through
+    the driver. The edges are stored once and reused by every round.
     """
-    rows = load_flights(spark, root)
-    edges = route_edges(rows)
+    edges = materialize(route_edges(load_flights(spark, root)), "route_edges")
     busiest = (
-        rows.groupBy("airport")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.col("_n").desc(), F.col("airport").asc())
+        edges.groupBy("dst")
+        .agg(F.sum("weight").alias("_n"))
+        .orderBy(F.col("_n").desc(), F.col("dst").asc())
         .limit(1)
-        .select(F.col("airport").alias("node"))
+        .select(F.col("dst").alias("node"))
     )
     dist = hop_distances(edges, busiest)
     return dist.select(F.col("node").alias("airport"), F.col("hops").cast("int").alias("hops"))
@@ -109,12 +110,13 @@ def page_rank(
     dangling mass and the change come back as two numbers per round.
     """
     spark = edges.sparkSession
+    edges = materialize(edges, "route_edges")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    trans = reliable_checkpoint(
+    trans = materialize(
         edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
     nodes = route_nodes(edges)
-    nodes = reliable_checkpoint(
+    nodes = materialize(
         nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left").select(
             "node", F.coalesce("dangling", F.lit(True)).alias("dangling")
         )
@@ -122,7 +124,7 @@ def page_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    ranks = reliable_checkpoint(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
+    ranks = materialize(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
         contrib = trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
@@ -139,7 +141,7 @@ def page_rank(
                 (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
             )
         )
-        nxt = reliable_checkpoint(nxt)
+        nxt = materialize(nxt)
         delta, dangling_mass = nxt.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))), F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))
         ).first()

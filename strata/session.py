@@ -35,12 +35,13 @@ def unique_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Store ``df`` as a Parquet table in the shared folder and continue from it.
 
-    Unlike a local checkpoint, the files survive the loss of any executor.
+    Cuts the lineage in one job (a reliable ``checkpoint()`` computes its
+    input twice: once for the action, once to write), and the stored files
+    survive the loss of any executor.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -26,7 +26,9 @@ def test_delay_report_is_one_scan_one_exchange_no_python(spark):
 
 
 def test_latest_pick_is_a_partial_aggregate(spark):
-    df = customers.customer_upsert(spark, data_root("sf0.001"))
+    from strata.sources.landing import customer_rows
+
+    df = customers.current_customers_of(customer_rows(customers.load_customer_lines(spark, ROOT)))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "partial_max_by" in plan
 
@@ -44,7 +46,7 @@ PURE_JOBS = [
     flights.approx_distinct_flight_numbers, flights.delay_regression_by_airport, flights.late_arrivals,
     flights.route_delay_report, flights.route_monthly_trend, flights.airline_monthly_rank, flights.flights_latest,
     flights.flight_corrections, flights.drop_file_profile, flights.duplicate_deliveries, flights.flight_sample,
-    flights.heavy_hitter_routes, customers.customer_upsert, customers.customers_per_state,
+    flights.heavy_hitter_routes, customers.customers_per_state,
     customers.approx_distinct_zips_per_state, customers.city_counts_normalized, customers.repeat_customers,
     customers.zip_state_conflicts, customers.customer_snapshot_diff, customers.customer_drop_profile,
     customers.zip_check, customers.zip_quarantine, customers.dump_lines_ingest, customers.dump_index_by_id,
