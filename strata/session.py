@@ -13,15 +13,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
+    """The cluster's shared folder for intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``; on a cluster this must be a
-    distributed file system path visible to every executor, never a
-    machine-local temporary folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    when neither is set, a ``_strata_work`` folder under the session's
+    warehouse, which every executor can reach. Never a machine-local
+    temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_strata_work"
     return path.rstrip("/")
 
 
