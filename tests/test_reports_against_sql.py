@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from strata.plans import customers, customers_sql, flights, flights_sql, incremental, network, roster, roster_sql
@@ -91,3 +93,29 @@ def test_job_matches_reference_sql(spark, con, job, sql):
     expected = sql_rows(con, sql)
     assert df.columns == con.sql(sql).columns
     assert got == expected
+
+
+ODD_CASES = [
+    (flights.flight_lines_ingest, flights_sql.FLIGHT_LINES_INGEST_SQL),
+    (flights.delay_report, flights_sql.DELAY_REPORT_SQL),
+    (flights.duplicate_deliveries, flights_sql.DUPLICATE_DELIVERIES_SQL),
+    (customers.customer_lines_ingest, customers_sql.CUSTOMER_LINES_INGEST_SQL),
+    (customers.customer_history, customers_sql.CUSTOMER_HISTORY_SQL),
+    (customers.customers_layered, customers_sql.CUSTOMERS_LAYERED_SQL),
+    (customers.dump_lines_ingest, customers_sql.DUMP_LINES_INGEST_SQL),
+    (roster.change_report, roster_sql.CHANGE_REPORT_SQL),
+    (roster.change_counts_by_month, roster_sql.CHANGE_COUNTS_BY_MONTH_SQL),
+    (roster.staff_history, roster_sql.STAFF_HISTORY_SQL),
+    (roster.staff_duplicate_keys, roster_sql.STAFF_DUPLICATE_KEYS_SQL),
+    (roster.pay_changes, roster_sql.PAY_CHANGES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+    root = data_root("odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables next to the scale folders")
+    con = duckdb_views(root)
+    df = job(spark, root)
+    assert rows_of(df) == sql_rows(con, sql)
