@@ -107,9 +107,10 @@ def run_batches(
     return done
 
 
-def read_version(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
-    """The state table ``name`` as of the last committed batch (empty before any)."""
-    batch = last_committed_batch(spark, state_root)
+def read_version(spark: SparkSession, state_root: str, name: str, schema: str, batch: int | None = None) -> DataFrame:
+    """The state table ``name`` as of ``batch`` (default: the last committed; empty before any)."""
+    if batch is None:
+        batch = last_committed_batch(spark, state_root)
     if batch == 0:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{state_root}/{name}/batch={batch}")
@@ -176,7 +177,7 @@ def update_delay_report(
     lines = read_table(spark, source, "flight_lines")
 
     def apply(batch: int, batch_lines: DataFrame) -> None:
-        prev = read_version(spark, state_root, "report", REPORT_SCHEMA)
+        prev = read_version(spark, state_root, "report", REPORT_SCHEMA, batch - 1)
         fresh = delay_report_of(flight_rows(batch_lines))
         merged = prev.unionByName(fresh).groupBy("airport").agg(
             F.sum("delay_count").cast("bigint").alias("delay_count"), F.sum("delay_total").cast("bigint").alias("delay_total")
