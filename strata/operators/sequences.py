@@ -26,8 +26,8 @@ def delivery_versions(rows: DataFrame, key: str, values: list[str]) -> DataFrame
     start, NULL for the last) and the values.
 
     The input and the version starts each feed two branches (per-row and
-    per-file), so both are materialised once in the shared checkpoint
-    folder instead of being recomputed from the source per branch.
+    per-file), so both are stored once in the shared folder instead of
+    being recomputed from the source per branch.
     """
     from strata.session import materialize
 

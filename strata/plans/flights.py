@@ -75,8 +75,8 @@ def run_delay_report(spark: SparkSession, source: str, table: str, location: str
 
     The table is created when missing; rows whose names or types differ from
     the declaration fail before anything is written. Running twice appends
-    twice. The report is checkpointed once, so the scan and aggregation run
-    a single time for both the append and the returned rows.
+    twice. The report is stored once in the shared folder, so the scan and
+    aggregation run a single time for both the append and the returned rows.
     """
     report = delay_report_of(load_flights(spark, source)).select(
         "airport", F.col("delay_count").cast("bigint"), F.col("delay_total").cast("bigint")

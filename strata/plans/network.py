@@ -4,8 +4,8 @@ The network is aggregated from flight rows first: one node per airport code,
 one edge per flown (origin, destination) pair with its number of flight
 rows. Its size is bounded by the number of airports and routes, not by the
 number of flights, so the iterative steps below run on small DataFrames.
-Every iteration is a join and an aggregate; lineage is cut with reliable
-checkpoints in the shared checkpoint folder, so a lost executor only
+Every iteration is a join and an aggregate; each round is stored as a table
+in the shared folder, which cuts the lineage, so a lost executor only
 recomputes the current step.
 """
 
