@@ -64,9 +64,14 @@ def delay_report_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def delay_totals(spark: SparkSession, root: str) -> DataFrame:
+def delay_totals_of(rows: DataFrame) -> DataFrame:
     """Total positive arrival delay per destination airport; airports with none are absent."""
-    return _positive(load_flights(spark, root)).groupBy("airport").agg(F.sum("delay").alias("delay_total"))
+    return _positive(rows).groupBy("airport").agg(F.sum("delay").alias("delay_total"))
+
+
+def delay_totals(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`delay_totals_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return delay_totals_of(load_flights(spark, root))
 
 
 def run_delay_report(spark: SparkSession, source: str, table: str, location: str | None = None) -> DataFrame:
@@ -119,18 +124,22 @@ def delay_report_skip_header(spark: SparkSession, root: str) -> DataFrame:
     return delay_report_of(flight_rows(lines))
 
 
-def departure_delay_report(spark: SparkSession, root: str) -> DataFrame:
+def departure_delay_report_of(rows: DataFrame) -> DataFrame:
     """Count and total of positive departure delays per origin airport."""
     return (
-        _positive(load_flights(spark, root), "departure_delay")
+        _positive(rows, "departure_delay")
         .groupBy("origin")
         .agg(F.count(F.lit(1)).alias("dep_delay_count"), F.sum("departure_delay").alias("dep_delay_total"))
     )
 
 
-def airline_daily_delays(spark: SparkSession, root: str) -> DataFrame:
+def departure_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`departure_delay_report_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return departure_delay_report_of(load_flights(spark, root))
+
+
+def airline_daily_delays_of(rows: DataFrame) -> DataFrame:
     """Per airline and flight date: flights, delayed flights, positive delay total and mean delay."""
-    rows = load_flights(spark, root)
     positive = F.col("delay") > 0
     return rows.groupBy("airline_id", "flight_date").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -140,9 +149,13 @@ def airline_daily_delays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+def airline_daily_delays(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`airline_daily_delays_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return airline_daily_delays_of(load_flights(spark, root))
+
+
+def airport_traffic_of(rows: DataFrame) -> DataFrame:
     """Per destination airport: flights, timed flights, on-time flights and on-time share."""
-    rows = load_flights(spark, root)
     out = rows.groupBy("airport").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count("delay").alias("timed"),
@@ -152,26 +165,36 @@ def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("on_time_share", share.cast("double"))
 
 
-def top_delayed_airports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`airport_traffic_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return airport_traffic_of(load_flights(spark, root))
+
+
+def top_delayed_airports_of(rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` airports with the largest positive delay total, ranked from 1.
 
     Ties go to the smaller airport code. ``orderBy().limit()`` plans a
     per-partition top-k and a merge of ``k`` rows per task, never a global sort.
     """
-    report = delay_report_of(load_flights(spark, root))
+    report = delay_report_of(rows)
     top = report.orderBy(F.col("delay_total").desc(), F.col("airport").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("delay_total").desc(), F.col("airport").asc()))
     return top.select(rank.alias("rank"), "airport", "delay_count", "delay_total")
 
 
-def worst_flights_per_airport(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def top_delayed_airports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """:func:`top_delayed_airports_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return top_delayed_airports_of(load_flights(spark, root), k)
+
+
+def worst_flights_per_airport_of(rows: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most delayed flight rows at each destination airport.
 
     Ordered by delay descending, then record_id, drop_file and line_no. The
     rank filter is planned with a group limit before the shuffle, so each
     task forwards at most ``k`` rows per airport even for a hot airport.
     """
-    rows = load_flights(spark, root).where(F.col("delay").isNotNull())
+    rows = rows.where(F.col("delay").isNotNull())
     w = Window.partitionBy("airport").orderBy(
         F.col("delay").desc(), F.col("record_id").asc(), F.col("drop_file").asc(), F.col("line_no").asc()
     )
@@ -179,9 +202,14 @@ def worst_flights_per_airport(spark: SparkSession, root: str, k: int = 3) -> Dat
     return ranked.select("airport", "rank", "record_id", "flight_date", "delay", "drop_file", "line_no")
 
 
-def delay_rollup(spark: SparkSession, root: str) -> DataFrame:
+def worst_flights_per_airport(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """:func:`worst_flights_per_airport_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return worst_flights_per_airport_of(load_flights(spark, root), k)
+
+
+def delay_rollup_of(rows: DataFrame) -> DataFrame:
     """Positive delay count and total by airline and airport, with airline subtotals and a grand total."""
-    rows = _positive(load_flights(spark, root))
+    rows = _positive(rows)
     rolled = rows.rollup("airline_id", "airport").agg(
         F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_total"), F.grouping_id().alias("_g")
     )
@@ -189,24 +217,33 @@ def delay_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rolled.select(level.alias("level"), "airline_id", "airport", "delay_count", "delay_total")
 
 
-def delay_histogram(spark: SparkSession, root: str, width: int = 15) -> DataFrame:
+def delay_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`delay_rollup_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return delay_rollup_of(load_flights(spark, root))
+
+
+def delay_histogram_of(rows: DataFrame, width: int = 15) -> DataFrame:
     """Number of flights per airport and ``width``-minute delay bucket.
 
     A bucket is the largest multiple of ``width`` not above the delay, so
     -3 falls in -15 and 15 in 15.
     """
-    rows = load_flights(spark, root).where(F.col("delay").isNotNull())
+    rows = rows.where(F.col("delay").isNotNull())
     bucket = (F.col("delay") - F.pmod(F.col("delay"), F.lit(width))).cast("bigint")
     return rows.groupBy("airport", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def airport_rolling_week(spark: SparkSession, root: str) -> DataFrame:
+def delay_histogram(spark: SparkSession, root: str, width: int = 15) -> DataFrame:
+    """:func:`delay_histogram_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return delay_histogram_of(load_flights(spark, root), width)
+
+
+def airport_rolling_week_of(rows: DataFrame) -> DataFrame:
     """Daily positive delay total per airport with a trailing seven-day total.
 
     Days are first reduced to one row per airport and date, so the range
     window only sees calendar-sized groups.
     """
-    rows = load_flights(spark, root)
     daily = rows.groupBy("airport", "flight_date").agg(
         F.coalesce(F.sum(F.when(F.col("delay") > 0, F.col("delay"))), F.lit(0)).cast("bigint").alias("day_total")
     )
@@ -215,13 +252,18 @@ def airport_rolling_week(spark: SparkSession, root: str) -> DataFrame:
     return daily.withColumn("week_total", F.sum("day_total").over(w).cast("bigint"))
 
 
-def approx_delay_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def airport_rolling_week(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`airport_rolling_week_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return airport_rolling_week_of(load_flights(spark, root))
+
+
+def approx_delay_percentiles_of(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per airport.
 
     Quantile sketches are merged map-side; with ``accuracy`` 10000 the rank
     error is at most n/10000. ``n`` is exact.
     """
-    rows = load_flights(spark, root).where(F.col("delay").isNotNull())
+    rows = rows.where(F.col("delay").isNotNull())
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("airport").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(
@@ -229,19 +271,28 @@ def approx_delay_percentiles(spark: SparkSession, root: str, accuracy: int = 100
     )
 
 
-def approx_distinct_flight_numbers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_delay_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """:func:`approx_delay_percentiles_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return approx_delay_percentiles_of(load_flights(spark, root), accuracy)
+
+
+def approx_distinct_flight_numbers_of(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct (airline_id, flight_number) pairs per destination airport.
 
     HyperLogLog++ sketches merge map-side; pairs with a NULL part are ignored.
     """
-    rows = load_flights(spark, root)
     pair = F.when(
         F.col("airline_id").isNotNull() & F.col("flight_number").isNotNull(), F.struct("airline_id", "flight_number")
     )
     return rows.groupBy("airport").agg(F.approx_count_distinct(pair, rsd).cast("bigint").alias("distinct_flights"))
 
 
-def delay_outliers(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataFrame:
+def approx_distinct_flight_numbers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """:func:`approx_distinct_flight_numbers_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return approx_distinct_flight_numbers_of(load_flights(spark, root), rsd)
+
+
+def delay_outliers_of(rows: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Flight rows whose delay lies more than ``sigmas`` population standard
     deviations above their airport's mean, with their z-score.
 
@@ -250,7 +301,7 @@ def delay_outliers(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataF
     the rows are never shuffled by airport and a hot airport costs nothing
     extra.
     """
-    rows = load_flights(spark, root).where(F.col("delay").isNotNull())
+    rows = rows.where(F.col("delay").isNotNull())
     stats = rows.groupBy("airport").agg(F.avg("delay").alias("mu"), F.stddev_pop("delay").alias("sigma"))
     joined = join_small(rows, stats, "airport").where(
         (F.col("sigma") > 0) & (F.col("delay") > F.col("mu") + F.lit(sigmas) * F.col("sigma"))
@@ -259,14 +310,19 @@ def delay_outliers(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataF
     return joined.select("drop_file", "line_no", "airport", "record_id", "delay", z.alias("z"))
 
 
-def delay_regression_by_airport(spark: SparkSession, root: str) -> DataFrame:
+def delay_outliers(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataFrame:
+    """:func:`delay_outliers_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return delay_outliers_of(load_flights(spark, root), sigmas)
+
+
+def delay_regression_by_airport_of(rows: DataFrame) -> DataFrame:
     """Per airport, least-squares fit of arrival delay on departure delay.
 
     slope = cov(x, y) / var(x), intercept = mean(y) - slope * mean(x) and r2
     the squared correlation; NULL where x (or, for r2, y) is constant. All
     moments are one aggregate with map-side partial states.
     """
-    rows = load_flights(spark, root).where(F.col("delay").isNotNull() & F.col("departure_delay").isNotNull())
+    rows = rows.where(F.col("delay").isNotNull() & F.col("departure_delay").isNotNull())
     x = F.col("departure_delay").cast("double")
     y = F.col("delay").cast("double")
     m = rows.groupBy("airport").agg(
@@ -283,9 +339,13 @@ def delay_regression_by_airport(spark: SparkSession, root: str) -> DataFrame:
     return m.select("airport", "n", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 
-def late_arrivals(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def delay_regression_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`delay_regression_by_airport_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return delay_regression_by_airport_of(load_flights(spark, root))
+
+
+def late_arrivals_of(rows: DataFrame, days: int = 7) -> DataFrame:
     """Per destination airport: flight rows landing ``days`` or more days after the flight."""
-    rows = load_flights(spark, root)
     lag = F.date_diff(F.to_date("received_at"), F.col("flight_date"))
     out = rows.groupBy("airport").agg(
         F.count_if(lag >= days).alias("late_rows"),
@@ -295,18 +355,28 @@ def late_arrivals(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return out.where(F.col("late_rows") > 0)
 
 
-def route_delay_report(spark: SparkSession, root: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """:func:`late_arrivals_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return late_arrivals_of(load_flights(spark, root), days)
+
+
+def route_delay_report_of(rows: DataFrame) -> DataFrame:
     """Count, total and maximum positive arrival delay per route."""
     return (
-        _positive(load_flights(spark, root))
+        _positive(rows)
         .groupBy("origin", "airport")
         .agg(F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_total"), F.max("delay").alias("max_delay"))
     )
 
 
-def route_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+def route_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`route_delay_report_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return route_delay_report_of(load_flights(spark, root))
+
+
+def route_monthly_trend_of(rows: DataFrame) -> DataFrame:
     """Monthly positive delay total per route beside the previous calendar month's total."""
-    rows = _positive(load_flights(spark, root))
+    rows = _positive(rows)
     month = F.trunc("flight_date", "month")
     monthly = rows.groupBy("origin", "airport", month.alias("month")).agg(F.sum("delay").alias("delay_total"))
     w = Window.partitionBy("origin", "airport").orderBy("month")
@@ -318,9 +388,14 @@ def route_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def airline_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
+def route_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`route_monthly_trend_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return route_monthly_trend_of(load_flights(spark, root))
+
+
+def airline_monthly_rank_of(rows: DataFrame) -> DataFrame:
     """Monthly on-time share of each airline and its dense rank among airlines that month."""
-    rows = load_flights(spark, root).where(F.col("airline_id").isNotNull() & F.col("delay").isNotNull())
+    rows = rows.where(F.col("airline_id").isNotNull() & F.col("delay").isNotNull())
     month = F.trunc("flight_date", "month")
     monthly = rows.groupBy(month.alias("month"), "airline_id").agg(
         F.count(F.lit(1)).alias("timed"), F.count_if(F.col("delay") <= 0).alias("_on_time")
@@ -331,6 +406,11 @@ def airline_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
     return monthly.select("month", "airline_id", "timed", "on_time_share", F.dense_rank().over(w).cast("int").alias("rank"))
 
 
+def airline_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`airline_monthly_rank_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return airline_monthly_rank_of(load_flights(spark, root))
+
+
 # ------------------------------------------------------- records and files
 
 
@@ -346,14 +426,13 @@ def flights_latest(spark: SparkSession, root: str) -> DataFrame:
     return flights_latest_of(load_flights(spark, root))
 
 
-def flight_corrections(spark: SparkSession, root: str) -> DataFrame:
+def flight_corrections_of(rows: DataFrame) -> DataFrame:
     """Flight records delivered with differing field sets, with their first and last delay.
 
     Two aggregation levels: distinct field sets per record (NULLs equal),
     then per record the count of sets and the delays of its earliest and
     latest rows. Both have map-side partial aggregation.
     """
-    rows = load_flights(spark, root)
     order = F.struct(*[F.col(c) for c in DELIVERY_ORDER], F.col("delay"))
     sets = rows.groupBy(*FLIGHT_FIELDS).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     per_record = sets.groupBy("record_id").agg(
@@ -366,6 +445,11 @@ def flight_corrections(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def flight_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`flight_corrections_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return flight_corrections_of(load_flights(spark, root))
+
+
 def drop_file_profile(spark: SparkSession, root: str) -> DataFrame:
     """Validation report per delivered flight file: lines by kind, quarantined lines and missing delays."""
     parsed = parse_flight_lines(load_flight_lines(spark, root))
@@ -390,7 +474,7 @@ def drop_file_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_deliveries_of(rows: DataFrame) -> DataFrame:
     """Per delivered file: its flight rows and how many repeat an earlier delivered row.
 
     A row is a repeat unless it is the first occurrence, by received_at,
@@ -400,7 +484,6 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     first occurrence of each field set is marked with a window over those
     per-file counts, and the counts are summed per file.
     """
-    rows = load_flights(spark, root)
     per = rows.groupBy(*FLIGHT_FIELDS, "drop_file").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*DELIVERY_ORDER)).alias("_first_here")
     )
@@ -411,6 +494,11 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`duplicate_deliveries_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return duplicate_deliveries_of(load_flights(spark, root))
+
+
 def delay_report_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The delay report as it stood at the end of every delivery day.
 
@@ -449,32 +537,40 @@ def delay_report_as_of(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ sampling
 
 
-def flight_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def flight_sample_of(rows: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of flight rows.
 
     Each row is kept when a seeded 64-bit hash of its line position falls
     below ``fraction``; the decision depends only on the row, so a rerun, or
     a run with other partitioning, keeps the same rows.
     """
-    rows = load_flights(spark, root)
     scale = 1_000_000
     h = F.pmod(F.xxhash64(F.lit(seed), F.col("drop_file"), F.col("line_no")), F.lit(scale))
     return rows.where(h < F.lit(int(round(fraction * scale))))
 
 
-def heavy_hitter_routes(spark: SparkSession, root: str, share: float = 0.003) -> DataFrame:
+def flight_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """:func:`flight_sample_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return flight_sample_of(load_flights(spark, root), fraction, seed)
+
+
+def heavy_hitter_routes_of(rows: DataFrame, share: float = 0.003) -> DataFrame:
     """Routes carrying at least ``share`` of all flight rows, with their row counts.
 
     Counts per route are exact (a map-side combined aggregate), which meets
     any error bound an approximate sketch would; the total is summed from the
     route counts with a window over the already aggregated routes.
     """
-    rows = load_flights(spark, root)
     routes = rows.groupBy("origin", "airport").agg(F.count(F.lit(1)).alias("est_rows"))
     with_total = routes.withColumn("_total", F.sum("est_rows").over(Window.partitionBy()))
     return with_total.where(F.col("est_rows") >= F.lit(share) * F.col("_total")).select("origin", "airport", "est_rows")
 
 
+def heavy_hitter_routes(spark: SparkSession, root: str, share: float = 0.003) -> DataFrame:
+    """:func:`heavy_hitter_routes_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return heavy_hitter_routes_of(load_flights(spark, root), share)
+
+
 # ------------------------------------------------------------- writing
 
 
@@ -530,14 +626,19 @@ def flights_by_month_write(spark: SparkSession, root: str, out: str | None = Non
     return write_flights_by_month(load_flights(spark, root), out or new_work_path(spark, "flights_by_month"))
 
 
-def airport_delay_share(spark: SparkSession, root: str) -> DataFrame:
+def airport_delay_share_of(rows: DataFrame) -> DataFrame:
     """Each airport's share of all positive delay minutes, per flight month.
 
     Shows how concentrated delays are: one aggregate to (month, airport),
     then the month total from a window over those already aggregated rows.
     """
-    rows = _positive(load_flights(spark, root))
+    rows = _positive(rows)
     month = F.trunc("flight_date", "month")
     monthly = rows.groupBy(month.alias("month"), "airport").agg(F.sum("delay").alias("delay_total"))
     total = F.sum("delay_total").over(Window.partitionBy("month"))
     return monthly.select("month", "airport", "delay_total", (F.col("delay_total") / total).cast("double").alias("share"))
+
+
+def airport_delay_share(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`airport_delay_share_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return airport_delay_share_of(load_flights(spark, root))
