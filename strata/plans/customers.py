@@ -150,47 +150,68 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
     return current_customers_of(customer_rows(load_customer_lines(spark, root)))
 
 
-def customers_per_state(spark: SparkSession, root: str) -> DataFrame:
+def customers_per_state_of(current: DataFrame) -> DataFrame:
     """Current customers and distinct zip codes per state (trimmed, upper-cased)."""
-    cur = _current(spark, root)
-    return cur.groupBy(normalize_upper("state").alias("state")).agg(
+    return current.groupBy(normalize_upper("state").alias("state")).agg(
         F.count(F.lit(1)).alias("customers"), F.count_distinct("zip_code").alias("zips")
     )
 
 
-def approx_distinct_zips_per_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def customers_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`customers_per_state_of` over the current customers of ``<root>/customer_lines.parquet``."""
+    return customers_per_state_of(_current(spark, root))
+
+
+def approx_distinct_zips_per_state_of(current: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct zip codes per state among current customers (HyperLogLog++)."""
-    cur = _current(spark, root)
-    return cur.groupBy(normalize_upper("state").alias("state")).agg(
+    return current.groupBy(normalize_upper("state").alias("state")).agg(
         F.approx_count_distinct("zip_code", rsd).cast("bigint").alias("est_zips")
     )
 
 
-def city_counts_normalized(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_zips_per_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """:func:`approx_distinct_zips_per_state_of` over the current customers of ``<root>/customer_lines.parquet``."""
+    return approx_distinct_zips_per_state_of(_current(spark, root), rsd)
+
+
+def city_counts_normalized_of(current: DataFrame) -> DataFrame:
     """Current customers per state and folded city name, with the number of raw spellings."""
-    cur = _current(spark, root)
-    return cur.groupBy(normalize_upper("state").alias("state"), fold_city("city").alias("city_key")).agg(
+    return current.groupBy(normalize_upper("state").alias("state"), fold_city("city").alias("city_key")).agg(
         F.count(F.lit(1)).alias("customers"), F.count_distinct("city").alias("spellings")
     )
 
 
-def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+def city_counts_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`city_counts_normalized_of` over the current customers of ``<root>/customer_lines.parquet``."""
+    return city_counts_normalized_of(_current(spark, root))
+
+
+def repeat_customers_of(current: DataFrame) -> DataFrame:
     """Persons (unique ids) holding two or more customer ids, with their number of states."""
-    cur = _current(spark, root)
-    out = cur.groupBy("customer_unique_id").agg(
+    out = current.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("ids"), F.count_distinct(normalize_upper("state")).alias("states")
     )
     return out.where(F.col("ids") >= 2)
 
 
-def zip_state_conflicts(spark: SparkSession, root: str) -> DataFrame:
+def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`repeat_customers_of` over the current customers of ``<root>/customer_lines.parquet``."""
+    return repeat_customers_of(_current(spark, root))
+
+
+def zip_state_conflicts_of(current: DataFrame) -> DataFrame:
     """Positive zip codes that current customers claim in two or more states."""
-    cur = _current(spark, root).where(F.col("zip_code") > 0).withColumn("_state", normalize_upper("state"))
-    cur = cur.where(F.col("_state").isNotNull())
-    out = cur.groupBy("zip_code").agg(F.count_distinct("_state").alias("states"), F.count(F.lit(1)).alias("customers"))
+    current = current.where(F.col("zip_code") > 0).withColumn("_state", normalize_upper("state"))
+    current = current.where(F.col("_state").isNotNull())
+    out = current.groupBy("zip_code").agg(F.count_distinct("_state").alias("states"), F.count(F.lit(1)).alias("customers"))
     return out.where(F.col("states") >= 2)
 
 
+def zip_state_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`zip_state_conflicts_of` over the current customers of ``<root>/customer_lines.parquet``."""
+    return zip_state_conflicts_of(_current(spark, root))
+
+
 def customers_text_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Current customers rendered as CSV text lines with ``NULL`` for missing values; also saved as text."""
     cur = _current(spark, root)
