@@ -33,25 +33,27 @@ def delivery_versions(rows: DataFrame, key: str, values: list[str]) -> DataFrame
 
     rows = materialize(rows.select(key, *values, "received_at", "drop_file", "line_no"))
     v = F.struct(*values)
+    # Starts inside a file: a row whose values differ from the row before it
+    # in the same (key, file) group.
     in_file = Window.partitionBy(key, "drop_file").orderBy("line_no")
-    local = rows.select(
-        key, "drop_file", "line_no", "received_at", v.alias("_v"),
-        F.lag(v).over(in_file).alias("_prev_here"),
-        F.row_number().over(in_file).alias("_pos"),
+    prev_here = F.lag(v).over(in_file)
+    inner = rows.select(key, "drop_file", "line_no", "received_at", v.alias("_v"), prev_here.alias("_prev")).where(
+        F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_v"))
     )
-    # Last values of each key in each file, then the previous file's last
-    # values for the first row of the next file.
-    per_file = local.groupBy(key, "drop_file").agg(
-        F.max("received_at").alias("_at"), F.max_by("_v", "line_no").alias("_last")
+    # Starts at a file boundary: the first row of a (key, file) group whose
+    # values differ from the last row of the key's previous file (or that
+    # has no previous file).
+    per_file = rows.groupBy(key, "drop_file").agg(
+        F.max("received_at").alias("received_at"),
+        F.min_by(F.struct(F.col("line_no"), v.alias("_v")), F.col("line_no")).alias("_first"),
+        F.max_by(v, F.col("line_no")).alias("_last"),
     )
-    across = Window.partitionBy(key).orderBy("_at", "drop_file")
-    per_file = per_file.select(key, "drop_file", F.lag("_last").over(across).alias("_prev_file"))
-    joined = local.join(per_file, [key, "drop_file"])
-    prev = F.when(F.col("_pos") == 1, F.col("_prev_file")).otherwise(F.col("_prev_here"))
-    starts = joined.where(prev.isNull() | ~prev.eqNullSafe(F.col("_v"))).select(
-        key, "drop_file", "line_no", "received_at", "_v"
-    )
-    starts = materialize(starts)
+    across = Window.partitionBy(key).orderBy("received_at", "drop_file")
+    boundary = per_file.select(
+        key, "drop_file", "received_at", "_first", F.lag("_last").over(across).alias("_prev")
+    ).where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_first._v")))
+    boundary = boundary.select(key, "drop_file", F.col("_first.line_no").alias("line_no"), "received_at", F.col("_first._v").alias("_v"))
+    starts = materialize(inner.select(key, "drop_file", "line_no", "received_at", "_v").unionByName(boundary))
     # Number the starts: rank within the file plus the starts of earlier files.
     s_in_file = Window.partitionBy(key, "drop_file").orderBy("line_no")
     starts = starts.select(
