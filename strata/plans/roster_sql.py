@@ -95,3 +95,12 @@ v AS (SELECT emp_id, run, min(snap_date) AS valid_from, max(idx) AS e, first(row
 SELECT emp_id, valid_from, d.snap_date AS valid_to, d.snap_date IS NULL AS is_current, rows
 FROM v LEFT JOIN d ON d.idx = v.e + 1
 """
+
+CHANGE_COUNTS_DESCRIBED_SQL = f"""WITH counts AS ({CHANGE_COUNTS_BY_MONTH_SQL}),
+kinds(change, description) AS (VALUES
+  ('suprime', 'unchanged: the same rows on both sides'),
+  ('delete', 'removed: no incoming rows'),
+  ('insert', 'added: no current rows'),
+  ('update', 'changed: rows differ'))
+SELECT c.snap_date, c.change, k.description, c.keys FROM counts c LEFT JOIN kinds k USING (change)
+"""

@@ -23,7 +23,7 @@ from strata.operators.projections import drop_key, drop_positions, key_by, key_v
 from strata.operators.udfs import filter_rows, flat_map_rows, map_rows, map_with_setup
 from strata.plans.customers import current_customers_of, load_customer_lines, load_dump_lines
 from strata.plans.flights import delay_report_nested_of, load_flight_lines, load_flights
-from strata.plans.roster import DEFAULT_CURRENT, DEFAULT_INCOMING, ROSTER_COLUMNS, load_staff
+from strata.plans.roster import DEFAULT_CURRENT, DEFAULT_INCOMING, ROSTER_COLUMNS, change_counts_by_month, load_staff
 from strata.session import new_work_path
 from strata.sources.landing import (
     DELIVERY_ORDER,
@@ -33,6 +33,7 @@ from strata.sources.landing import (
     dump_triples,
     trusted_triples,
 )
+from strata.sources.files import from_values
 from strata.sources.sinks import format_records, persist_layer, write_text
 
 
@@ -221,6 +222,26 @@ def upsert_by_key_step(spark: SparkSession, root: str) -> DataFrame:
     return upsert_by_key(_snapshot(spark, root, DEFAULT_CURRENT), _snapshot(spark, root, DEFAULT_INCOMING), ["emp_id"])
 
 
+# Readable description of each change kind, in the order the kinds are tested.
+CHANGE_KIND_DESCRIPTIONS = [
+    ("suprime", "unchanged: the same rows on both sides"),
+    ("delete", "removed: no incoming rows"),
+    ("insert", "added: no current rows"),
+    ("update", "changed: rows differ"),
+]
+
+
+def from_values_step(spark: SparkSession, root: str) -> DataFrame:
+    """Change counts per snapshot pair with each kind's description from an inline lookup table.
+
+    The four-row lookup is built from inline values and broadcast (its size
+    is fixed), so the counts are never shuffled for the join.
+    """
+    kinds = from_values(spark, CHANGE_KIND_DESCRIPTIONS, "change string, description string")
+    counts = change_counts_by_month(spark, root)
+    return counts.join(F.broadcast(kinds), "change", "left").select("snap_date", "change", "description", "keys")
+
+
 # ------------------------------------------------------------ sinks
 
 

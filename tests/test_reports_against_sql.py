@@ -71,6 +71,7 @@ CASES = [
     (flights.airport_delay_share, flights_sql.AIRPORT_DELAY_SHARE_SQL),
     (customers.customer_zip_changes, customers_sql.CUSTOMER_ZIP_CHANGES_SQL),
     (steps.first_element_step, flights_sql.DELAY_REPORT_SQL),
+    (steps.from_values_step, roster_sql.CHANGE_COUNTS_DESCRIBED_SQL),
     (steps.sum_per_key_step, flights_sql.DELAY_TOTALS_SQL),
     (steps.distinct_rows_step, customers_sql.CUSTOMERS_DISTINCT_SQL),
     (steps.index_by_key_step, customers_sql.DUMP_INDEX_BY_ID_SQL),
