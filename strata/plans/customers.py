@@ -110,21 +110,20 @@ def upsert_customers(current: DataFrame, rows: DataFrame) -> DataFrame:
     return union.groupBy("customer_id").agg(pick.alias("_r")).select("customer_id", "_r.*")
 
 
-def current_customers_of(rows: DataFrame) -> DataFrame:
-    """The current customer table from all delivered customer rows."""
-    empty = rows.sparkSession.createDataFrame(
-        [], "customer_id string, customer_unique_id string, zip_code bigint, city string, state string, "
-        "updated_at timestamp_ntz, drop_file string, line_no int"
-    )
-    return upsert_customers(empty, rows).select(*CURRENT_COLUMNS)
-
-
+# The current customer table as stored: values plus the delivery position
+# that last set them.
 CURRENT_STATE_SCHEMA = (
     "customer_id string, customer_unique_id string, zip_code bigint, city string, state string, "
     "updated_at timestamp_ntz, drop_file string, line_no int"
 )
 
 
+def current_customers_of(rows: DataFrame) -> DataFrame:
+    """The current customer table from all delivered customer rows."""
+    empty = rows.sparkSession.createDataFrame([], CURRENT_STATE_SCHEMA)
+    return upsert_customers(empty, rows).select(*CURRENT_COLUMNS)
+
+
 def upsert_current_table(rows: DataFrame, table_path: str) -> DataFrame:
     """Upsert delivered customer rows into the stored current customer table.
 

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.customers import CURRENT_COLUMNS, CURRENT_VALUES, applicable
+from strata.plans.customers import CURRENT_COLUMNS, CURRENT_STATE_SCHEMA, CURRENT_VALUES, applicable
 from strata.sources.landing import parse_customer_lines
 from strata.streaming.flights import _run, read_arriving_lines
 
-UPDATE_SCHEMA = (
-    "customer_id string, customer_unique_id string, zip_code bigint, city string, state string, "
-    "updated_at timestamp_ntz, drop_file string, line_no int"
-)
 _ORDER = ["updated_at", "drop_file", "line_no"]
 
 
@@ -57,5 +53,5 @@ def stream_customers(spark: SparkSession, landing: str, state: str, files_per_tr
 
 def current_customers(spark: SparkSession, state: str) -> DataFrame:
     """The current customer table: the latest published update of every customer."""
-    updates = spark.read.schema(UPDATE_SCHEMA + ", batch bigint").parquet(f"{state}/updates")
+    updates = spark.read.schema(CURRENT_STATE_SCHEMA + ", batch bigint").parquet(f"{state}/updates")
     return _latest(updates.drop("batch")).select(*CURRENT_COLUMNS)
