@@ -77,3 +77,12 @@ def test_text_and_layer_round_trips(spark, scratch):
     stored = persist_layer(df, f"{scratch}/layer")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
     assert stored.schema == df.schema
+
+
+def test_command_line_lists_every_job(capsys):
+    from strata.__main__ import jobs, main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(jobs()) and any(line.startswith("delay_report ") for line in listed)
+    assert all(len(line.split(None, 1)) == 2 for line in listed)
