@@ -17,7 +17,7 @@ def _latest(df: DataFrame) -> DataFrame:
     return df.groupBy("customer_id").agg(pick.alias("_r")).select("customer_id", "_r.*")
 
 
-def stream_customers(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_customers(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 100) -> DataFrame:
     """Upsert arriving customer files into the current customer table.
 
     Lines are parsed as in the batch ingest; malformed lines go to a

@@ -19,7 +19,7 @@ from strata.sources.versioned import read_latest, write_version
 LINES_SCHEMA = "drop_file string, line_no int, line string, received_at timestamp_ntz"
 
 
-def read_arriving_lines(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def read_arriving_lines(spark: SparkSession, landing: str, files_per_trigger: int = 100) -> DataFrame:
     """Stream of line rows from Parquet files arriving under ``landing`` (oldest first)."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
@@ -34,7 +34,7 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
-def ingest_flight_stream(spark: SparkSession, landing: str, checkpoint: str, out: str, files_per_trigger: int = 1) -> None:
+def ingest_flight_stream(spark: SparkSession, landing: str, checkpoint: str, out: str, files_per_trigger: int = 100) -> None:
     """Append typed flight rows and quarantined lines to ``out`` as files arrive.
 
     One streaming query writes both, partitioned by ``kind``, through the
@@ -67,7 +67,7 @@ def read_ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
 REPORT_SCHEMA = "airport string, delay_count bigint, delay_total bigint"
 
 
-def stream_delay_report(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_delay_report(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 100) -> DataFrame:
     """Running delay report per airport over arriving flight files.
 
     A streaming aggregation keeps one row of state per airport; every
@@ -103,7 +103,7 @@ DAILY_SCHEMA = "flight_date date, airport string, delay_count bigint, delay_tota
 
 
 def stream_daily_delays(
-    spark: SparkSession, landing: str, state: str, lateness_days: int = 3, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, state: str, lateness_days: int = 3, files_per_trigger: int = 100
 ) -> DataFrame:
     """Daily positive-delay count and total per airport by flight date, late rows left out.
 

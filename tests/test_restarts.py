@@ -107,7 +107,7 @@ def test_watermarked_daily_stream_leaves_out_late_rows(spark, scratch):
     write_wave(spark, rows[2:3], landing, 1)
     write_wave(spark, rows[3:], landing, 2)
     state = f"{scratch}/stream"
-    got = stream_flights.stream_daily_delays(spark, f"{landing}/*", state)
+    got = stream_flights.stream_daily_delays(spark, f"{landing}/*", state, files_per_trigger=1)
     assert sorted(map(tuple, got.collect())) == [
         (dt.date(2025, 3, 9), "X1", 3, 23),
         (dt.date(2025, 3, 11), "X1", 1, 17),
