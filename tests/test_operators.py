@@ -164,3 +164,23 @@ def test_delivery_versions_match_a_sequential_scan(spark, rows):
             nxt = starts[n + 1][2] if n + 1 < len(starts) else None
             expected.append((key, n + 1, d[2], nxt, d[1]))
     assert got == sorted(expected)
+
+
+def test_join_small_broadcasts_only_under_the_bound(spark):
+    from strata.operators.combine import join_small
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 7)
+    small = spark.range(7).withColumnRenamed("id", "k").withColumn("w", F.col("k") * 10)
+    under = join_small(big, small, "k")
+    over = join_small(big, small, "k", max_rows=3)
+    assert "BroadcastHashJoin" in under._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(tuple, under.collect())) == sorted(map(tuple, over.collect()))
+    assert under.count() == 1000
+
+
+def test_materialize_keeps_schema_of_empty_tables(spark):
+    from strata.session import materialize
+
+    empty = spark.createDataFrame([], "a string, b array<struct<x:bigint>>")
+    stored = materialize(empty)
+    assert stored.schema == empty.schema and stored.count() == 0
