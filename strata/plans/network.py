@@ -33,9 +33,12 @@ def route_nodes(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Label each node with the smallest node code of its undirected component.
 
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes. The number of
-    rounds is bounded by the component diameter.
+    Min-label propagation with pointer jumping: each round a node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label. Labels are always nodes of the same component and only decrease,
+    and at the fixed point they are constant on each component, hence its
+    smallest node. Jumping makes the number of rounds grow with the
+    logarithm of the component diameter rather than with the diameter.
     """
     edges = materialize(edges.select("src", "dst"), "route_edges")
     und = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -43,8 +46,12 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     labels = materialize(route_nodes(edges).select("node", F.col("node").alias("component")))
     for _ in range(max_iterations):
         offered = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "component")
-        nxt = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        nxt = materialize(nxt)
+        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+        via = hooked.select(F.col("node").alias("_via"), F.col("component").alias("_jump"))
+        jumped = hooked.join(via, hooked.component == via._via).select(
+            "node", F.least("component", "_jump").alias("component")
+        )
+        nxt = materialize(jumped)
         changed = nxt.join(labels.withColumnRenamed("component", "_old"), "node").where(F.col("component") != F.col("_old"))
         labels = nxt
         if changed.isEmpty():

@@ -184,3 +184,14 @@ def test_materialize_keeps_schema_of_empty_tables(spark):
     empty = spark.createDataFrame([], "a string, b array<struct<x:bigint>>")
     stored = materialize(empty)
     assert stored.schema == empty.schema and stored.count() == 0
+
+
+def test_components_on_a_long_chain_and_separate_pieces(spark):
+    from strata.plans.network import connected_components
+
+    # Made-up codes: a 40-node chain in scrambled order, a pair, and a self-loop.
+    chain = [f"N{(i * 7) % 40:02d}" for i in range(40)]
+    pairs = list(zip(chain, chain[1:])) + [("ZA", "ZB"), ("ZZ", "ZZ")]
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src string, dst string, weight bigint")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**{c: "N00" for c in chain}, "ZA": "ZA", "ZB": "ZA", "ZZ": "ZZ"}
