@@ -128,7 +128,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         & parse_long(F.substring_index(text, ",", -1), allow_plus=False).isNotNull()
     )
     staged = lines.withColumn("is_flight", F.coalesce(is_flight, F.lit(False)))
-    staged = staged.withColumn("_fields", split_fields(strip_trailing_cr(F.col("line"))))
+    staged = staged.withColumn("_fields", split_fields(text))
     typed = _flight_field_exprs(F.col("_fields"))
     return staged.withColumns(typed).drop("_fields")
 
