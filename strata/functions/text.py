@@ -32,13 +32,15 @@ def csv_line_of(n: int) -> str:
 
 
 def strip_trailing_cr(c) -> Column:
-    """Remove one carriage return at the very end of a line."""
-    return F.regexp_replace(as_col(c), r"\r\z", "")
+    """Remove one carriage return at the very end of a line (substring, no regex)."""
+    x = as_col(c)
+    return F.when(x.endswith("\r"), x.substr(F.lit(1), F.length(x) - 1)).otherwise(x)
 
 
 def strip_bom(c) -> Column:
-    """Remove a UTF-8 byte-order mark at the start of a line."""
-    return F.regexp_replace(as_col(c), "\\A\ufeff", "")
+    """Remove a UTF-8 byte-order mark at the start of a line (substring, no regex)."""
+    x = as_col(c)
+    return F.when(x.startswith("\ufeff"), x.substr(F.lit(2), F.length(x))).otherwise(x)
 
 
 def split_fields(c, delimiter: str = ",") -> Column:
