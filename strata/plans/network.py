@@ -11,6 +11,8 @@ recomputes the current step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,20 +71,22 @@ def hop_distances(edges: DataFrame, source: DataFrame, max_iterations: int = 100
     """Breadth-first search over directed edges from a one-row ``source`` (column ``node``).
 
     Returns ``node, hops`` for every reachable node. Each round expands the
-    previous frontier by one edge and keeps only nodes not reached before.
+    previous frontier by one edge and keeps only nodes not reached before;
+    every frontier is stored once, and the reached set is the union of the
+    stored frontiers, so no round rewrites what earlier rounds found.
     """
     adj = materialize(edges.select("src", "dst").distinct())
-    reached = materialize(source.select("node", F.lit(0).alias("hops")))
-    frontier = reached
+    frontier = materialize(source.select("node", F.lit(0).alias("hops")))
+    frontiers = [frontier]
     for hop in range(1, max_iterations + 1):
+        reached = reduce(lambda a, b: a.unionByName(b), frontiers)
         step = frontier.join(adj, frontier.node == adj.src).select(F.col("dst").alias("node")).distinct()
-        new = step.join(reached, "node", "left_anti").select("node", F.lit(hop).alias("hops"))
-        new = materialize(new)
+        new = materialize(step.join(reached, "node", "left_anti").select("node", F.lit(hop).alias("hops")))
         if new.isEmpty():
             break
-        reached = materialize(reached.unionByName(new))
+        frontiers.append(new)
         frontier = new
-    return reached
+    return reduce(lambda a, b: a.unionByName(b), frontiers)
 
 
 def hop_distance(spark: SparkSession, root: str) -> DataFrame:

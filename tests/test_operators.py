@@ -195,3 +195,15 @@ def test_components_on_a_long_chain_and_separate_pieces(spark):
     edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src string, dst string, weight bigint")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {**{c: "N00" for c in chain}, "ZA": "ZA", "ZB": "ZA", "ZZ": "ZZ"}
+
+
+def test_hop_distances_on_a_directed_chain(spark):
+    from strata.plans.network import hop_distances
+
+    # Made-up codes: a directed chain, a back edge and an unreachable node.
+    names = [f"H{i:02d}" for i in range(25)]
+    pairs = list(zip(names, names[1:])) + [("H10", "H03"), ("XX", "H00")]
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src string, dst string, weight bigint")
+    source = spark.createDataFrame([("H00",)], "node string")
+    got = {r.node: r.hops for r in hop_distances(edges, source).collect()}
+    assert got == {n: i for i, n in enumerate(names)}
