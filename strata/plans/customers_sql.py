@@ -169,3 +169,10 @@ SELECT b.customer_id, b.valid_from AS changed_at, a.zip_code AS old_zip, b.zip_c
 FROM history a JOIN history b ON a.customer_id = b.customer_id AND b.version = a.version + 1
 WHERE a.zip_code <> b.zip_code
 """
+
+DUMP_TRIPLES_SQL = DUMP_CTE + "x AS (SELECT 1) SELECT customer_id, customer_unique_id, zip_code FROM dumps"
+
+EARLIEST_TRIPLE_SQL = TRIPLES_CTE + """x AS (SELECT 1)
+SELECT customer_id, customer_unique_id, zip_code FROM triples
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY received_at, drop_file, line_no) = 1
+"""

@@ -200,3 +200,7 @@ m AS (SELECT CAST(date_trunc('month', flight_date) AS DATE) AS month, airport, C
       FROM flights WHERE delay > 0 GROUP BY ALL)
 SELECT month, airport, delay_total, delay_total / sum(delay_total) OVER (PARTITION BY month) AS share FROM m
 """
+
+POSITIVE_DELAY_ROWS_SQL = FLIGHTS_CTE + "SELECT * FROM flights WHERE delay > 0"
+
+FLIGHTS_PER_AIRPORT_SQL = FLIGHTS_CTE + "SELECT airport, count(*) AS flights FROM flights GROUP BY airport"

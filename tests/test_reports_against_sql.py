@@ -79,6 +79,9 @@ CASES = [
     (steps.classify_changes_step, roster_sql.CHANGE_CLASSIFY_SQL),
     (steps.upsert_by_key_step, roster_sql.SNAPSHOT_UPSERT_SQL),
     (steps.map_with_setup_step, customers_sql.DUMP_LINES_INGEST_SQL),
+    (steps.dedup_by_key_step, customers_sql.EARLIEST_TRIPLE_SQL),
+    (steps.filter_positive_step, flights_sql.POSITIVE_DELAY_ROWS_SQL),
+    (steps.count_per_key_step, flights_sql.FLIGHTS_PER_AIRPORT_SQL),
 ]
 
 
