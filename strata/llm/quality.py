@@ -9,11 +9,10 @@ one pass without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import bound, gram_hashes
 from strata.session import read_table
 
 #: ASCII white space, and its complement for a test.
@@ -33,23 +32,6 @@ BOILERPLATE = (
 WINDOW = 8
 
 
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` reads it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _window_hashes(words: Column) -> Column:
-    """Hash of every window of WINDOW words, from the hashes of its two halves."""
-
-    def doubled(width: int) -> Callable[[Column], Column]:
-        return lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + width)))
-
-    hashes, width = F.transform(words, lambda w: F.xxhash64(w)), 1
-    while width < WINDOW:
-        hashes, width = _bound(hashes, doubled(width)), 2 * width
-    return F.slice(hashes, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
-
-
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """Number of words inside windows that occur at least twice in ``words``.
 
@@ -67,7 +49,7 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
 
     ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     covered = F.aggregate(
-        _bound(ordered, starts),
+        bound(ordered, starts),
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("n")),
         lambda a, i: F.struct(
             (i + WINDOW).alias("end"), (a["n"] + i + WINDOW - F.greatest(i, a["end"])).alias("n")
@@ -132,7 +114,7 @@ def judge(
             F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
             (F.size(inked) - F.size(F.array_distinct(inked))).cast("bigint").alias("n_dup_lines"),
             words.alias("words"),
-            _window_hashes(words).alias("windows"),
+            gram_hashes(words, WINDOW).alias("windows"),
             F.array_join(good, "\n").alias("clean_text"),
         ),
     )
