@@ -64,19 +64,26 @@ def cogroup_tagged(df: DataFrame, tag_column: str, tags: dict[str, object], keys
     return selected.groupBy(*keys).agg(*aggs)
 
 
-def join_small(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 200_000
-) -> DataFrame:
-    """Join ``big`` with a derived table that is usually small, broadcasting it only when proven small.
+def small_side(small: DataFrame, max_rows: int = 200_000, max_bytes: int = 32 << 20) -> DataFrame:
+    """Store a derived table in the shared folder, marked for broadcast only if it is proven small.
 
-    ``small`` is first materialised in the shared checkpoint folder and
-    counted; at most ``max_rows`` rows are broadcast to every task, so
-    ``big`` is never shuffled. Beyond the bound it stays a shuffle join,
-    where adaptive execution splits skewed partitions.
+    Both its rows and their size as text are counted; a table beyond either
+    bound is returned without the mark, so a join with it shuffles, and
+    adaptive execution splits skewed partitions.
     """
     from strata.session import materialize
 
     stored = materialize(small)
-    if stored.count() <= max_rows:
-        return big.join(F.broadcast(stored), on, how)
-    return big.join(stored, on, how)
+    size = F.sum(F.octet_length(F.to_json(F.struct(*(F.col(f"`{c}`") for c in stored.columns)))))
+    rows, held = stored.agg(F.count(F.lit(1)), size).first()
+    return F.broadcast(stored) if rows <= max_rows and (held or 0) <= max_bytes else stored
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 200_000, max_bytes: int = 32 << 20
+) -> DataFrame:
+    """Join ``big`` with a derived table that is usually small, which is broadcast only when proven small.
+
+    Within the bounds of :func:`small_side`, ``big`` is never shuffled.
+    """
+    return big.join(small_side(small, max_rows, max_bytes), on, how)
