@@ -32,7 +32,7 @@ def route_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node code of its undirected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     und = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = materialize(und.where(F.col("src") != F.col("dst")).distinct())
     labels = materialize(route_nodes(edges).select("node", F.col("node").alias("component")))
-    for _ in range(max_iterations):
+    while True:
         offered = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "component")
         hooked = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
         via = hooked.select(F.col("node").alias("_via"), F.col("component").alias("_jump"))
@@ -57,8 +57,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
         changed = nxt.join(labels.withColumnRenamed("component", "_old"), "node").where(F.col("component") != F.col("_old"))
         labels = nxt
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def route_components(spark: SparkSession, root: str) -> DataFrame:
