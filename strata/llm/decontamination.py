@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.columns import gram_hashes, windowed
+from strata.llm.documents import without
 from strata.operators.combine import small_side
 from strata.session import materialize, read_table
 
@@ -142,9 +143,7 @@ def contamination(docs: DataFrame, items: DataFrame, share: int = 20) -> DataFra
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    bad = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("_bad_id"), F.col("text_hash").alias("_bad_text"))
-    bad = small_side(bad)
-    return docs.join(bad, docs.doc_id.eqNullSafe(bad["_bad_id"]) & (F.xxhash64(docs.text) == bad["_bad_text"]), "left_anti")
+    return without(docs, contamination(docs, items).where("contaminated"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.documents import without
 from strata.operators.combine import small_side
 from strata.plans.network import connected_components
 from strata.session import materialize, read_table
@@ -181,8 +182,9 @@ def _compare(bucket: pa.Table) -> pa.Table:
     """Links that join the members of one bucket, and how similar each is to its centre.
 
     Every pair is compared, by the larger of the weighted and the plain Jaccard
-    similarity; of the similar pairs those are returned that join members not yet
-    joined, one fewer than there are members at most.
+    similarity. Members that similar pairs join, directly or through others, are
+    each linked to the smallest node among them, so buckets with the same members
+    return the same links.
     """
     nodes = bucket["node"].to_numpy()
     lists = bucket["shingles"].combine_chunks()
@@ -195,7 +197,7 @@ def _compare(bucket: pa.Table) -> pa.Table:
     place[order] = np.repeat(np.arange(len(first)), among)
     holder, held = member[order], (count * weight)[order]
     total = np.bincount(member, count * weight, len(nodes))
-    joined, links, near = np.arange(len(nodes)), [], np.zeros(len(nodes))
+    joined, near = np.arange(len(nodes)), np.zeros(len(nodes))
     ends = np.cumsum(sizes)
     for x, (start, end) in enumerate(zip(ends - sizes, ends, strict=True)):
         own = place[start:end]
@@ -208,8 +210,9 @@ def _compare(bucket: pa.Table) -> pa.Table:
             near = alike
         for y in np.flatnonzero(alike >= SIMILAR):
             if joined[x] != joined[y]:
-                links.append((nodes[x], nodes[y], 0.0))
                 joined[joined == joined[y]] = joined[x]
+    least = pd.Series(nodes).groupby(joined).transform("min").to_numpy()
+    links = [(n, m, 0.0) for n, m in zip(nodes, least, strict=True) if n != m]
     centre = bucket["centre"][0].as_py()
     links += [(n, None, s) for n, s in zip(nodes, near, strict=True) if n != centre] if bucket["salted"][0].as_py() else []
     src, dst, alike = zip(*links, strict=True) if links else ((), (), ())
@@ -272,7 +275,7 @@ def near_duplicate_links(texts: DataFrame, weights: np.ndarray, max_members: int
         own = texts.select(F.xxhash64("text").alias("text_hash"), "text").join(wanted, "text_hash").dropDuplicates(["node"])
         sets = own.select("node", _weighted(F.col("text"), shared).alias("w")).select("node", "w.*")
         found = materialize(_linked(dealt, sets), "links")
-        links.append(found.where("dst is not null").select("src", "dst"))
+        links.append(found.where("dst is not null").select("src", "dst").distinct())
         sides = found.where("dst is null")
         far = sides.where(F.col("alike") < SIMILAR).groupBy("band").agg(F.max("alike").alias("outside"))
         open_ = sides.join(far, "band").where(F.col("alike") <= F.col("outside") + (1 - SIMILAR)).select(F.col("src").alias("node")).distinct()
@@ -308,8 +311,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one that names it. Rows that repeat an id stay together."""
     classes = near_duplicate_classes(docs)
     other = F.col("doc_id").isNull() & F.col("class_id").isNotNull() | (F.col("doc_id") != F.col("class_id"))
-    extra = small_side(classes.where(other).select(F.col("doc_id").alias("_other_id"), F.col("text_hash").alias("_other_text")))
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["_other_id"]) & (F.xxhash64(docs["text"]) == extra["_other_text"]), "left_anti")
+    return without(docs, classes.where(other))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
