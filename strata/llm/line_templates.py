@@ -23,14 +23,16 @@ from strata.session import materialize, read_table
 #: Leading tokens of a leaf, the fewest tokens that a template fixes beyond them, and segments of a line at most.
 DEPTH, FIXED, SEGMENTS = 3, 5, 4
 
-_FIELD = re.compile(r"\S*\d\S*")
+_DIGIT = re.compile(r"\d")
 
 
 def templates(line: str) -> list[str]:
     """The templates that a line may follow; none for lines of fewer than FIXED tokens."""
-    tokens = _FIELD.sub("<*>", line).split()
+    tokens = line.split()
     if len(tokens) < FIXED:
         return []
+    if _DIGIT.search(line):
+        tokens = ["<*>" if _DIGIT.search(t) else t for t in tokens]
     leaf = f"{len(tokens)} {' '.join(tokens[:DEPTH])}"
     rest = tokens[DEPTH:]
     n = min(SEGMENTS, len(rest) // FIXED)
@@ -71,7 +73,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     a text are one document.
     """
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    lines = _line_templates(docs)
+    lines = materialize(_line_templates(docs), "lines")
     once = lines.select("template", own.alias("doc"))
     counted = once.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
     several = materialize(counted.where((F.col("n") >= min_docs) & (F.col("first") != F.col("last"))).select("template", "first"), "templates")
