@@ -21,9 +21,10 @@ ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # One CSV field: either a fully double-quoted field (doubled quotes inside)
 # followed by a comma or the end, or a run of non-comma characters that does
-# not start with a quote.
-CSV_FIELD_BODY = r'(?:"(?:[^"]|"")*"(?=,|\z)|(?!")[^,]*)'
-CSV_FIELD = r"(?:^|,)(" + CSV_FIELD_BODY[3:-1] + ")"
+# not start with a quote. The possessive loop keeps fields of any length off the
+# matcher's stack.
+CSV_FIELD_BODY = r'(?:"(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*)'
+CSV_FIELD = ",(" + CSV_FIELD_BODY[3:-1] + ")"
 
 
 def csv_line_of(n: int) -> str:
@@ -67,7 +68,11 @@ def csv_fields(c) -> Column:
     quotes belong to the field. Enclosing quotes are removed and an empty
     field becomes NULL. An empty line gives an empty array.
     """
-    raw = F.regexp_extract_all(as_col(c), F.lit(CSV_FIELD), 1)
+    line = as_col(c)
+    # A comma before the line gives every field one, so that none is matched as empty text.
+    raw = F.when(line == "", F.array().cast("array<string>")).otherwise(
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+    )
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

@@ -70,7 +70,7 @@ def ingest_customer_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFr
         *CUSTOMER_ROW_COLUMNS, F.when(F.col("kind") == "quarantine", F.col("line")).alias("line"), "kind"
     )
     staged.write.mode("overwrite").partitionBy("kind").parquet(out)
-    stored = lines.sparkSession.read.parquet(out)
+    stored = lines.sparkSession.read.schema(staged.schema).parquet(out)
     rows = stored.where(F.col("kind") == "row").select(*CUSTOMER_ROW_COLUMNS)
     quarantine = stored.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line")
     return rows, quarantine
@@ -385,7 +385,7 @@ def run_layered_load(spark: SparkSession, source: str, layer_root: str, table: s
         F.when(F.col("kind") == "quarantine", F.col("line")).alias("line"), "kind",
     )
     staged.write.mode("overwrite").partitionBy("kind").parquet(f"{root}/trusted_all")
-    stored = spark.read.parquet(f"{root}/trusted_all")
+    stored = spark.read.schema(staged.schema).parquet(f"{root}/trusted_all")
     trusted = stored.where(F.col("kind") == "triple").select("drop_file", "line_no", "received_at", *TRIPLE_FIELDS)
     refined = refined_customers_of(trusted)
     refined.write.mode("overwrite").parquet(f"{root}/refined")
@@ -414,7 +414,7 @@ def ingest_dump_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]
         "drop_file", "line_no", *TRIPLE_FIELDS, F.when(~F.col("is_good"), F.col("line")).alias("line"), kind.alias("kind")
     )
     staged.write.mode("overwrite").partitionBy("kind").parquet(out)
-    stored = lines.sparkSession.read.parquet(out)
+    stored = lines.sparkSession.read.schema(staged.schema).parquet(out)
     good = stored.where(F.col("kind") == "good").select("drop_file", "line_no", *TRIPLE_FIELDS)
     quarantine = stored.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line")
     return good, quarantine

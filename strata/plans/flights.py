@@ -319,7 +319,8 @@ def delay_regression_by_airport_of(rows: DataFrame) -> DataFrame:
     """Per airport, least-squares fit of arrival delay on departure delay.
 
     slope = cov(x, y) / var(x), intercept = mean(y) - slope * mean(x) and r2
-    the squared correlation; NULL where x (or, for r2, y) is constant. All
+    the squared correlation; NULL where x (or, for r2, y) is constant, which
+    is told by its extremes, as merged variances are not exactly zero. All
     moments are one aggregate with map-side partial states.
     """
     rows = rows.where(F.col("delay").isNotNull() & F.col("departure_delay").isNotNull())
@@ -332,10 +333,12 @@ def delay_regression_by_airport_of(rows: DataFrame) -> DataFrame:
         F.var_pop(y).alias("vy"),
         F.avg(x).alias("mx"),
         F.avg(y).alias("my"),
+        (F.max(x) > F.min(x)).alias("x_varies"),
+        (F.max(y) > F.min(y)).alias("y_varies"),
     )
-    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx"))
+    slope = F.when(F.col("x_varies"), F.col("cxy") / F.col("vx"))
     intercept = F.col("my") - slope * F.col("mx")
-    r2 = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
+    r2 = F.when(F.col("x_varies") & F.col("y_varies"), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
     return m.select("airport", "n", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 
@@ -592,7 +595,7 @@ def ingest_flight_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFram
     )
     staged.write.mode("overwrite").partitionBy("kind").parquet(out)
     spark = lines.sparkSession
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(staged.schema).parquet(out)
     rows = stored.where(F.col("kind") == "flight").select(*FLIGHT_ROW_COLUMNS)
     quarantine = stored.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line")
     return rows, quarantine
@@ -617,7 +620,7 @@ def write_flights_by_month(rows: DataFrame, path: str) -> DataFrame:
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = rows.withColumn("month", month).repartitionByRange(parts, "month", "drop_file", "line_no")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
-    stored = rows.sparkSession.read.parquet(path)
+    stored = rows.sparkSession.read.schema(staged.schema).parquet(path)
     return stored.select(*FLIGHT_ROW_COLUMNS, F.col("month").cast("date").alias("month"))
 
 

@@ -12,6 +12,7 @@ recomputes the current step.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def route_components(spark: SparkSession, root: str) -> DataFrame:
     return comps.select(F.col("node").alias("airport"), "component")
 
 
-def hop_distances(edges: DataFrame, source: DataFrame, max_iterations: int = 10000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Breadth-first search over directed edges from a one-row ``source`` (column ``node``).
 
     Returns ``node, hops`` for every reachable node. Each round expands the
@@ -77,7 +78,7 @@ def hop_distances(edges: DataFrame, source: DataFrame, max_iterations: int = 100
     adj = materialize(edges.select("src", "dst").distinct())
     frontier = materialize(source.select("node", F.lit(0).alias("hops")))
     frontiers = [frontier]
-    for hop in range(1, max_iterations + 1):
+    for hop in count(1):
         reached = reduce(lambda a, b: a.unionByName(b), frontiers)
         step = frontier.join(adj, frontier.node == adj.src).select(F.col("dst").alias("node")).distinct()
         new = materialize(step.join(reached, "node", "left_anti").select("node", F.lit(hop).alias("hops")))
@@ -108,9 +109,7 @@ def hop_distance(spark: SparkSession, root: str) -> DataFrame:
     return dist.select(F.col("node").alias("airport"), F.col("hops").cast("int").alias("hops"))
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 500
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Flow-weighted random-walk rank of every node (``node, rank``), summing to 1.
 
     Solves r(v) = (1-d)/N + d * (sum over edges u->v of r(u) w(u,v)/W(u)
@@ -136,7 +135,7 @@ def page_rank(
         return spark.createDataFrame([], "node string, rank double")
     ranks = materialize(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    while True:
         contrib = trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))

@@ -15,13 +15,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, a ``_strata_work`` folder under the session's
-    warehouse, which every executor can reach. Never a machine-local
-    temporary folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a ``_strata_work`` folder under the session's
+    warehouse serves a local session; on a cluster, where that may be a folder
+    of one machine, a ValueError asks for the setting.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_strata_work"
     return path.rstrip("/")
 

@@ -98,7 +98,7 @@ def _flight_field_exprs(fields: Column) -> dict[str, Column]:
 # yyyy-mm-dd date first, exactly 12 comma-separated fields, and fields 4 and
 # 5 holding something other than spaces.
 _ANY = r",[^,]*"
-_NON_BLANK = r",[^,]*[^ ,][^,]*"
+_NON_BLANK = r", *[^ ,][^,]*"
 FLIGHT_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}" + _ANY * 2 + _NON_BLANK * 2 + _ANY * 7 + r"\z"
 
 

@@ -99,7 +99,7 @@ def stream_delay_report(spark: SparkSession, landing: str, state: str, files_per
     return read_latest(spark, f"{state}/report", REPORT_SCHEMA)
 
 
-DAILY_SCHEMA = "flight_date date, airport string, delay_count bigint, delay_total bigint"
+DAILY_SCHEMA = "event_time timestamp, flight_date date, airport string, delay_count bigint, delay_total bigint"
 
 
 def stream_daily_delays(
@@ -110,10 +110,11 @@ def stream_daily_delays(
     A flight row counts when it was received before midnight starting
     ``flight_date + lateness_days``; later rows are late, left out, and
     appended to ``<state>/late`` (see :func:`late_counts`). The event time is
-    the flight date, watermarked by the same lateness, so the state of a day
-    is dropped, and the day final, once files received past its deadline
-    have been read. Each micro-batch publishes the days it updated under its
-    batch id; the result is the latest update per day and airport. Files
+    the flight date, or the delivery date if that is earlier, so a flight
+    dated ahead never moves the watermark past rows still on time. With a watermark
+    of the same lateness, the state of a day is dropped, and the day final, once
+    files received past its deadline have been read. Each micro-batch publishes the days it updated under its
+    batch id; the result adds up the latest updates per event time, day and airport. Files
     must arrive in delivery order.
     """
     rows = parse_flight_lines(read_arriving_lines(spark, landing, files_per_trigger)).where("is_flight")
@@ -121,14 +122,14 @@ def stream_daily_delays(
     rows = rows.withColumn("_on_time", F.col("received_at") < deadline)
     counted = (
         rows.where(F.col("_on_time") & (F.col("delay") > 0))
-        .withColumn("event_time", F.to_timestamp(F.col("flight_date")))
+        .withColumn("event_time", F.to_timestamp(F.least("flight_date", F.to_date("received_at"))))
         .withWatermark("event_time", f"{lateness_days} days")
-        .groupBy("event_time", "airport")
-        .agg(F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_total"), F.max("flight_date").alias("flight_date"))
+        .groupBy("event_time", "flight_date", "airport")
+        .agg(F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_total"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("flight_date", "airport", "delay_count", "delay_total")
+        updates = batch.select("event_time", "flight_date", "airport", "delay_count", "delay_total")
         updates.write.mode("overwrite").parquet(f"{state}/daily/batch={batch_id}")
 
     _run(
@@ -147,11 +148,12 @@ def stream_daily_delays(
 
 
 def daily_delays(spark: SparkSession, state: str) -> DataFrame:
-    """The daily totals as published so far: for each day and airport, its latest update."""
+    """The daily totals as published so far: for each day and airport, the sum of its latest updates by event time."""
     updates = spark.read.schema(DAILY_SCHEMA + ", batch bigint").parquet(f"{state}/daily")
     latest = F.max_by(F.struct("delay_count", "delay_total"), "batch")
-    return updates.groupBy("flight_date", "airport").agg(latest.alias("_r")).select(
-        "flight_date", "airport", "_r.delay_count", "_r.delay_total"
+    parts = updates.groupBy("event_time", "flight_date", "airport").agg(latest.alias("_r"))
+    return parts.groupBy("flight_date", "airport").agg(
+        F.sum("_r.delay_count").alias("delay_count"), F.sum("_r.delay_total").alias("delay_total")
     )
 
 

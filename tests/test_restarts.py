@@ -145,3 +145,29 @@ def test_flight_ingest_stream_matches_batch_parse(spark, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(*got.columns).collect()))
     quarantined = stream_flights.read_ingested_quarantine(spark, f"{scratch}/out").count()
     assert quarantined == flight_quarantine(lines).count()
+
+
+def test_flight_dated_ahead_drops_no_rows_that_are_on_time(spark, scratch):
+    """The same totals, whether files arrive one by one or all at once. The flights are invented."""
+    import glob
+    import os
+    import shutil
+    from datetime import datetime, timedelta
+
+    from strata.streaming.flights import stream_daily_delays
+
+    line = lambda day, n: f"{day},AA,1,AAA,BBB,900,0,1000,{n},60,100,{n}"
+    for k, (day, received) in enumerate([("2025-06-01", 10), ("2025-03-11", 12), ("2025-03-12", 13), ("2025-06-01", 14), ("2025-03-01", 15)]):
+        at = datetime(2025, 3, received, 12)
+        df = spark.createDataFrame([(f"f{k}.csv", 1, line(day, k + 1), at)], "drop_file string, line_no int, line string, received_at timestamp_ntz")
+        df.coalesce(1).write.parquet(f"{scratch}/files/{k}")
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        (part,) = glob.glob(f"{scratch}/files/{k}/part-*.parquet")
+        shutil.copy(part, f"{scratch}/landing/{k}.parquet")
+        when = (at + timedelta(seconds=k)).timestamp()
+        os.utime(f"{scratch}/landing/{k}.parquet", (when, when))
+    results = []
+    for per_batch in (1, 100):
+        got = stream_daily_delays(spark, f"{scratch}/landing", f"{scratch}/state-{per_batch}", files_per_trigger=per_batch)
+        results.append(sorted((str(r.flight_date), r.delay_count, r.delay_total) for r in got.collect()))
+    assert results[0] == results[1] == [("2025-03-11", 1, 2), ("2025-03-12", 1, 3), ("2025-06-01", 2, 5)]

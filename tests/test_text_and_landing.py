@@ -150,3 +150,27 @@ def test_dump_lines(spark):
     good = {r.customer_id: (r.customer_unique_id, r.zip_code) for r in dump_triples(df).collect()}
     assert good == {"a1": ("b1", "01234"), "a2": ("b2", "5"), "a3": ("b3", "7"), "a9": ("b9", "4")}
     assert sorted(r.line_no for r in dump_quarantine(df).collect()) == [4, 5, 6, 7, 8, 9]
+
+
+def test_csv_fields_of_any_length_and_empty_first_field(spark):
+    from pyspark.sql import functions as F
+
+    from strata.functions.text import csv_fields, csv_line_of
+
+    city = 'rio, "x"' * 15_000
+    quoted = city.replace('"', '""')
+    lines = {f'"a","u1",01234,"{quoted}",RJ': ["a", "u1", "01234", city, "RJ"], ',"u1",01234,rio,RJ': [None, "u1", "01234", "rio", "RJ"], "": []}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = df.select("line", csv_fields("line").alias("f"), F.col("line").rlike(csv_line_of(5)).alias("ok")).collect()
+    assert {r.line: r.f for r in got} == lines
+    assert [r.ok for r in got] == [True, True, False]
+
+
+def test_long_airport_codes_match_at_once(spark):
+    from pyspark.sql import functions as F
+
+    from strata.sources.landing import FLIGHT_SHAPE
+
+    line = "2025-03-14,AA,1," + "x " * 2_500 + "," + "y " * 2_500 + ",,,,,,,1"
+    df = spark.createDataFrame([(line,), (line + ",13th",)], "line string")
+    assert [r[0] for r in df.select(F.col("line").rlike(FLIGHT_SHAPE)).collect()] == [True, False]
