@@ -1,12 +1,11 @@
-"""Restartable file-by-file loads over the landing tables.
-
-Delivered files are applied in batches, in ``received_at, drop_file`` order.
-A ledger (a Parquet folder of ``batch, drop_file, received_at``) records
-which files each committed batch applied. A batch is committed only after
-all of its outputs are written, and every output of batch ``n`` lives in its
-own folder ``.../batch=n`` that a retry of the same batch overwrites. So a
-stop at any point followed by a restart applies every file exactly once:
-uncommitted outputs are replaced and never read, committed files are never
+"""Restartable loads of newly delivered files over the landing tables.
+
+A run applies all files that are not applied yet, in one batch, or in batches of
+a given number of files in ``received_at, drop_file`` order. Every output of batch ``n``,
+the list of its files included, lives in a folder ``.../batch=n`` of its own, which a retry of
+the same batch overwrites. One row in ``commits``, written last, makes the batch
+count. So a stop at any point followed by a restart applies every file exactly
+once: uncommitted outputs are replaced and never read, committed files are never
 picked again.
 
 Small state tables (the delay report) are versioned by batch, copy on write:
@@ -20,90 +19,87 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.plans.customers import REFINED_SCHEMA
+from strata.operators.aggregates import dedup_by_key
+from strata.operators.combine import small_side
+from strata.plans.customers import REFINED_SCHEMA, valid_zip_triples
 from strata.plans.flights import delay_report_of, flights_latest_of
-from strata.session import new_work_path, read_table
+from strata.session import materialize, new_work_path, read_table
 from strata.sources.landing import DELIVERY_ORDER, TRIPLE_FIELDS, flight_rows, parse_trusted_lines
-from strata.plans.customers import valid_zip_triples
-from strata.operators.aggregates import dedup_by_key
 
-LEDGER_SCHEMA = "batch bigint, drop_file string, received_at timestamp_ntz"
+COMMIT_SCHEMA = "batch bigint, compacted boolean"
+LEDGER_SCHEMA = "drop_file string, first_at timestamp_ntz, received_at timestamp_ntz, batch bigint"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema)
 
 
-def read_ledger(spark: SparkSession, state_root: str) -> DataFrame:
-    """Files applied by committed batches (empty before the first commit)."""
-    ledger = _read_or_none(spark, f"{state_root}/ledger", LEDGER_SCHEMA)
-    return ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+def _commits(spark: SparkSession, state_root: str) -> DataFrame:
+    return _read_or_empty(spark, f"{state_root}/commits", COMMIT_SCHEMA)
 
 
 def last_committed_batch(spark: SparkSession, state_root: str) -> int:
     """Number of the last committed batch, 0 before the first."""
-    value = read_ledger(spark, state_root).agg(F.max("batch")).first()[0]
-    return int(value or 0)
+    return int(_commits(spark, state_root).agg(F.max("batch")).first()[0] or 0)
+
 
+def read_ledger(spark: SparkSession, state_root: str) -> DataFrame:
+    """Files applied by committed batches (empty before the first commit)."""
+    files = _read_or_empty(spark, f"{state_root}/files", LEDGER_SCHEMA)
+    return files.where(F.col("batch") <= last_committed_batch(spark, state_root))
 
-def plan_batches(lines: DataFrame, ledger: DataFrame, first_batch: int, files_per_run: int) -> DataFrame:
-    """Unprocessed files in delivery order, numbered into batches of ``files_per_run``.
 
-    One scan of the ``drop_file`` and ``received_at`` columns per run; the
-    result has one row per pending file (``batch, drop_file, received_at``).
-    """
-    files = lines.groupBy("drop_file").agg(F.max("received_at").alias("received_at"))
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """Every file of ``lines`` with its earliest and latest delivery time (``first_at``, ``received_at``)."""
+    return lines.groupBy("drop_file").agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("received_at"))
+
+
+def next_files(files: DataFrame, ledger: DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """Files that are not in ``ledger``: all, or the ``files_per_batch`` that were delivered first."""
     pending = files.join(ledger.select("drop_file"), "drop_file", "left_anti")
-    position = F.row_number().over(Window.orderBy("received_at", "drop_file")) - 1
-    batch = (F.lit(first_batch) + F.floor(position / F.lit(files_per_run))).cast("bigint")
-    return pending.select(batch.alias("batch"), "drop_file", "received_at")
+    return pending if files_per_batch is None else pending.orderBy("received_at", "drop_file").limit(files_per_batch)
 
 
-def commit(spark: SparkSession, state_root: str, batch: int, files: DataFrame) -> None:
-    """Record the files of ``batch`` as applied."""
-    files.select(F.lit(batch).cast("bigint").alias("batch"), "drop_file", "received_at").write.mode("append").parquet(
-        f"{state_root}/ledger"
-    )
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of ``files``; their range of delivery times lets the scan skip the rest of the table."""
+    first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in files.agg(F.min("first_at"), F.max("received_at")).first())
+    return lines.where(F.col("received_at").between(first, last)).join(small_side(files.select("drop_file")), "drop_file", "left_semi")
 
 
 def run_batches(
     spark: SparkSession,
     lines: DataFrame,
     state_root: str,
-    apply_batch: Callable[[int, DataFrame], None],
-    files_per_run: int = 100,
+    apply_batch: Callable[[int, DataFrame], bool | None],
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> int:
-    """Apply unprocessed files batch by batch; returns the number of batches applied.
+    """Apply the files of ``lines`` that are not applied yet; returns the number of batches.
 
-    ``apply_batch(n, batch_lines)`` writes every output of batch ``n``; the
-    batch is committed afterwards. ``max_batches`` stops early, as a stop
-    between runs would. A batch's lines are selected with an ``IN`` list of
-    its at most ``files_per_run`` file names, which the Parquet scan can use
-    to skip data.
+    ``apply_batch(n, batch_lines)`` writes every output of batch ``n`` and tells whether it
+    stored a compacted base; the batch is committed afterwards. By default the whole
+    backlog is one batch, so the table is scanned once however many files wait.
+    ``max_batches`` stops early, as a stop between runs would.
     """
-    first = last_committed_batch(spark, state_root) + 1
-    plan_path = f"{state_root}/plans/from={first}"
-    plan_batches(lines, read_ledger(spark, state_root), first, files_per_run).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    done = 0
+    files = materialize(delivered_files(lines), "delivered-files")
+    done, batch = 0, last_committed_batch(spark, state_root) + 1
     while max_batches is None or done < max_batches:
-        batch = first + done
-        files = plan.where(F.col("batch") == batch).select("drop_file", "received_at")
-        names = [r.drop_file for r in files.select("drop_file").collect()]
-        if not names:
+        chosen = next_files(files, read_ledger(spark, state_root), files_per_batch)
+        path = f"{state_root}/files/batch={batch}"
+        chosen.write.mode("overwrite").parquet(path)
+        chosen = spark.read.schema(chosen.schema).parquet(path)
+        if chosen.isEmpty():
             break
-        apply_batch(batch, lines.where(F.col("drop_file").isin(names)))
-        commit(spark, state_root, batch, files)
-        done += 1
+        compacted = bool(apply_batch(batch, lines_of(lines, chosen)))
+        spark.createDataFrame([(batch, compacted)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_root}/commits")
+        done, batch = done + 1, batch + 1
     return done
 
 
@@ -116,49 +112,38 @@ def read_version(spark: SparkSession, state_root: str, name: str, schema: str, b
     return spark.read.schema(schema).parquet(f"{state_root}/{name}/batch={batch}")
 
 
-def write_delta(df: DataFrame, state_root: str, name: str, batch: int) -> None:
-    """Store one batch's rows of the state table ``name`` (a retry overwrites them)."""
-    df.write.mode("overwrite").parquet(f"{state_root}/{name}/delta/batch={batch}")
-
-
 def read_merged(
-    spark: SparkSession,
-    state_root: str,
-    name: str,
-    schema: str,
-    merge: Callable[[DataFrame], DataFrame],
-    upto: int | None = None,
-    compact_every: int = 10,
+    spark: SparkSession, state_root: str, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None
 ) -> DataFrame:
     """The state table ``name`` as of batch ``upto`` (default: the last committed).
 
-    The table is the latest compacted base (written every ``compact_every``
-    batches) plus the deltas of later batches, combined by ``merge``, an
-    idempotent keyed aggregate. Only committed batches are read.
+    The table is the last compacted base that a committed batch stored, plus the deltas
+    of later batches, combined by ``merge``, an idempotent keyed aggregate.
     """
     last = last_committed_batch(spark, state_root) if upto is None else upto
     if last == 0:
         return spark.createDataFrame([], schema)
-    base = (last // compact_every) * compact_every
-    parts = []
-    if base > 0:
-        parts.append(spark.read.schema(schema).parquet(f"{state_root}/{name}/base/batch={base}"))
-    paths = [f"{state_root}/{name}/delta/batch={b}" for b in range(base + 1, last + 1)]
-    if paths:
-        parts.append(spark.read.schema(schema).parquet(*paths))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merge(union)
+    bases = _commits(spark, state_root).where(F.col("compacted") & (F.col("batch") <= last))
+    base = int(bases.agg(F.max("batch")).first()[0] or 0)
+    paths = [f"{state_root}/{name}/base/batch={base}"] if base else []
+    paths += [f"{state_root}/{name}/delta/batch={b}" for b in range(base + 1, last + 1)]
+    return merge(spark.read.schema(schema).parquet(*paths))
 
 
-def maybe_compact(
-    spark: SparkSession, state_root: str, name: str, schema: str, merge, batch: int, compact_every: int = 10
-) -> None:
-    """At every ``compact_every``-th batch, store the merged table as a new base."""
-    if batch % compact_every == 0:
-        merged = read_merged(spark, state_root, name, schema, merge, upto=batch, compact_every=batch + 1)
-        merged.write.mode("overwrite").parquet(f"{state_root}/{name}/base/batch={batch}")
+def store_delta(
+    df: DataFrame, state_root: str, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], batch: int, compact_every: int
+) -> bool:
+    """Store one batch's rows of the state table ``name`` (a retry overwrites them).
+
+    Every ``compact_every``-th batch also merges the last base and the deltas since
+    into a new base, and returns True.
+    """
+    df.write.mode("overwrite").parquet(f"{state_root}/{name}/delta/batch={batch}")
+    if batch % compact_every:
+        return False
+    merged = read_merged(df.sparkSession, state_root, name, schema, merge, upto=batch)
+    merged.write.mode("overwrite").parquet(f"{state_root}/{name}/base/batch={batch}")
+    return True
 
 
 # --------------------------------------------------------- delay report
@@ -167,7 +152,7 @@ REPORT_SCHEMA = "airport string, delay_count bigint, delay_total bigint"
 
 
 def update_delay_report(
-    spark: SparkSession, source: str, state_root: str, files_per_run: int = 100, max_batches: int | None = None
+    spark: SparkSession, source: str, state_root: str, files_per_batch: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """Merge each new file's positive-delay counts into the delay report table.
 
@@ -184,15 +169,15 @@ def update_delay_report(
         )
         merged.write.mode("overwrite").parquet(f"{state_root}/report/batch={batch}")
 
-    run_batches(spark, lines, state_root, apply, files_per_run, max_batches)
+    run_batches(spark, lines, state_root, apply, files_per_batch, max_batches)
     return read_version(spark, state_root, "report", REPORT_SCHEMA)
 
 
 def delay_report_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Delay report kept current file by file, with a stop after two batches and a restart."""
+    """Delay report kept current file by file, with a stop after two batches of 100 files and a restart for the rest."""
     state = new_work_path(spark, "delay_report_incremental")
-    update_delay_report(spark, root, state, files_per_run=100, max_batches=2)
-    return update_delay_report(spark, root, state, files_per_run=100)
+    update_delay_report(spark, root, state, files_per_batch=100, max_batches=2)
+    return update_delay_report(spark, root, state)
 
 
 # ------------------------------------------------------------- flights
@@ -208,7 +193,7 @@ def upsert_flights(
     spark: SparkSession,
     source: str,
     state_root: str,
-    files_per_run: int = 100,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
     compact_every: int = 10,
 ) -> DataFrame:
@@ -221,19 +206,19 @@ def upsert_flights(
     """
     lines = read_table(spark, source, "flight_lines")
 
-    def apply(batch: int, batch_lines: DataFrame) -> None:
-        write_delta(flights_latest_of(flight_rows(batch_lines)), state_root, "flights", batch)
-        maybe_compact(spark, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of, batch, compact_every)
+    def apply(batch: int, batch_lines: DataFrame) -> bool:
+        latest = flights_latest_of(flight_rows(batch_lines))
+        return store_delta(latest, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of, batch, compact_every)
 
-    run_batches(spark, lines, state_root, apply, files_per_run, max_batches)
-    return read_merged(spark, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of, compact_every=compact_every)
+    run_batches(spark, lines, state_root, apply, files_per_batch, max_batches)
+    return read_merged(spark, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of)
 
 
 def flights_upsert_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Flights table kept current file by file, with a stop after two batches and a restart."""
+    """Flights table kept current file by file, with a stop after two batches of 100 files and a restart for the rest."""
     state = new_work_path(spark, "flights_upsert_incremental")
-    upsert_flights(spark, root, state, files_per_run=100, max_batches=2)
-    return upsert_flights(spark, root, state, files_per_run=100)
+    upsert_flights(spark, root, state, files_per_batch=100, max_batches=2)
+    return upsert_flights(spark, root, state)
 
 
 # ------------------------------------------------------ layered customers
@@ -246,12 +231,11 @@ REFINED_STATE_SCHEMA = (
 def committed_layer(spark: SparkSession, state_root: str, layer: str) -> DataFrame:
     """Rows of a layer written by committed batches only."""
     stored = spark.read.parquet(f"{state_root}/{layer}")
-    batches = read_ledger(spark, state_root).select("batch").distinct()
-    return stored.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+    return stored.where(F.col("batch") <= last_committed_batch(spark, state_root)).drop("batch")
 
 
 def load_customer_layers(
-    spark: SparkSession, source: str, state_root: str, files_per_run: int = 100, max_batches: int | None = None
+    spark: SparkSession, source: str, state_root: str, files_per_batch: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """The layered customer load, applied file by file and restartable.
 
@@ -262,7 +246,7 @@ def load_customer_layers(
     """
     lines = read_table(spark, source, "customer_lines")
 
-    def apply(batch: int, batch_lines: DataFrame) -> None:
+    def apply(batch: int, batch_lines: DataFrame) -> bool:
         part = f"batch={batch}"
         data = batch_lines.where(F.col("line_no") != 1).select("drop_file", "line_no", "received_at", "line")
         data.write.mode("overwrite").parquet(f"{state_root}/transient/{part}")
@@ -280,10 +264,9 @@ def load_customer_layers(
         fresh = valid_zip_triples(trusted).select(
             "customer_id", "customer_unique_id", F.col("zip_value").alias("zip_code"), *DELIVERY_ORDER
         )
-        write_delta(_earliest(fresh), state_root, "refined", batch)
-        maybe_compact(spark, state_root, "refined", REFINED_STATE_SCHEMA, _earliest, batch)
+        return store_delta(_earliest(fresh), state_root, "refined", REFINED_STATE_SCHEMA, _earliest, batch, compact_every=10)
 
-    run_batches(spark, lines, state_root, apply, files_per_run, max_batches)
+    run_batches(spark, lines, state_root, apply, files_per_batch, max_batches)
     refined = read_merged(spark, state_root, "refined", REFINED_STATE_SCHEMA, _earliest)
     return refined.select(*[f.name for f in REFINED_SCHEMA.fields])
 
@@ -295,5 +278,5 @@ def _earliest(df: DataFrame) -> DataFrame:
 def customers_layered_resume(spark: SparkSession, root: str) -> DataFrame:
     """Layered customer load run file by file, stopped after two batches and restarted to the end."""
     state = new_work_path(spark, "customers_layered_resume")
-    load_customer_layers(spark, root, state, files_per_run=100, max_batches=2)
-    return load_customer_layers(spark, root, state, files_per_run=100)
+    load_customer_layers(spark, root, state, files_per_batch=100, max_batches=2)
+    return load_customer_layers(spark, root, state)

@@ -46,8 +46,8 @@ def test_layered_load_layers_and_table(spark, scratch):
 def test_resumable_layers_hold_each_line_once(spark, scratch):
     rows = build_customer_lines(spark, scratch)
     state = f"{scratch}/state"
-    incremental.load_customer_layers(spark, scratch, state, files_per_run=1, max_batches=1)
-    refined = incremental.load_customer_layers(spark, scratch, state, files_per_run=1)
+    incremental.load_customer_layers(spark, scratch, state, files_per_batch=1, max_batches=1)
+    refined = incremental.load_customer_layers(spark, scratch, state, files_per_batch=1)
     data_lines = sorted((f, n, l) for f, n, l, _ in rows if n != 1)
     for layer in ["transient", "raw"]:
         stored = incremental.committed_layer(spark, state, layer)

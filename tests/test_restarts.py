@@ -38,28 +38,49 @@ def test_incremental_report_survives_a_stop_and_a_replayed_batch(spark, scratch)
     build_flight_lines(spark, scratch)
     expected = report(flights.delay_report_of(flights.load_flights(spark, scratch)))
     state = f"{scratch}/state"
-    incremental.update_delay_report(spark, scratch, state, files_per_run=2, max_batches=1)
+    incremental.update_delay_report(spark, scratch, state, files_per_batch=2, max_batches=1)
     # A run that wrote batch 2 but stopped before committing it: its output is
     # overwritten by the retry and never read before that.
     lines = spark.read.parquet(f"{scratch}/flight_lines.parquet")
     ledger = incremental.read_ledger(spark, state)
-    files = incremental.plan_batches(lines, ledger, 2, 2).where("batch = 2")
+    files = incremental.next_files(incremental.delivered_files(lines), ledger, 2)
     stale = flights.delay_report_of(flights.flight_rows(lines)).select("airport", "delay_count", "delay_total")
     stale.write.mode("overwrite").parquet(f"{state}/report/batch=2")
     assert report(incremental.read_version(spark, state, "report", incremental.REPORT_SCHEMA)) != expected
-    got = incremental.update_delay_report(spark, scratch, state, files_per_run=2)
+    got = incremental.update_delay_report(spark, scratch, state, files_per_batch=2)
     assert report(got) == expected
-    again = incremental.update_delay_report(spark, scratch, state, files_per_run=2)
+    again = incremental.update_delay_report(spark, scratch, state, files_per_batch=2)
     assert report(again) == expected
     assert incremental.read_ledger(spark, state).count() == 6
-    assert files.count() == 2
+    assert sorted(r.drop_file for r in files.collect()) == ["drop/f2.csv", "drop/f3.csv"]
+
+
+def test_backlog_is_one_batch_however_many_files_wait(spark, scratch):
+    build_flight_lines(spark, scratch)
+    lines = spark.read.parquet(f"{scratch}/flight_lines.parquet")
+    applied = []
+    assert incremental.run_batches(spark, lines, f"{scratch}/state", lambda n, part: applied.append(part.count())) == 1
+    assert applied == [lines.count()]
+    assert incremental.run_batches(spark, lines, f"{scratch}/state", lambda n, part: applied.append(0)) == 0
+
+
+def test_merged_table_starts_from_the_last_stored_base(spark, scratch):
+    """Another compaction interval after a restart, and a base that a batch stored without being committed."""
+    build_flight_lines(spark, scratch)
+    state = f"{scratch}/state"
+    incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=3, compact_every=3)
+    spark.range(1).write.parquet(f"{state}/flights/base/batch=4")
+    got = incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=2, compact_every=10)
+    lines = flights.load_flights(spark, scratch).where("drop_file < 'drop/f5'")
+    exp = flights.flights_latest_of(lines)
+    assert sorted(map(str, got.collect())) == sorted(map(str, exp.select(*got.columns).collect()))
 
 
 def test_flights_upsert_matches_latest_after_restart(spark, scratch):
     build_flight_lines(spark, scratch)
     state = f"{scratch}/state"
-    incremental.upsert_flights(spark, scratch, state, files_per_run=1, max_batches=3, compact_every=2)
-    got = incremental.upsert_flights(spark, scratch, state, files_per_run=1, compact_every=2)
+    incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=3, compact_every=2)
+    got = incremental.upsert_flights(spark, scratch, state, files_per_batch=1, compact_every=2)
     exp = flights.flights_latest_of(flights.load_flights(spark, scratch))
     assert sorted(map(str, got.collect())) == sorted(map(str, exp.select(*got.columns).collect()))
 
