@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     spark-submit --py-files strata.zip -m strata delay_report s3a://lake/landing --out s3a://lake/reports/delay
+    python -m strata --load flight_lines s3a://lake/delivered --out s3a://lake/landing
     python -m strata --list
 
 Every job reads the landing tables under ROOT (``<name>.parquet``); with
 ``--out`` the result is written as Parquet, otherwise its first rows are shown.
+``--load TABLE FOLDER`` makes such a table from the text files below a folder.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 from pyspark.sql import SparkSession
 
 from strata.plans import customers, flights, incremental, network, roster, steps
+from strata.sources.files import load_landing
 
 MODULES = [flights, customers, roster, network, incremental, steps]
 
@@ -48,8 +51,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("root", nargs="?", help="folder holding the landing tables")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--load", nargs=2, metavar=("TABLE", "FOLDER"), help="store the text files below FOLDER as OUT/TABLE.parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and what they do")
     args = parser.parse_args(argv)
+    if args.load:
+        if not args.out:
+            parser.error("--load needs --out, the folder of the landing tables")
+        table, folder = args.load
+        load_landing(SparkSession.builder.appName("strata-load").getOrCreate(), folder, f"{args.out.rstrip('/')}/{table}.parquet")
+        return
     registry = jobs()
     if args.list or not args.job:
         for name in sorted(registry):

@@ -147,8 +147,8 @@ def _accent_fold_table() -> tuple[str, str]:
     """Derive a translate table mapping each precomposed BMP character to its
     base letter: the canonical decomposition (NFD) with combining marks
     removed. Characters that decompose to marks only map to nothing (deleted
-    by ``translate``); those decomposing to several base letters are left as
-    they are."""
+    by ``translate``); those decomposing to several base letters, which only
+    Korean syllables do, are left to :func:`split_hangul`."""
     import unicodedata
 
     one_from, one_to, gone = [], [], []
@@ -171,6 +171,27 @@ def _accent_fold_table() -> tuple[str, str]:
 _FOLD_FROM, _FOLD_TO = _accent_fold_table()
 
 
+# Letters of composed Korean syllables: leads, vowels and tails, in the order of the syllables' code points.
+_HANGUL = ["".join(map(chr, range(a, b))) for a, b in ((0x1100, 0x1113), (0x1161, 0x1176), (0x11A8, 0x11C3))]
+
+
+def split_hangul(c) -> Column:
+    """Text with composed Korean syllables written as their letters (canonical decomposition)."""
+    x = as_col(c)
+
+    def letters(char: Column) -> Column:
+        at = F.ascii(char) - 0xAC00
+        lead, vowel, tail = (F.lit(t) for t in _HANGUL)
+        split = F.concat(
+            F.substr(lead, F.floor(at / 588).cast("int") + 1, F.lit(1)),
+            F.substr(vowel, F.floor(at % 588 / 28).cast("int") + 1, F.lit(1)),
+            F.when(at % 28 > 0, F.substr(tail, at % 28, F.lit(1))).otherwise(""),
+        )
+        return F.when(char.between("\uac00", "\ud7a3"), split).otherwise(char)
+
+    return F.when(x.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(F.split(x, ""), letters), "")).otherwise(x)
+
+
 def fold_city(c) -> Column:
     """Canonical key for a place name.
 
@@ -179,9 +200,9 @@ def fold_city(c) -> Column:
     accents, composed or decomposed form and spacing never change the key.
     Precomposed letters are folded with a translate table and stray
     combining marks removed, which together equal decomposing and dropping
-    the marks.
+    the marks. Korean syllables are split into their letters.
     """
-    x = F.translate(as_col(c), _FOLD_FROM, _FOLD_TO)
+    x = split_hangul(F.translate(as_col(c), _FOLD_FROM, _FOLD_TO))
     x = F.regexp_replace(x, r"\p{M}+", "")
     x = F.lower(x)
     x = F.regexp_replace(x, r"(?U)\s+", " ")

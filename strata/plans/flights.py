@@ -557,6 +557,61 @@ def flight_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
     return flight_sample_of(load_flights(spark, root), fraction, seed)
 
 
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined flight lines per delivery day and cause, to watch the quality of the feed.
+
+    A line has the first cause that applies: blank, header, cut (fewer than 12 fields),
+    over-long (more), bad date, other.
+    """
+    quarantined = parse_flight_lines(load_flight_lines(spark, root)).where(~F.col("is_flight"))
+    text = strip_trailing_cr(F.col("line"))
+    commas = F.length(text) - F.length(F.replace(text, F.lit(",")))
+    cause = (
+        F.when(text == "", "blank")
+        .when(text == FLIGHT_HEADER, "header")
+        .when(commas < len(FLIGHT_FIELDS) - 1, "cut")
+        .when(commas > len(FLIGHT_FIELDS) - 1, "over-long")
+        .when(F.col("flight_date").isNull(), "bad date")
+        .otherwise("other")
+    )
+    return quarantined.groupBy(F.to_date("received_at").alias("delivery_day"), cause.alias("cause")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def origin_punctuality_of(rows: DataFrame) -> DataFrame:
+    """Share of departures on time per origin and month, beside the share of arrivals on time there.
+
+    Every flight counts once for the airport it leaves and once for the one it
+    reaches, in one aggregate.
+    """
+    ends = F.array(
+        F.struct(F.col("origin").alias("code"), F.lit(True).alias("leaves"), F.col("departure_delay").alias("late")),
+        F.struct(F.col("airport").alias("code"), F.lit(False).alias("leaves"), F.col("delay").alias("late")),
+    )
+    both = rows.select(F.trunc("flight_date", "month").alias("month"), F.explode(ends).alias("e")).select("month", "e.*")
+    leaves, timed, on_time = F.col("leaves"), F.col("late").isNotNull(), F.col("late") <= 0
+    counts = both.groupBy(F.col("code").alias("origin"), "month").agg(
+        F.count_if(leaves).alias("flights"),
+        F.count_if(leaves & timed).alias("timed"),
+        F.count_if(leaves & on_time).alias("on_time"),
+        F.count_if(~leaves & timed).alias("_arrivals"),
+        F.count_if(~leaves & on_time).alias("_arrived"),
+    )
+    return counts.where("flights > 0").select(
+        "origin",
+        "month",
+        "flights",
+        "timed",
+        "on_time",
+        F.try_divide("on_time", "timed").alias("on_time_share"),
+        F.try_divide("_arrived", "_arrivals").alias("arrival_share"),
+    )
+
+
+def origin_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`origin_punctuality_of` over the flight rows of ``<root>/flight_lines.parquet``."""
+    return origin_punctuality_of(load_flights(spark, root))
+
+
 def heavy_hitter_routes_of(rows: DataFrame, share: float = 0.003) -> DataFrame:
     """Routes carrying at least ``share`` of all flight rows, with their row counts.
 
@@ -611,14 +666,12 @@ def write_flights_by_month(rows: DataFrame, path: str) -> DataFrame:
     """Write flight rows partitioned by flight month, replacing only the months present.
 
     Dynamic partition overwrite leaves months absent from ``rows`` as they
-    are. Rows are range-partitioned by month and delivery position before
-    writing: each task then writes into one or a few month folders, and a
-    month holding a large share of the rows is spread over several tasks
-    instead of one. Returns the whole table read back.
+    are. Rows are rebalanced by month before writing: each task writes
+    into one or a few month folders, and adaptive execution splits a large month
+    over as many tasks as its size needs. Returns the whole table read back.
     """
     month = F.trunc("flight_date", "month")
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    staged = rows.withColumn("month", month).repartitionByRange(parts, "month", "drop_file", "line_no")
+    staged = rows.withColumn("month", month).hint("rebalance", "month")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
     stored = rows.sparkSession.read.schema(staged.schema).parquet(path)
     return stored.select(*FLIGHT_ROW_COLUMNS, F.col("month").cast("date").alias("month"))

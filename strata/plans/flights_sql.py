@@ -204,3 +204,25 @@ SELECT month, airport, delay_total, delay_total / sum(delay_total) OVER (PARTITI
 POSITIVE_DELAY_ROWS_SQL = FLIGHTS_CTE + "SELECT * FROM flights WHERE delay > 0"
 
 FLIGHTS_PER_AIRPORT_SQL = FLIGHTS_CTE + "SELECT airport, count(*) AS flights FROM flights GROUP BY airport"
+
+QUARANTINE_TREND_SQL = FLIGHTS_CTE + """,
+l AS (SELECT drop_file, line_no, received_at, regexp_replace(line, '\\r$', '') AS t FROM flight_lines)
+SELECT CAST(received_at AS DATE) AS delivery_day,
+  CASE WHEN t = '' THEN 'blank'
+       WHEN t = 'flight_date,airline_id,flight_number,origin,airport,departure_time,departure_delay,arrival_time,delay,air_time,distance,record_id' THEN 'header'
+       WHEN len(string_split(t, ',')) < 12 THEN 'cut' WHEN len(string_split(t, ',')) > 12 THEN 'over-long'
+       WHEN NOT regexp_full_match(split_part(t, ',', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_cast(split_part(t, ',', 1) AS DATE) IS NULL THEN 'bad date'
+       ELSE 'other' END AS cause,
+  count(*) AS lines
+FROM l ANTI JOIN flights USING (drop_file, line_no) GROUP BY ALL
+"""
+
+ORIGIN_PUNCTUALITY_SQL = FLIGHTS_CTE + """,
+f AS (SELECT *, CAST(date_trunc('month', flight_date) AS DATE) AS month FROM flights),
+arrivals AS (SELECT airport, month, count(*) FILTER (WHERE delay <= 0) / count(delay) AS share
+             FROM f GROUP BY airport, month HAVING count(delay) > 0)
+SELECT f.origin, f.month, count(*) AS flights, count(departure_delay) AS timed, count(*) FILTER (WHERE departure_delay <= 0) AS on_time,
+  CASE WHEN count(departure_delay) > 0 THEN count(*) FILTER (WHERE departure_delay <= 0) / count(departure_delay) END AS on_time_share,
+  any_value(a.share) AS arrival_share
+FROM f LEFT JOIN arrivals a ON a.airport = f.origin AND a.month = f.month GROUP BY f.origin, f.month
+"""

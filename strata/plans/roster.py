@@ -9,17 +9,21 @@ calendar of snapshot dates instead of a loop on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.changes import CHANGE_KINDS, UNCHANGED, change_label, change_report as add_report_columns
-from strata.operators.changes import change_labels_tagged, upsert_by_key
+from strata.operators.changes import change_labels, change_labels_tagged, upsert_by_key
 from strata.operators.combine import join_small
 from strata.operators.combine import cogroup_tagged
-from strata.session import new_work_path, read_table
+from strata.session import materialize, new_work_path, read_table
+from strata.sources.versioned import latest_version, read_latest, write_version
 
 ROW_FIELDS = ["name", "amount", "country", "department", "date_text"]
 ROSTER_COLUMNS = ["emp_id", *ROW_FIELDS]
+EPOCH = dt.date(1970, 1, 1)
 DEFAULT_INCOMING = "2025-06-30"
 DEFAULT_CURRENT = "2025-05-31"
 
@@ -119,35 +123,64 @@ def snapshot_upsert(
     return spark.read.parquet(path)
 
 
-def merge_roster(staff: DataFrame, incoming: str, current: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Merge the incoming snapshot into the current roster by key.
+def merge_roster(current: DataFrame, incoming: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Merge incoming rows into a current roster by key.
 
     Unchanged keys keep their current rows, updated and inserted keys take
     their incoming rows and deleted keys are removed. Writes the merged
     roster to ``<out>/roster`` and the number of keys per change kind to
     ``<out>/counts``; returns both, read back. Merging the same incoming rows
-    into the result again changes nothing. Rows are picked with semi joins
+    into the result again changes nothing. Columns beyond ``ROSTER_COLUMNS`` are carried along and
+    not compared. Rows are picked with semi joins
     against the per-key labels, so no key's rows are gathered into one list.
     """
-    spark = staff.sparkSession
-    labels = pair_labels(staff, incoming, current)
-    labels.write.mode("overwrite").parquet(f"{out}/labels")
-    labels = spark.read.parquet(f"{out}/labels")
-    inc = staff.where(F.col("snap_date") == _date(incoming)).select(*ROSTER_COLUMNS)
-    cur = staff.where(F.col("snap_date") == _date(current)).select(*ROSTER_COLUMNS)
-    kept = cur.join(labels.where(F.col("change") == UNCHANGED), "emp_id", "left_semi")
-    taken = inc.join(labels.where(F.col("change") != UNCHANGED), "emp_id", "left_semi")
-    kept.unionByName(taken).write.mode("overwrite").parquet(f"{out}/roster")
-    labels.groupBy("change").agg(F.count(F.lit(1)).alias("keys")).write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/roster"), spark.read.parquet(f"{out}/counts")
+    spark = current.sparkSession
+    labels = materialize(change_labels(incoming, current, ["emp_id"], ROW_FIELDS), "roster-labels")
+    kept = current.join(labels.where(F.col("change") == UNCHANGED), "emp_id", "left_semi")
+    taken = incoming.join(labels.where(F.col("change") != UNCHANGED), "emp_id", "left_semi")
+    merged = kept.unionByName(taken)
+    merged.write.mode("overwrite").parquet(f"{out}/roster")
+    counts = labels.groupBy("change").agg(F.count(F.lit(1)).alias("keys"))
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.schema(merged.schema).parquet(f"{out}/roster"), spark.read.schema(counts.schema).parquet(f"{out}/counts")
 
 
 def snapshot_merge(spark: SparkSession, root: str, incoming: str = DEFAULT_INCOMING, current: str = DEFAULT_CURRENT) -> DataFrame:
     """The current roster after merging the incoming snapshot (inserts, updates, deletes)."""
-    roster, _ = merge_roster(load_staff(spark, root), incoming, current, new_work_path(spark, "roster_merge"))
+    staff = load_staff(spark, root)
+    cur, inc = (staff.where(F.col("snap_date") == _date(d)).select(*ROSTER_COLUMNS) for d in (current, incoming))
+    roster, _ = merge_roster(cur, inc, new_work_path(spark, "roster_merge"))
     return roster
 
 
+def update_roster(staff: DataFrame, state_root: str, max_snapshots: int | None = None) -> DataFrame:
+    """Merge every snapshot of ``staff`` that is not merged yet into the roster stored at ``state_root``.
+
+    Snapshots are merged in order of date, each into a version of its own that counts once it is
+    recorded, so a restart after a stop at any point merges each one once.
+    ``changed_on`` is the snapshot that last inserted or changed an employee. Returns the stored
+    roster; ``max_snapshots`` stops early.
+    """
+    spark = staff.sparkSession
+    schema = ", ".join(f"{c} {staff.schema[c].dataType.simpleString()}" for c in ROSTER_COLUMNS) + ", changed_on date"
+    day = F.unix_date("snap_date")
+    merged = latest_version(spark, state_root)
+    pending = staff if merged is None else staff.where(day > merged)
+    dates = sorted(r.snap_date for r in pending.select("snap_date").distinct().collect())  # one row a snapshot
+    for date in dates[:max_snapshots]:
+        incoming = staff.where(F.col("snap_date") == _date(str(date))).select(*ROSTER_COLUMNS, F.col("snap_date").alias("changed_on"))
+        roster, _ = merge_roster(read_latest(spark, state_root, schema), incoming, new_work_path(spark, "roster_merge"))
+        write_version(roster, state_root, (date - EPOCH).days)
+    return read_latest(spark, state_root, schema)
+
+
+def roster_merge_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Roster kept current snapshot by snapshot, with a stop after two and a restart."""
+    state = new_work_path(spark, "roster_state")
+    update_roster(load_staff(spark, root), state, max_snapshots=2)
+    return update_roster(load_staff(spark, root), state)
+
+
 def staff_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history per employee across all snapshots.
 

@@ -104,3 +104,17 @@ kinds(change, description) AS (VALUES
   ('update', 'changed: rows differ'))
 SELECT c.snap_date, c.change, k.description, c.keys FROM counts c LEFT JOIN kinds k USING (change)
 """
+
+# An employee changed at a snapshot when its rows differ from those of the snapshot before.
+ROSTER_MERGE_INCREMENTAL_SQL = """
+WITH states AS (
+  SELECT emp_id, snap_date, list_sort(list({'n': name, 'a': amount, 'c': country, 'd': department, 't': date_text})) AS rows
+  FROM staff_snapshots GROUP BY emp_id, snap_date),
+days AS (SELECT snap_date, lag(snap_date) OVER (ORDER BY snap_date) AS before FROM (SELECT DISTINCT snap_date FROM staff_snapshots)),
+changed AS (
+  SELECT s.emp_id, max(s.snap_date) AS changed_on
+  FROM states s JOIN days d USING (snap_date) LEFT JOIN states p ON p.emp_id = s.emp_id AND p.snap_date = d.before
+  WHERE p.emp_id IS NULL OR p.rows IS DISTINCT FROM s.rows GROUP BY s.emp_id)
+SELECT emp_id, name, amount, country, department, date_text, changed_on
+FROM staff_snapshots JOIN changed USING (emp_id) WHERE snap_date = (SELECT max(snap_date) FROM staff_snapshots)
+"""

@@ -144,8 +144,8 @@ def drop_key_step(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_fields_step(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed flight lines turned into named, typed columns under the declared schema."""
-    fields = filter_well_formed(_fields(spark, root), "fields", 12)
+    """Well-formed flight lines other than headers as named, typed columns under the declared schema."""
+    fields = filter_well_formed(_fields(spark, root), "fields", 12).where(F.get(F.col("fields"), 0) != FLIGHT_SCHEMA.fieldNames()[0])
     return name_fields(fields, "fields", FLIGHT_SCHEMA)
 
 
@@ -200,9 +200,9 @@ def index_by_key_step(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_all_step(spark: SparkSession, root: str) -> DataFrame:
-    """The last three roster snapshots stacked, copies kept."""
-    dates = ["2025-04-30", DEFAULT_CURRENT, DEFAULT_INCOMING]
-    return union_all(*[_snapshot(spark, root, d) for d in dates])
+    """Customer triples of delivered files and of saved dumps stacked, copies kept."""
+    delivered, dumped = trusted_triples(load_customer_lines(spark, root)), dump_triples(load_dump_lines(spark, root))
+    return union_all(delivered.select(*TRIPLE_FIELDS), dumped.select(*TRIPLE_FIELDS))
 
 
 def cogroup_step(spark: SparkSession, root: str) -> DataFrame:

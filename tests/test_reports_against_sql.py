@@ -70,6 +70,9 @@ CASES = [
     (roster.pay_changes, roster_sql.PAY_CHANGES_SQL),
     (flights.airport_delay_share, flights_sql.AIRPORT_DELAY_SHARE_SQL),
     (customers.customer_zip_changes, customers_sql.CUSTOMER_ZIP_CHANGES_SQL),
+    (flights.quarantine_trend, flights_sql.QUARANTINE_TREND_SQL),
+    (flights.origin_punctuality, flights_sql.ORIGIN_PUNCTUALITY_SQL),
+    (roster.roster_merge_incremental, roster_sql.ROSTER_MERGE_INCREMENTAL_SQL),
     (steps.first_element_step, flights_sql.DELAY_REPORT_SQL),
     (steps.from_values_step, roster_sql.CHANGE_COUNTS_DESCRIBED_SQL),
     (steps.sum_per_key_step, flights_sql.DELAY_TOTALS_SQL),
@@ -100,6 +103,9 @@ def test_job_matches_reference_sql(spark, con, job, sql):
 
 
 ODD_CASES = [
+    (flights.quarantine_trend, flights_sql.QUARANTINE_TREND_SQL),
+    (flights.origin_punctuality, flights_sql.ORIGIN_PUNCTUALITY_SQL),
+    (roster.roster_merge_incremental, roster_sql.ROSTER_MERGE_INCREMENTAL_SQL),
     (flights.flight_lines_ingest, flights_sql.FLIGHT_LINES_INGEST_SQL),
     (flights.delay_report, flights_sql.DELAY_REPORT_SQL),
     (flights.duplicate_deliveries, flights_sql.DUPLICATE_DELIVERIES_SQL),
