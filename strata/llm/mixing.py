@@ -85,19 +85,23 @@ def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray
     ``tokens`` has the tokens of each cell, ``margins`` the category of each cell for every
     margin, ``targets`` the tokens wanted in each category. No probability exceeds 1:
     what a full cell cannot give, the others of its category do. Ends when a round
-    over all margins changes no probability by more than ``tolerance``.
+    over all margins brings them closer to their targets by no more than ``tolerance`` of
+    all tokens. Targets that no probabilities can meet together are met as nearly as that
+    allows; the fit would go round between them for ever otherwise.
     """
     p = np.full(len(tokens), min(1.0, targets[0].sum() / max(tokens.sum(), 1)))
+    best, least = p, np.inf
     while True:
-        before = p
         for margin, target in zip(margins, targets, strict=True):
             have = np.bincount(margin, tokens * p, len(target))
             full = (p >= 1) & (have < target)[margin]  # cannot give more
             given = np.bincount(margin, tokens * full, len(target))
             scale = (target - given) / np.maximum(have - given, 1e-9)
             p = np.where(full, 1.0, np.clip(p * scale[margin], 0, 1))
-        if np.abs(p - before).max(initial=0) <= tolerance:
-            return p
+        off = sum(np.abs(np.bincount(m, tokens * p, len(t)) - t).sum() for m, t in zip(margins, targets, strict=True))
+        if off >= least - tolerance * tokens.sum():
+            return p if off < least else best
+        best, least = p, off
 
 
 def tempered(tokens: pd.Series, power: float = 0.7) -> pd.Series:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from strata.llm import mixing
@@ -28,6 +29,17 @@ def test_raking_ends_where_margins_cannot_be_met():
     assert mixing.rake(np.zeros(0), [np.zeros(0, int)], [np.zeros(0)]).size == 0
 
 
+def test_raking_ends_where_full_cells_would_keep_it_going_round():
+    # Made-up cells: lifted shares of the small categories ask for more than their cells hold.
+    tokens = np.array([52.0, 383, 70, 4386, 254, 3, 6, 235, 72, 17, 10, 3, 19, 20, 500, 4, 4, 39, 47, 61, 10, 22, 5, 20])
+    margins = [m.ravel() for m in np.indices((4, 2, 3))]
+    targets = [mixing.tempered(pd.Series(np.bincount(m, tokens))).to_numpy() * 0.7 * tokens.sum() for m in margins]
+    p = mixing.rake(tokens, margins, targets)
+    assert ((p > 0) & (p <= 1)).all()
+    assert (p * tokens).sum() == pytest.approx(0.7 * tokens.sum(), rel=0.1)
+    assert p[3] < p[1] < 1  # the largest cell gives the smallest share of its tokens
+
+
 def test_sampled_tokens_have_the_target_shares(spark):
     docs = spark.range(12_000).selectExpr(
         "id as doc_id", "if(id % 3 = 0, 'small', 'large') as source", "if(id % 5 = 0, null, 'en') as lang", "concat_ws(' ', 'a', 'word', id % 91, 'again', id % 7) as text"
