@@ -32,7 +32,7 @@ from strata.sources.landing import (
     trusted_triples,
 )
 from strata.sources.sinks import append_table, format_records, write_text
-from strata.sources.versioned import next_version, read_latest, write_version
+from strata.sources.versioned import next_version, read_changes, write_changes
 
 # Declared schema of the refined customer table.
 REFINED_SCHEMA = T.StructType(
@@ -91,23 +91,18 @@ def applicable(rows: DataFrame) -> DataFrame:
     return rows.withColumn("zip_code", zip_value).where(F.col("zip_code").isNotNull())
 
 
-def upsert_customers(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """Apply delivered customer rows to a current table, latest delivery winning.
-
-    ``current`` holds ``customer_id, customer_unique_id, zip_code, city,
-    state, updated_at`` plus the delivery position ``drop_file, line_no`` of
-    each value. Rows with an invalid zip are ignored. The merge is a
-    ``max_by`` over the delivery order, so applying the same rows again, or
-    in another batching, changes nothing.
-    """
-    incoming = applicable(rows).select(
+def customer_states(rows: DataFrame) -> DataFrame:
+    """Delivered customer rows as the table states they ask for; rows with an invalid zip ask for none."""
+    return applicable(rows).select(
         "customer_id", *CURRENT_VALUES, F.col("received_at").alias("updated_at"), "drop_file", "line_no"
     )
-    union = current.select(*incoming.columns).unionByName(incoming)
-    pick = F.max_by(
-        F.struct(*CURRENT_VALUES, "updated_at", "drop_file", "line_no"), F.struct("updated_at", "drop_file", "line_no")
-    )
-    return union.groupBy("customer_id").agg(pick.alias("_r")).select("customer_id", "_r.*")
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """The last delivered state of every customer; merging some of them again changes nothing."""
+    order = ("updated_at", "drop_file", "line_no")
+    pick = F.max_by(F.struct(*CURRENT_VALUES, *order), F.struct(*order))
+    return states.groupBy("customer_id").agg(pick.alias("_r")).select("customer_id", "_r.*")
 
 
 # The current customer table as stored: values plus the delivery position
@@ -120,23 +115,29 @@ CURRENT_STATE_SCHEMA = (
 
 def current_customers_of(rows: DataFrame) -> DataFrame:
     """The current customer table from all delivered customer rows."""
-    empty = rows.sparkSession.createDataFrame([], CURRENT_STATE_SCHEMA)
-    return upsert_customers(empty, rows).select(*CURRENT_COLUMNS)
+    return latest_states(customer_states(rows)).select(*CURRENT_COLUMNS)
+
+
+def store_customer_changes(rows: DataFrame, table_path: str, batch_id: int) -> None:
+    """Store the customers that delivered rows insert or update, as changes of the current customer table."""
+    write_changes(customer_states(rows), table_path, batch_id, CURRENT_STATE_SCHEMA, latest_states)
+
+
+def read_current_customers(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored current customer table: the latest delivery of every customer."""
+    return read_changes(spark, table_path, CURRENT_STATE_SCHEMA, latest_states).select(*CURRENT_COLUMNS)
 
 
 def upsert_current_table(rows: DataFrame, table_path: str) -> DataFrame:
     """Upsert delivered customer rows into the stored current customer table.
 
-    Reads the table's latest version (empty when new), applies the rows with
-    :func:`upsert_customers` and stores the result as the next version, so
-    the job never overwrites what it reads. Applying the same rows again
-    stores an equal table. Returns the current rows.
+    Only the delivered customers are written; readers merge them, latest delivery winning. So
+    applying the same rows again, or in another batching, gives an equal table.
+    Returns the current rows.
     """
     spark = rows.sparkSession
-    current = read_latest(spark, table_path, CURRENT_STATE_SCHEMA)
-    version = next_version(spark, table_path)
-    write_version(upsert_customers(current, rows), table_path, version)
-    return read_latest(spark, table_path, CURRENT_STATE_SCHEMA).select(*CURRENT_COLUMNS)
+    store_customer_changes(rows, table_path, next_version(spark, table_path))
+    return read_current_customers(spark, table_path)
 
 
 def customer_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:

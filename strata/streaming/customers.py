@@ -5,40 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.customers import CURRENT_COLUMNS, CURRENT_STATE_SCHEMA, CURRENT_VALUES, applicable
+from strata.plans.customers import read_current_customers, store_customer_changes
 from strata.sources.landing import parse_customer_lines
 from strata.streaming.flights import _run, read_arriving_lines
 
-_ORDER = ["updated_at", "drop_file", "line_no"]
-
-
-def _latest(df: DataFrame) -> DataFrame:
-    pick = F.max_by(F.struct(*CURRENT_VALUES, *_ORDER), F.struct(*_ORDER))
-    return df.groupBy("customer_id").agg(pick.alias("_r")).select("customer_id", "_r.*")
-
 
 def stream_customers(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 100) -> DataFrame:
     """Upsert arriving customer files into the current customer table.
 
     Lines are parsed as in the batch ingest; malformed lines go to a
-    quarantine file sink. A streaming ``max_by`` aggregation keeps the latest
-    applicable row of every customer in the state store; each micro-batch
-    emits only the customers it changed, written to ``<state>/updates``
-    under its batch id (a replay overwrites the same folder). The current
-    table is the latest update per customer, so it equals the batch upsert
-    whatever the batching. Returns the current table.
+    quarantine file sink. Each micro-batch stores the customers it inserts or
+    updates as changes of the table in ``<state>/current`` under its batch id (a replay
+    overwrites them), so the stream itself holds no state, however many customers there
+    are. The table equals the batch upsert whatever the batching. Returns it.
     """
     parsed = parse_customer_lines(read_arriving_lines(spark, landing, files_per_trigger))
-    rows = applicable(parsed.where(F.col("kind") == "row")).select(
-        "customer_id", *CURRENT_VALUES, F.col("received_at").alias("updated_at"), "drop_file", "line_no"
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state}/updates/batch={batch_id}")
+        store_customer_changes(batch, f"{state}/current", batch_id)
 
     _run(
-        _latest(rows).writeStream.outputMode("update")
-        .foreachBatch(publish)
+        parsed.where(F.col("kind") == "row").writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{state}/checkpoints/current")
     )
     quarantine = parsed.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line")
@@ -48,10 +35,4 @@ def stream_customers(spark: SparkSession, landing: str, state: str, files_per_tr
         .option("checkpointLocation", f"{state}/checkpoints/quarantine")
         .outputMode("append")
     )
-    return current_customers(spark, state)
-
-
-def current_customers(spark: SparkSession, state: str) -> DataFrame:
-    """The current customer table: the latest published update of every customer."""
-    updates = spark.read.schema(CURRENT_STATE_SCHEMA + ", batch bigint").parquet(f"{state}/updates")
-    return _latest(updates.drop("batch")).select(*CURRENT_COLUMNS)
+    return read_current_customers(spark, f"{state}/current")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.plans import customers, flights, incremental
+from strata.sources import versioned
 
 HEADER = '"customer_id","customer_unique_id","customer_zip_code_prefix","customer_city","customer_state"'
 
@@ -86,3 +87,17 @@ def test_current_table_upsert_is_idempotent_and_batch_independent(spark, scratch
     assert sorted(map(tuple, customers.upsert_current_table(rows.limit(0), split).collect())) == once
     got = {r[0]: (r[2], r[3]) for r in once}
     assert got == {"c1": (9000, "rio"), "c2": (3000, "sp"), "c4": (5, "bh")}
+
+
+def test_changes_add_up_across_compaction_and_retries(spark, scratch):
+    def latest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    table, schema = f"{scratch}/changes", "k int, v int"
+    assert versioned.read_changes(spark, table, schema, latest).count() == 0
+    for n in [0, 1, 2, 3, 3, 4]:  # the fourth write, which compacts, is repeated as after a stop
+        rows = spark.createDataFrame([(0, n), (n, n)], schema)
+        versioned.write_changes(rows, table, n, schema, latest, compact_every=3)
+    got = sorted(map(tuple, versioned.read_changes(spark, table, schema, latest).collect()))
+    assert got == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]
+    assert len(versioned._change_folders(spark, table)) == 2  # one base and the change since
