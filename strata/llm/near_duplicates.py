@@ -1,10 +1,10 @@
-"""Near duplicates by improved consistent weighted sampling over TF-IDF shingles.
+"""Near duplicates by consistent sampling of shingles, with TF-IDF weights and without.
 
 A text is the set of its runs of five words, weighted by how often it has them and
 how few documents do. Consistent weighted samples agree between two texts with
-the probability of their weighted Jaccard similarity; they are banded into
-buckets, and inside a bucket the similarity is computed exactly. Links join
-texts into classes.
+the probability of their weighted Jaccard similarity, and samples without weights with
+that of the plain one. Both are banded into buckets, and inside a bucket the
+similarities are computed exactly. Links join texts into classes.
 """
 
 from __future__ import annotations
@@ -101,12 +101,13 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of Gamma(2, 1), log Gamma(2, 1) and uniform numbers."""
+def _draws() -> tuple[np.ndarray, ...]:
+    """Tables of r, 1 / r, b and c - r + r * b for numbers r from Gamma(2, 1), c from log Gamma(2, 1) and uniform b."""
     rng, shape = np.random.default_rng(7), (TABLES, 1 << TABLE_BITS)
     r = rng.gamma(2, 1, shape).astype(np.float32)
     c = np.log(rng.gamma(2, 1, shape)).astype(np.float32)
-    return np.maximum(r, np.float32(1e-3)), c, rng.random(shape, np.float32)
+    r, b = np.maximum(r, np.float32(1e-3)), rng.random(shape, np.float32)
+    return r, 1 / r, b, c - r + r * b
 
 
 def _sampled(found: np.ndarray, weights: np.ndarray, ends: np.ndarray, samples: int) -> np.ndarray:
@@ -116,24 +117,32 @@ def _sampled(found: np.ndarray, weights: np.ndarray, ends: np.ndarray, samples:
     logs = np.log(weights)
     out = np.empty((samples, len(ends)), np.uint64)
     for k in range(samples):
-        r, c, b = (table[k % TABLES] for table in _draws())
-        at = (found * _ODD[k]) >> np.uint64(64 - TABLE_BITS)
-        r, b = r[at], b[at]
-        t = np.floor(logs / r + b)
-        a = c[at] - r * (t - b + 1)
+        at = ((found * _ODD[k]) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+        r, inverse, b, c = (table[k % TABLES].take(at) for table in _draws())
+        t = np.floor(logs * inverse + b)
+        a = c - r * t
         low = np.minimum.reduceat(a, ends - sizes)
-        least = np.flatnonzero(a == low[text])
+        least = np.flatnonzero(a == low.take(text))
         least = least[np.diff(text[least], prepend=-1) > 0]
         out[k] = _mixed(found[least] + t[least].astype(np.int64).view(np.uint64) * _ODD[-2])
     return out
 
 
+def _least(found: np.ndarray, ends: np.ndarray, samples: int) -> np.ndarray:
+    """Consistent samples without weights, one row each, of the texts (all with shingles) that end at ``ends``."""
+    starts, mixed = np.concatenate([[0], ends[:-1]]), _mixed(found)
+    return np.stack([np.minimum.reduceat(mixed * odd, starts) for odd in _ODD[:samples]])
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values, kind))
 
 
 def _signature(spark: SparkSession, text: Column, weights, rows: int, bands: int) -> Column:
-    """``node``, a hash of a text's weighted shingles (null if it has none), and the keys of its ``bands``."""
+    """``node``, a hash of a text's weighted shingles (null if it has none), and the keys of its ``bands``.
+
+    There are ``bands`` keys from weighted samples and as many from samples without weights.
+    """
 
     @F.arrow_udf("struct<node: bigint, bands: array<bigint>>")
     def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -147,8 +156,8 @@ def _signature(spark: SparkSession, text: Column, weights, rows: int, bands: int
                     nodes.append(np.zeros(len(full), np.int64))
                     continue
                 weight = counts * weights.value[(found >> np.uint64(64 - GROUP_BITS)).astype(np.int64)]
-                drawn = _sampled(found, weight.astype(np.float32), ends, rows * bands)
-                band = (drawn.reshape(bands, rows, -1) * _ODD[:rows, None]).sum(axis=1, dtype=np.uint64) + _ODD[:bands, None]
+                drawn = np.concatenate([_sampled(found, weight.astype(np.float32), ends, rows * bands), _least(found, ends, rows * bands)])
+                band = (drawn.reshape(2 * bands, rows, -1) * _ODD[:rows, None]).sum(axis=1, dtype=np.uint64) + _ODD[: 2 * bands, None]
                 keys.append(_mixed(band).T.ravel().view(np.int64))
                 node = np.zeros(len(full), np.int64)
                 starts = np.concatenate([[0], ends[:-1]])
@@ -156,7 +165,7 @@ def _signature(spark: SparkSession, text: Column, weights, rows: int, bands: int
                 nodes.append(node)
             has = np.concatenate(given)
             yield pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(nodes), mask=~has), _lists(np.concatenate(keys), has * bands, pa.int64())], names=["node", "bands"]
+                [pa.array(np.concatenate(nodes), mask=~has), _lists(np.concatenate(keys), has * 2 * bands, pa.int64())], names=["node", "bands"]
             )
 
     return signature(text)
@@ -197,7 +206,7 @@ def _compare(bucket: pa.Table) -> pa.Table:
     place[order] = np.repeat(np.arange(len(first)), among)
     holder, held = member[order], (count * weight)[order]
     total = np.bincount(member, count * weight, len(nodes))
-    joined, near = np.arange(len(nodes)), np.zeros(len(nodes))
+    joined, near = np.arange(len(nodes)), (np.zeros(len(nodes)), np.zeros(len(nodes)))
     ends = np.cumsum(sizes)
     for x, (start, end) in enumerate(zip(ends - sizes, ends, strict=True)):
         own = place[start:end]
@@ -205,27 +214,27 @@ def _compare(bucket: pa.Table) -> pa.Table:
         at = np.arange(times.sum()) + np.repeat(first[own] - np.cumsum(times) + times, times)
         both = np.bincount(holder[at], minlength=len(nodes))
         shared = np.bincount(holder[at], np.minimum(held[at], np.repeat((count * weight)[start:end], times)), len(nodes))
-        alike = np.maximum(both / (sizes[x] + sizes - both), shared / (total[x] + total - shared))
+        alike = both / (sizes[x] + sizes - both), shared / (total[x] + total - shared)
         if nodes[x] == bucket["centre"][0].as_py():
             near = alike
-        for y in np.flatnonzero(alike >= SIMILAR):
+        for y in np.flatnonzero(np.maximum(*alike) >= SIMILAR):
             if joined[x] != joined[y]:
                 joined[joined == joined[y]] = joined[x]
     least = pd.Series(nodes).groupby(joined).transform("min").to_numpy()
-    links = [(n, m, 0.0) for n, m in zip(nodes, least, strict=True) if n != m]
+    links = [(n, m, 0.0, 0.0) for n, m in zip(nodes, least, strict=True) if n != m]
     centre = bucket["centre"][0].as_py()
-    links += [(n, None, s) for n, s in zip(nodes, near, strict=True) if n != centre] if bucket["salted"][0].as_py() else []
-    src, dst, alike = zip(*links, strict=True) if links else ((), (), ())
-    kinds = (pa.int64(), pa.int64(), pa.float64())
-    return pa.table([pa.array(v, k) for v, k in zip((src, dst, alike), kinds, strict=True)], names=["src", "dst", "alike"]).append_column(
+    links += [(n, None, p, w) for n, p, w in zip(nodes, *near, strict=True) if n != centre] if bucket["salted"][0].as_py() else []
+    columns = zip(*links, strict=True) if links else ((), (), (), ())
+    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+    return pa.table([pa.array(v, k) for v, k in zip(columns, kinds, strict=True)], names=["src", "dst", "plain", "weighted"]).append_column(
         "band", pa.array([bucket["band"][0].as_py()] * len(links), pa.int64())
     )
 
 
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``src, dst, alike, band`` from comparing the members (``band, salt, node, centre, salted``) of each bucket."""
+    """``src, dst, plain, weighted, band`` from comparing the members (``band, salt, node, centre, salted``) of each bucket."""
     return (
-        members.join(sets, "node").groupBy("band", "salt").applyInArrow(_compare, "src bigint, dst bigint, alike double, band bigint")
+        members.join(sets, "node").groupBy("band", "salt").applyInArrow(_compare, "src bigint, dst bigint, plain double, weighted double, band bigint")
     )
 
 
@@ -235,7 +244,7 @@ def near_duplicate_links(texts: DataFrame, weights: np.ndarray, max_members: int
     Texts with equal shingles are one node, held once: ``node, owner`` (the
     smallest ``doc_id``), ``text_hash`` of a text and ``bands``. A bucket of more than ``max_members``
     nodes is compared in parts, each with the bucket's centre. Nodes that may still have
-    a link across parts (by the triangle inequality of the Jaccard distance) are
+    a link across parts (by the triangle inequality of either Jaccard distance) are
     banded anew with longer keys in more bands, and twice the bound, until no such
     bucket is left.
     """
@@ -277,8 +286,10 @@ def near_duplicate_links(texts: DataFrame, weights: np.ndarray, max_members: int
         found = materialize(_linked(dealt, sets), "links")
         links.append(found.where("dst is not null").select("src", "dst").distinct())
         sides = found.where("dst is null")
-        far = sides.where(F.col("alike") < SIMILAR).groupBy("band").agg(F.max("alike").alias("outside"))
-        open_ = sides.join(far, "band").where(F.col("alike") <= F.col("outside") + (1 - SIMILAR)).select(F.col("src").alias("node")).distinct()
+        kinds = ("plain", "weighted")
+        far = sides.where(F.greatest(*kinds) < SIMILAR).groupBy("band").agg(*(F.max(k).alias(f"{k}_outside") for k in kinds))
+        near = reduce(Column.__or__, (F.col(k) <= F.col(f"{k}_outside") + (1 - SIMILAR) for k in kinds))
+        open_ = sides.join(far, "band").where(near).select(F.col("src").alias("node")).distinct()
         if sides.isEmpty() or (open_ := materialize(open_, "open")).isEmpty():
             return all_nodes, reduce(DataFrame.unionByName, links)
         again = small_side(held.join(open_, "node").select("text_hash"))

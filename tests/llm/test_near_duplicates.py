@@ -58,6 +58,18 @@ def test_classes_equal_all_pairs(spark, max_members):
     assert {frozenset(g) for g in found.values()} == classes(rows)
 
 
+@pytest.mark.parametrize("max_members", [1000, 12])
+def test_longer_copies_of_a_frequent_text(spark, max_members):
+    """Copies make what they share frequent, so only the similarity without weights links a longer copy; all texts are made up."""
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    base = words(160)
+    texts = [base] * 400 + [f"{base} {words(rng.randint(31, 38))}" for _ in range(40)] + [words(60) for _ in range(800)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(df, max_members).collect()}
+    assert found == {i: 0 if i < 440 else i for i in range(len(texts))}
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [(d, t, "x", d) for d, t in corpus()]
     df = spark.createDataFrame(rows, "doc_id long, text string, node string, band long")
