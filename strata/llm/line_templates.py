@@ -27,12 +27,16 @@ _DIGIT = re.compile(r"\d")
 
 
 def templates(line: str) -> list[str]:
-    """The templates that a line may follow; none for lines of fewer than FIXED tokens."""
+    """The templates that a line may follow; none for lines without tokens.
+
+    A line of fewer than FIXED tokens that all have digits is its own template, as nothing else would be fixed.
+    """
     tokens = line.split()
-    if len(tokens) < FIXED:
+    if not tokens:
         return []
     if _DIGIT.search(line):
-        tokens = ["<*>" if _DIGIT.search(t) else t for t in tokens]
+        masked = ["<*>" if _DIGIT.search(t) else t for t in tokens]
+        tokens = masked if len(tokens) >= FIXED or set(masked) != {"<*>"} else tokens
     leaf = f"{len(tokens)} {' '.join(tokens[:DEPTH])}"
     rest = tokens[DEPTH:]
     n = min(SEGMENTS, len(rest) // FIXED)

@@ -40,13 +40,20 @@ ROWS = [
 def test_made_up_lines(spark):
     df = spark.createDataFrame([(d, t, 0) for d, t in ROWS], "doc_id long, text string, line int").repartition(4)
     want = expected(ROWS)
-    assert [want[r][1] for r in ROWS[:2]] == [0, 1] and want[ROWS[7]][1] == 1
+    assert [want[r][1] for r in ROWS[:2]] == [0, 2] and want[ROWS[7]][1] == 1
     got = line_templates.drop_recurring_lines(df)
     assert got.columns == ["doc_id", "text", "line", "n_dropped"]
     assert sorted(((r.doc_id, r.text, r.n_dropped) for r in got.collect()), key=str) == sorted(((r[0], *want[r]) for r in ROWS), key=str)
     assert line_templates.drop_recurring_lines(df.limit(0)).collect() == []
 
 
+def test_short_lines_that_recur(spark):
+    """Made-up pages with a short notice and short lines of their own."""
+    rows = [(i, f"{'abcd'[i]} own\nAll rights reserved.\nPage {i}\n{i}") for i in range(4)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [rows[0][1], "b own\n1", "c own\n2", "d own\n3"]
+
+
 def test_sample_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()]
