@@ -3,7 +3,9 @@
 A line's leaf in the tree is its number of tokens and its leading tokens, where
 a token with a digit is a variable field. Within a leaf, a template fixes either all
 tokens but such fields, or one segment of the line and leaves the rest
-variable, so that lines that differ in a name or a phrase still meet. Templates
+variable, so that lines that differ in a name or a phrase still meet. Sentences are
+compared word by word as well, wherever in a line they stand, so that a passage copied
+into other text is found. Templates
 are counted by hash over all documents, so no leaf is ever gathered in one place.
 """
 
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.combine import small_side
@@ -22,8 +24,11 @@ from strata.session import materialize, read_table
 
 #: Leading tokens of a leaf, the fewest tokens that a template fixes beyond them, and segments of a line at most.
 DEPTH, FIXED, SEGMENTS = 3, 5, 4
+#: Where a line is cut into sentences, and the fewest tokens that make a copy if only two documents share them.
+SENTENCE, COPIED = r"(?<=[.!?] )", 8
 
 _DIGIT = re.compile(r"\d")
+_SENTENCE = re.compile(SENTENCE)
 
 
 def templates(line: str) -> list[str]:
@@ -45,53 +50,92 @@ def templates(line: str) -> list[str]:
     return [f"{leaf} * {' '.join(rest)}", *parts]
 
 
+def passages(line: str) -> Iterator[tuple[int, str]]:
+    """Sentences of a line, counted from 0, each with texts that make it a copy where they recur.
+
+    That is the sentence itself, or for one of fewer than COPIED tokens, it and the tokens before or after it.
+    """
+    tokens = line.split()
+    if len(tokens) < COPIED:
+        return
+    end = 0
+    for i, sentence in enumerate(_SENTENCE.split(line)):
+        start, end = end, end + len(sentence.split())
+        if end - start >= COPIED:
+            yield i, " ".join(tokens[start:end])
+        elif end > start:
+            if end >= COPIED:
+                yield i, " ".join(tokens[end - COPIED : end])
+            if start + COPIED <= len(tokens):
+                yield i, " ".join(tokens[start : start + COPIED])
+
+
 def _line_templates(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, line, template`` of every line of every text; lines count from 0."""
+    """``doc_id, text_hash, line, sentence, template`` of every line of every text; lines count from 0.
+
+    ``sentence`` is -1 for templates of the whole line. Templates of sentences are odd numbers, others even.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_hash", "line", "template"]
+        names = ["doc_id", "text_hash", "line", "sentence", "template"]
         for batch in batches:
-            rows: list[list] = [[], [], []]
+            rows: list[list] = [[], [], [], []]
             for i, text in enumerate(batch["text"]):
                 for line, content in enumerate((text.as_py() or "").split("\n")):
-                    for template in templates(content):
+                    found = [(-1, xxhash.xxh3_64_intdigest(t) & ~1) for t in templates(content)]
+                    found += [(k, xxhash.xxh3_64_intdigest(t) | 1) for k, t in passages(content)]
+                    for sentence, template in found:
                         rows[0].append(i)
                         rows[1].append(line)
-                        rows[2].append(xxhash.xxh3_64_intdigest(template) - (1 << 63))
+                        rows[2].append(sentence)
+                        rows[3].append(template - (1 << 63))
                 if len(rows[0]) > 200_000 or i == batch.num_rows - 1:
                     at = pa.array(rows[0], pa.int32())
-                    columns = [batch["doc_id"].take(at), batch["text_hash"].take(at), pa.array(rows[1], pa.int32()), pa.array(rows[2], pa.int64())]
+                    columns = [batch["doc_id"].take(at), batch["text_hash"].take(at), *(pa.array(x, t) for x, t in zip(rows[1:], (pa.int32(), pa.int32(), pa.int64()), strict=True))]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
-                    rows = [[], [], []]
+                    rows = [[], [], [], []]
 
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return source.mapInArrow(parse, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, line int, template bigint")
+    return source.mapInArrow(parse, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, line int, sentence int, template bigint")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     """``docs`` (``doc_id, text`` and others) without lines whose template recurs in ``min_docs`` documents or more.
 
-    The first of these documents, by ``doc_id`` and text, keeps its lines, so that one copy
-    stays. Adds ``n_dropped`` (int, replacing a column of that name); the text of a document
+    Sentences that are copied word by word go from the second document on, also from within
+    lines. The first of these documents, by ``doc_id`` and text, keeps its lines, so that one copy
+    stays. Adds ``n_dropped`` (int, replacing a column of that name), the lines that are gone in whole; the text of a document
     may become empty, its row stays. Null texts stay null, and rows that repeat an id and
     a text are one document.
     """
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     lines = materialize(_line_templates(docs), "lines")
+    enough = F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, F.lit(2)).otherwise(F.lit(min_docs))
     once = lines.select("template", own.alias("doc"))
     counted = once.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
-    several = materialize(counted.where((F.col("n") >= min_docs) & (F.col("first") != F.col("last"))).select("template", "first"), "templates")
+    several = materialize(counted.where((F.col("n") >= enough) & (F.col("first") != F.col("last"))).select("template", "first"), "templates")
     several = small_side(several)
-    hits = materialize(lines.join(several, "template").select("template", "first", own.alias("doc"), "line"), "recurring")
-    spread = hits.select("template", "doc").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs)
+    hits = materialize(lines.join(several, "template").select("template", "first", own.alias("doc"), "line", "sentence"), "recurring")
+    spread = hits.select("template", "doc").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
     out = hits.join(small_side(spread.select("template")), "template").where("doc <> first")
-    dropped = out.groupBy("doc").agg(F.collect_set("line").alias("_lines"))
-    dropped = small_side(dropped.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text_hash").alias("_text"), "_lines"))
+    whole, part = F.col("sentence") < 0, F.struct("line", "sentence")
+    dropped = out.groupBy("doc").agg(F.collect_set(F.when(whole, F.col("line"))).alias("_lines"), F.collect_set(F.when(~whole, part)).alias("_parts"))
+    dropped = small_side(dropped.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text_hash").alias("_text"), "_lines", "_parts"))
     found = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_text"]), "left")
-    kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    lines_of = F.split(docs["text"], "\n")
+    gone = lambda i: F.transform(F.filter("_parts", lambda p: p["line"] == i), lambda p: p["sentence"])
+
+    def rest(line: Column, i: Column) -> Column:
+        """What stays of a line; null if nothing does."""
+        left = F.filter(F.split(line, SENTENCE), lambda _, k: ~F.array_contains(gone(i), k))
+        text = F.rtrim(F.array_join(left, ""))
+        return F.when(F.array_contains("_lines", i), None).when(F.size(gone(i)) == 0, line).when(text != "", text)
+
+    kept = F.filter(F.transform(lines_of, rest), lambda line: line.isNotNull())
+    text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(F.array_join("_kept", "\n"))
+    found = found.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
     columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "n_dropped"]
-    return found.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped"))
+    return found.select(*columns, F.when(F.col("_lines").isNull(), 0).otherwise(F.size(lines_of) - F.size("_kept")).alias("n_dropped"))
 
 
 def document_line_dedup(spark: SparkSession, root: str) -> DataFrame:

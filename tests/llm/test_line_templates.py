@@ -1,8 +1,9 @@
-"""Recurring lines against a plain count of templates."""
+"""Recurring lines and copied sentences against a plain count of templates."""
 
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 from strata.llm import line_templates
@@ -13,13 +14,18 @@ def expected(rows: list, min_docs: int = 3) -> dict:
     docs = sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0))
     holders = defaultdict(list)
     for doc in docs:
-        for t in {t for line in (doc[1] or "").split("\n") for t in line_templates.templates(line)}:
+        lines = (doc[1] or "").split("\n")
+        for t in {t for line in lines for t in line_templates.templates(line)} | {(t,) for line in lines for _, t in line_templates.passages(line)}:
             holders[t].append(doc)
     out = {}
     for doc in docs:
         gone = lambda line, doc=doc: any(len(holders[t]) >= min_docs and holders[t][0] != doc for t in line_templates.templates(line))
         lines = (doc[1] or "").split("\n")
-        kept = [x for x in lines if not gone(x)]
+        kept = []
+        for line in (x for x in lines if not gone(x)):
+            copied = {i for i, t in line_templates.passages(line) if holders[(t,)][0] != doc}
+            rest = "".join(x for i, x in enumerate(re.split(r"(?<=[.!?] )", line)) if i not in copied).rstrip(" ")
+            kept += [line] if not copied else [rest] if rest else []
         out[doc] = (doc[1] and "\n".join(kept), len(lines) - len(kept))
     return out
 
@@ -54,6 +60,14 @@ def test_short_lines_that_recur(spark):
     assert [r.text for r in got] == [rows[0][1], "b own\n1", "c own\n2", "d own\n3"]
 
 
+def test_passage_copied_into_another_line(spark):
+    """Two made-up documents share a passage that starts in mid-line in one of them."""
+    passage = "The old mill by the river was closed in the spring of that year. Nobody knew why. Its wheel still turned whenever the water was high enough."
+    rows = [(1, f"{passage}\nfirst"), (2, f"We read this today. {passage} What do you think?\nsecond")]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_dropped) for r in got] == [(rows[0][1], 0), ("We read this today. What do you think?\nsecond", 0)]
+
+
 def test_sample_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()]
