@@ -9,6 +9,8 @@ probability with which each of its documents is sampled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,16 @@ MARGINS = ("source", "lang", "topic")
 PROFILE = 32
 #: Texts are split in runs of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 4 << 20
-#: Cells of source, language and topic that the driver may rake.
-MAX_CELLS = 1_000_000
+#: Up to this many cells of source, language and topic are raked in memory, more in Spark.
+MEMORY_CELLS = 1_000_000
+#: Target shares go by a category's tokens to this power, which lifts small ones.
+POWER = 0.7
+#: The largest factor of a category, the share of all tokens that targets may be missed by, and the step (as a logarithm) that ends a fit.
+BOUND, MET, STILL = 1e3, 1e-8, 1e-6
+#: Differences below this share of all tokens are rounding.
+NOISE = 1e-11
+#: Rounds at most, in memory and over a stored table, and Newton's steps for a margin; each brings the margins closer to their targets.
+ROUNDS, STORED_ROUNDS, STEPS = 5000, 50, 20
 
 
 @F.arrow_udf(T.StructType().add("n_tokens", T.LongType()).add("profile", T.ArrayType(T.FloatType())))
@@ -79,65 +89,123 @@ def with_topics(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     return model.transform(points).drop("own")
 
 
-def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray], tolerance: float = 1e-7) -> np.ndarray:
+def _factors(tokens: np.ndarray, others: np.ndarray, margin: np.ndarray, target: np.ndarray, factor: np.ndarray, noise: float) -> np.ndarray:
+    """The factor of every category of a margin that meets its target, the other margins' product being ``others``.
+
+    What a category gives is made of straight lines in its factor, so a few of Newton's steps do.
+    """
+    for _ in range(STEPS):
+        rate = others * factor[margin]
+        full = np.bincount(margin, tokens * (rate >= 1), len(target))
+        free = np.bincount(margin, tokens * np.where(rate < 1, rate, 0), len(target))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scale = np.where((target > full) & (free > 0), (target - full) / free, np.where(full + free > target, target / (full + free), 1))
+        scale[np.abs(full + free - target) <= noise] = 1
+        new = np.clip(factor * scale, 1 / BOUND, BOUND)
+        if np.abs(np.log(new / factor)).max(initial=0) <= STILL / 100:
+            return new
+        factor = new
+    return factor
+
+
+def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray:
     """Sampling probability of every cell, by iterative proportional fitting.
 
     ``tokens`` has the tokens of each cell, ``margins`` the category of each cell for every
-    margin, ``targets`` the tokens wanted in each category. No probability exceeds 1:
-    what a full cell cannot give, the others of its category do. Ends when a round
-    over all margins brings them closer to their targets by no more than ``tolerance`` of
-    all tokens. Targets that no probabilities can meet together are met as nearly as that
-    allows; the fit would go round between them for ever otherwise.
+    margin, ``targets`` the tokens wanted in each category. A cell's probability is the product of one factor
+    per margin, or 1 where that is more: what a full cell cannot give, the others of its category do. Each step sets
+    the factors of one margin to what its targets ask for, the best step on a concave function of all factors; as they stay
+    within BOUND, the steps shrink. Ends when all targets are met, no factor moves by more than STILL, or after ROUNDS rounds. Targets that
+    no probabilities can meet together leave some factors at their bound, and the least error that these allow.
     """
-    p = np.full(len(tokens), min(1.0, targets[0].sum() / max(tokens.sum(), 1)))
-    best, least = p, np.inf
-    while True:
-        for margin, target in zip(margins, targets, strict=True):
-            have = np.bincount(margin, tokens * p, len(target))
-            full = (p >= 1) & (have < target)[margin]  # cannot give more
-            given = np.bincount(margin, tokens * full, len(target))
-            scale = (target - given) / np.maximum(have - given, 1e-9)
-            p = np.where(full, 1.0, np.clip(p * scale[margin], 0, 1))
+    total = tokens.sum()
+    start = min(1.0, targets[0].sum() / max(total, 1))
+    factors = [np.ones(len(t)) for t in targets]
+    for _ in range(ROUNDS):
+        before = np.concatenate(factors)
+        for k, (margin, target) in enumerate(zip(margins, targets, strict=True)):
+            others = start * np.prod([f[m] for i, (m, f) in enumerate(zip(margins, factors, strict=True)) if i != k], axis=0)
+            factors[k] = _factors(tokens, others * np.ones(len(tokens)), margin, target, factors[k], NOISE * total)
+        p = np.minimum(1, start * np.prod([f[m] for m, f in zip(margins, factors, strict=True)], axis=0))
         off = sum(np.abs(np.bincount(m, tokens * p, len(t)) - t).sum() for m, t in zip(margins, targets, strict=True))
-        if off >= least - tolerance * tokens.sum():
-            return p if off < least else best
-        best, least = p, off
+        if off <= MET * total or np.abs(np.log(np.concatenate(factors) / before)).max(initial=0) <= STILL:
+            break
+    return p
 
 
-def tempered(tokens: pd.Series, power: float = 0.7) -> pd.Series:
-    """Target shares that lift small categories: each one's tokens to a power under one, scaled to sum to one."""
-    lifted = tokens.clip(lower=0).astype(float) ** power
-    return lifted / max(lifted.sum(), 1e-300)
+def rake_stored(cells: DataFrame, targets: dict[str, DataFrame], start: float) -> DataFrame:
+    """:func:`rake` for any number of cells, in Spark: one aggregate per margin and step, and at most STORED_ROUNDS rounds.
 
-
-def mix(docs: DataFrame, fraction: float = 0.7, targets: dict[str, dict] | None = None, seed: int = 0) -> DataFrame:
+    ``cells`` has a column for every margin, and ``tokens``; ``targets`` has for every margin its categories
+    (a column of its name) and the tokens wanted (``target``). Adds ``probability``.
+    """
+    names = list(targets)
+    rate = F.lit(start) * reduce(mul, (F.col(f"_{n}") for n in names))
+    given = F.col("tokens") * F.least(rate, F.lit(1.0))
+    cells = cells.select("*", *(F.lit(1.0).alias(f"_{n}") for n in names))
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    for _ in range(STORED_ROUNDS):
+        moved = off = 0.0
+        for name in names:
+            factor = F.col(f"_{name}")
+            sums = cells.groupBy(name).agg(F.first(factor).alias("_old"), F.sum(F.when(rate >= 1, F.col("tokens")).otherwise(0)).alias("_full"), F.sum(F.when(rate < 1, given).otherwise(0.0)).alias("_free"))
+            wanted = targets[name].select(F.col(name).alias("_of"), "target")
+            have = F.col("_full") + F.col("_free")
+            scale = F.when(F.abs(have - F.col("target")) <= NOISE * total, 1.0).when((F.col("target") > F.col("_full")) & (F.col("_free") > 0), (F.col("target") - F.col("_full")) / F.col("_free")).when(have > F.col("target"), F.col("target") / have).otherwise(1.0)
+            new = F.greatest(F.lit(1 / BOUND), F.least(F.lit(BOUND), F.col("_old") * scale))
+            steps = small_side(sums.join(wanted, sums[name].eqNullSafe(F.col("_of"))).select("_of", new.alias("_new"), F.abs(F.log(new / F.col("_old"))).alias("_moved")))
+            moved = max(moved, steps.agg(F.max("_moved")).first()[0] or 0.0)
+            joined = cells.join(steps, cells[name].eqNullSafe(steps["_of"]))
+            cells = materialize(joined.withColumn(f"_{name}", F.col("_new")).drop("_of", "_new", "_moved"), "cells")
+        for name in names:
+            sums = cells.groupBy(name).agg(F.sum(given).alias("_given"))
+            wanted = targets[name].select(F.col(name).alias("_of"), "target")
+            off += sums.join(wanted, sums[name].eqNullSafe(F.col("_of"))).agg(F.sum(F.abs(F.col("_given") - F.col("target")))).first()[0] or 0.0
+        if off <= MET * total or moved <= STILL:
+            break
+    return cells.withColumn("probability", F.least(rate, F.lit(1.0))).drop(*(f"_{n}" for n in names))
+
+
+def _wanted(cells: DataFrame, name: str, fraction: float, shares: dict | None) -> DataFrame:
+    """Tokens wanted in each category of a margin (``target``): a fraction of all, by given shares or tempered ones."""
+    sums = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("_tokens"))
+    if shares is None:
+        sums = sums.withColumn("_share", F.pow(F.greatest("_tokens", F.lit(0.0)), F.lit(POWER)))
+    else:
+        kind = cells.schema[name].dataType.simpleString()
+        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items()], f"_of {kind}, _share double")
+        sums = sums.join(given, sums[name].eqNullSafe(given["_of"]), "left").drop("_of")
+    totals = sums.agg(F.sum("_tokens").alias("_all"), F.sum("_share").alias("_shares"))
+    share = F.coalesce("_share", F.lit(0.0)) / (F.lit(1.0) if shares is not None else F.greatest("_shares", F.lit(1e-300)))
+    return materialize(sums.join(F.broadcast(totals)).select(name, (share * fraction * F.col("_all")).alias("target")), "targets")
+
+
+def mix(docs: DataFrame, fraction: float = 0.7, targets: dict[str, dict] | None = None, seed: int = 0, memory_cells: int = MEMORY_CELLS) -> DataFrame:
     """Sample ``docs`` (``doc_id, text, source, lang``) to target shares of sources, languages and topics.
 
     Returns ``doc_id, text_hash, source, lang, topic, n_tokens, probability, sampled`` for
     every row. The sample is expected to hold ``fraction`` of all tokens. ``targets``
     gives the share of every value of ``source`` or ``lang``; where it has none,
-    :func:`tempered` shares are used. Nulls are a category of their own (None).
+    shares that lift small categories are used: each one's tokens to the power POWER. Nulls are a category of their own (None).
     Rows that repeat an id and a text are sampled together; a text without words goes by its
     cell like any other.
     """
     labelled = materialize(with_topics(docs.select("doc_id", "text", "source", "lang")), "topics")
-    cells = labelled.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"))
-    held = cells.limit(MAX_CELLS + 1).toPandas()
-    if len(held) > MAX_CELLS:
-        raise ValueError(f"over {MAX_CELLS} cells; group sources before mixing them")
-    codes, wanted = [], []
-    for name in MARGINS:
-        code, values = pd.factorize(held[name].astype(object), use_na_sentinel=False)
-        total = held["tokens"].groupby(code).sum()
-        share = tempered(total)
-        if targets and name in targets:
-            share = pd.Series([targets[name].get(None if pd.isna(v) else v, 0.0) for v in values], dtype=float)
-        codes.append(code)
-        wanted.append(share.to_numpy() * fraction * held["tokens"].sum())
-    held["probability"] = rake(held["tokens"].to_numpy(float), codes, wanted)
-    spark = docs.sparkSession
-    rates = [tuple(None if pd.isna(v) else v for v in r) for r in held[[*MARGINS, "probability"]].itertuples(index=False)]
-    rates = small_side(spark.createDataFrame(rates, "_source string, _lang string, _topic int, probability double"))
+    cells = materialize(labelled.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    wanted = {name: _wanted(cells, name, fraction, (targets or {}).get(name)) for name in MARGINS}
+    if cells.count() > memory_cells:
+        rates = rake_stored(cells, wanted, fraction)
+    else:
+        held, codes, aims = cells.toPandas(), [], []
+        for name in MARGINS:
+            code, values = pd.factorize(held[name].astype(object), use_na_sentinel=False)
+            aim = {None if pd.isna(r[0]) else r[0]: r[1] for r in wanted[name].collect()}
+            codes.append(code)
+            aims.append(np.array([aim[None if pd.isna(v) else v] for v in values], float))
+        held["probability"] = rake(held["tokens"].to_numpy(float), codes, aims)
+        rows = [tuple(None if pd.isna(v) else v for v in r) for r in held[[*MARGINS, "probability"]].itertuples(index=False)]
+        rates = docs.sparkSession.createDataFrame(rows, "source string, lang string, topic int, probability double")
+    rates = small_side(rates.select(*(F.col(c).alias(f"_{c}") for c in MARGINS), "probability"))
     same = [labelled[c].eqNullSafe(rates[f"_{c}"]) for c in MARGINS]
     draw = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return labelled.join(rates, same).select("doc_id", "text_hash", *MARGINS, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled"))
