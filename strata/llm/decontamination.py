@@ -58,10 +58,9 @@ def _item_windows(items: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``key, n_words, candidate`` for every distinct key: whether it shares a fingerprint with any item.
 
-    Fingerprints ignore the case of all letters, so they miss nothing that
-    exact windows would match.
+    Fingerprints are of the same words as exact windows, so they miss nothing that these would match.
     """
-    words = items.select(_split(F.lower("text")).alias("words"))
+    words = items.select(exact_words(F.col("text")).alias("words"))
     words = words.withColumn("gram", _short_gram(F.col("words"))).where(F.size("words") > 0)
     short = sorted(r[0] for r in words.select("gram").distinct().collect() if r[0])
     first = F.lit(None).cast("array<bigint>")
@@ -70,7 +69,7 @@ def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
     prints = words.select(F.explode(F.when(F.col("gram").isNull(), winnow(F.col("words"))).otherwise(first)).alias("print"))
     prints = small_side(prints.distinct().withColumn("found", F.lit(1)))
 
-    texts = docs.select("key", _split(F.lower("text")).alias("words"))
+    texts = docs.select("key", exact_words(F.col("text")).alias("words"))
     own = winnow(F.col("words"))
     if short:
         own = F.array_distinct(F.concat(own, *(gram_hashes(F.col("words"), gram) for gram in short)))

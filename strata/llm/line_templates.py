@@ -12,12 +12,14 @@ are counted by hash over all documents, so no leaf is ever gathered in one place
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.combine import small_side
 from strata.session import materialize, read_table
@@ -27,12 +29,15 @@ DEPTH, FIXED, SEGMENTS = 3, 5, 4
 #: Where a line is cut into sentences, and the fewest tokens that make a copy if only two documents share them.
 SENTENCE, COPIED = r"(?<=[.!?] )", 8
 
+#: Kinds of templates: a segment of a line, all of it, or words of a sentence.
+SEGMENT, WHOLE, PASSAGE = 0, 1, 2
+
 _DIGIT = re.compile(r"\d")
 _SENTENCE = re.compile(SENTENCE)
 
 
 def templates(line: str) -> list[str]:
-    """The templates that a line may follow; none for lines without tokens.
+    """The templates that a line may follow, that of the whole line first; none for lines without tokens.
 
     A line of fewer than FIXED tokens that all have digits is its own template, as nothing else would be fixed.
     """
@@ -73,7 +78,7 @@ def passages(line: str) -> Iterator[tuple[int, str]]:
 def _line_templates(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, line, sentence, template`` of every line of every text; lines count from 0.
 
-    ``sentence`` is -1 for templates of the whole line. Templates of sentences are odd numbers, others even.
+    ``sentence`` is -1 for templates of the line. The last two bits of a template tell its kind.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +87,8 @@ def _line_templates(docs: DataFrame) -> DataFrame:
             rows: list[list] = [[], [], [], []]
             for i, text in enumerate(batch["text"]):
                 for line, content in enumerate((text.as_py() or "").split("\n")):
-                    found = [(-1, xxhash.xxh3_64_intdigest(t) & ~1) for t in templates(content)]
-                    found += [(k, xxhash.xxh3_64_intdigest(t) | 1) for k, t in passages(content)]
+                    found = [(-1, xxhash.xxh3_64_intdigest(t) & ~3 | (SEGMENT if k else WHOLE)) for k, t in enumerate(templates(content))]
+                    found += [(k, xxhash.xxh3_64_intdigest(t) & ~3 | PASSAGE) for k, t in passages(content)]
                     for sentence, template in found:
                         rows[0].append(i)
                         rows[1].append(line)
@@ -99,43 +104,61 @@ def _line_templates(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(parse, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, line int, sentence int, template bigint")
 
 
+@F.arrow_udf(T.StringType())
+def _rest(texts: pa.Array, lines: pa.Array, parts: pa.Array) -> pa.Array:
+    """Texts without the given lines, and without sentences of others (line and sentence, each counted from 0)."""
+    out = []
+    for text, gone, copied in zip(texts.to_pylist(), lines.to_pylist(), parts.to_pylist(), strict=True):
+        if text is None or gone is None:
+            out.append(text)
+            continue
+        whole, cut = set(gone), defaultdict(set)
+        for part in copied:
+            cut[part["line"]].add(part["sentence"])
+        kept = []
+        for i, line in enumerate(text.split("\n")):
+            if i not in whole and i in cut:
+                line = "".join(x for k, x in enumerate(_SENTENCE.split(line)) if k not in cut[i]).rstrip(" ")
+                if not line:
+                    continue
+            if i not in whole:
+                kept.append(line)
+        out.append("\n".join(kept) if kept else None)
+    return pa.array(out, pa.string())
+
+
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     """``docs`` (``doc_id, text`` and others) without lines whose template recurs in ``min_docs`` documents or more.
 
-    Sentences that are copied word by word go from the second document on, also from within
-    lines. The first of these documents, by ``doc_id`` and text, keeps its lines, so that one copy
-    stays. Adds ``n_dropped`` (int, replacing a column of that name), the lines that are gone in whole; the text of a document
-    may become empty, its row stays. Null texts stay null, and rows that repeat an id and
-    a text are one document.
+    Sentences that are copied word by word go from the second document on, also from within lines. The first of a template's
+    documents, by ``doc_id`` and text, keeps its line; so does the first that has all of a line that recurs, whatever
+    else its parts are like. One copy of every text stays so. Adds ``n_dropped`` (int, replacing a
+    column of that name), the lines that are gone in whole; the text of a document may become empty, its row stays. Null texts
+    stay null, and rows that repeat an id and a text are one document.
     """
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    kind = F.col("template").bitwiseAND(F.lit(3))
+    enough = F.when(kind == SEGMENT, F.lit(min_docs)).otherwise(F.lit(2))
     lines = materialize(_line_templates(docs), "lines")
-    enough = F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, F.lit(2)).otherwise(F.lit(min_docs))
-    once = lines.select("template", own.alias("doc"))
-    counted = once.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
-    several = materialize(counted.where((F.col("n") >= enough) & (F.col("first") != F.col("last"))).select("template", "first"), "templates")
-    several = small_side(several)
-    hits = materialize(lines.join(several, "template").select("template", "first", own.alias("doc"), "line", "sentence"), "recurring")
-    spread = hits.select("template", "doc").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
-    out = hits.join(small_side(spread.select("template")), "template").where("doc <> first")
-    whole, part = F.col("sentence") < 0, F.struct("line", "sentence")
-    dropped = out.groupBy("doc").agg(F.collect_set(F.when(whole, F.col("line"))).alias("_lines"), F.collect_set(F.when(~whole, part)).alias("_parts"))
-    dropped = small_side(dropped.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text_hash").alias("_text"), "_lines", "_parts"))
-    found = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_text"]), "left")
-    lines_of = F.split(docs["text"], "\n")
-    gone = lambda i: F.transform(F.filter("_parts", lambda p: p["line"] == i), lambda p: p["sentence"])
-
-    def rest(line: Column, i: Column) -> Column:
-        """What stays of a line; null if nothing does."""
-        left = F.filter(F.split(line, SENTENCE), lambda _, k: ~F.array_contains(gone(i), k))
-        text = F.rtrim(F.array_join(left, ""))
-        return F.when(F.array_contains("_lines", i), None).when(F.size(gone(i)) == 0, line).when(text != "", text)
-
-    kept = F.filter(F.transform(lines_of, rest), lambda line: line.isNotNull())
-    text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(F.array_join("_kept", "\n"))
-    found = found.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "n_dropped"]
-    return found.select(*columns, F.when(F.col("_lines").isNull(), 0).otherwise(F.size(lines_of) - F.size("_kept")).alias("n_dropped"))
+    # Most templates are found once; these go before any documents are compared.
+    often = lines.groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough).select("template")
+    hits = materialize(lines.join(small_side(often), "template"), "recurring").withColumn("doc", own)
+    spread = hits.select("template", "doc").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"))
+    found = hits.join(small_side(spread.where(F.col("n") >= enough)), "template")
+    first, line, part = F.col("doc") == F.col("first"), F.col("line"), F.struct("line", "sentence")
+    recurs = (kind != PASSAGE) & (F.col("n") >= min_docs) & ~first
+    gone = found.groupBy("doc").agg(
+        F.collect_set(F.when(recurs, line)).alias("_gone"),
+        F.collect_set(F.when((kind == WHOLE) & first, line)).alias("_first"),
+        F.collect_set(F.when((kind == PASSAGE) & ~first, part)).alias("_parts"),
+    )
+    gone = gone.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text_hash").alias("_text"), F.array_except("_gone", "_first").alias("_lines"), "_parts")
+    gone = small_side(gone.where((F.size("_lines") > 0) | (F.size("_parts") > 0)))
+    joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_text"]), "left")
+    joined = joined.withColumn("_kept", _rest(docs["text"], "_lines", "_parts"))
+    count = lambda text: F.when(text.isNull(), 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1)
+    columns = [F.when(docs["text"].isNotNull(), F.coalesce("_kept", F.lit(""))).alias(c) if c == "text" else docs[c] for c in docs.columns if c != "n_dropped"]
+    return joined.select(*columns, (count(docs["text"]) - count(F.col("_kept"))).cast("int").alias("n_dropped"))
 
 
 def document_line_dedup(spark: SparkSession, root: str) -> DataFrame:

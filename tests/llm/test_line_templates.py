@@ -19,7 +19,12 @@ def expected(rows: list, min_docs: int = 3) -> dict:
             holders[t].append(doc)
     out = {}
     for doc in docs:
-        gone = lambda line, doc=doc: any(len(holders[t]) >= min_docs and holders[t][0] != doc for t in line_templates.templates(line))
+
+        def gone(line, doc=doc):
+            found = line_templates.templates(line)
+            first = any(len(holders[t]) > 1 and holders[t][0] == doc for t in found[:1])
+            return not first and any(len(holders[t]) >= min_docs and holders[t][0] != doc for t in found)
+
         lines = (doc[1] or "").split("\n")
         kept = []
         for line in (x for x in lines if not gone(x)):
@@ -60,6 +65,14 @@ def test_short_lines_that_recur(spark):
     assert [r.text for r in got] == [rows[0][1], "b own\n1", "c own\n2", "d own\n3"]
 
 
+def test_one_copy_stays_of_every_line(spark):
+    """Made-up notices: an earlier document has a line with one segment of a line that three others share."""
+    shared = "a b c one two three four five six seven eight nine ten"
+    rows = [(1, "a b c one two three four five other words stand right here"), *((i, f"{shared}\n{'xyz'[i - 2]} {i}") for i in (2, 3, 4))]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_dropped for r in got] == [0, 0, 1, 1]
+
+
 def test_passage_copied_into_another_line(spark):
     """Two made-up documents share a passage that starts in mid-line in one of them."""
     passage = "The old mill by the river was closed in the spring of that year. Nobody knew why. Its wheel still turned whenever the water was high enough."
