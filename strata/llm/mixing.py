@@ -40,7 +40,7 @@ BOUND, MET, STILL = 1e3, 1e-8, 1e-6
 #: Differences below this share of all tokens are rounding.
 NOISE = 1e-11
 #: Rounds at most, in memory and over a stored table, and Newton's steps for a margin; each brings the margins closer to their targets.
-ROUNDS, STORED_ROUNDS, STEPS = 5000, 50, 20
+ROUNDS, WATCHED, STORED_ROUNDS, STEPS = 5000, 50, 50, 20
 
 
 @F.arrow_udf(T.StructType().add("n_tokens", T.LongType()).add("profile", T.ArrayType(T.FloatType())))
@@ -115,13 +115,19 @@ def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray
     margin, ``targets`` the tokens wanted in each category. A cell's probability is the product of one factor
     per margin, or 1 where that is more: what a full cell cannot give, the others of its category do. Each step sets
     the factors of one margin to what its targets ask for, the best step on a concave function of all factors; as they stay
-    within BOUND, the steps shrink. Ends when all targets are met, no factor moves by more than STILL, or after ROUNDS rounds. Targets that
+    within BOUND, the steps shrink. Ends when all targets are met, no factor moves by more than STILL, the error has not fallen by a hundredth in
+    WATCHED rounds, or after ROUNDS rounds. Targets that
     no probabilities can meet together leave some factors at their bound, and the least error that these allow.
     """
     total = tokens.sum()
     start = min(1.0, targets[0].sum() / max(total, 1))
     factors = [np.ones(len(t)) for t in targets]
-    for _ in range(ROUNDS):
+    off, marked = np.inf, np.inf
+    for n in range(ROUNDS):
+        if n % WATCHED == 0:
+            if n > WATCHED and off > 0.99 * marked:
+                break
+            marked = off
         before = np.concatenate(factors)
         for k, (margin, target) in enumerate(zip(margins, targets, strict=True)):
             others = start * np.prod([f[m] for i, (m, f) in enumerate(zip(margins, factors, strict=True)) if i != k], axis=0)
