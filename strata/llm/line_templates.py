@@ -12,7 +12,6 @@ are counted by hash over all documents, so no leaf is ever gathered in one place
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -76,49 +75,64 @@ def passages(line: str) -> Iterator[tuple[int, str]]:
 
 
 def _line_templates(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, line, sentence, template`` of every line of every text; lines count from 0.
+    """``doc_id, text_hash, place, template, again`` of every line of every text.
 
-    ``sentence`` is -1 for templates of the line. The last two bits of a template tell its kind.
+    ``place`` is the number of the line from 0, or for a sentence, its number in the line more than the line's first
+    character. The last two bits of a template tell its kind; ``again`` marks one that the text had before.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_hash", "line", "sentence", "template"]
+        names = ["doc_id", "text_hash", "place", "template", "again"]
+        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            rows: list[list] = [[], [], [], []]
-            for i, text in enumerate(batch["text"]):
-                for line, content in enumerate((text.as_py() or "").split("\n")):
-                    found = [(-1, xxhash.xxh3_64_intdigest(t) & ~3 | (SEGMENT if k else WHOLE)) for k, t in enumerate(templates(content))]
-                    found += [(k, xxhash.xxh3_64_intdigest(t) & ~3 | PASSAGE) for k, t in passages(content)]
-                    for sentence, template in found:
-                        rows[0].append(i)
-                        rows[1].append(line)
-                        rows[2].append(sentence)
-                        rows[3].append(template - (1 << 63))
-                if len(rows[0]) > 200_000 or i == batch.num_rows - 1:
-                    at = pa.array(rows[0], pa.int32())
-                    columns = [batch["doc_id"].take(at), batch["text_hash"].take(at), *(pa.array(x, t) for x, t in zip(rows[1:], (pa.int32(), pa.int32(), pa.int64()), strict=True))]
+            at, places, found, again = [], [], [], []
+            for i, text in enumerate(batch["text"].to_pylist()):
+                start, seen = 0, len(found)
+                for line, content in enumerate((text or "").split("\n")):
+                    kind = WHOLE
+                    for t in templates(content):
+                        places.append(line)
+                        found.append((digest(t) & ~3 | kind) - (1 << 63))
+                        kind = SEGMENT
+                    for k, t in passages(content):
+                        places.append(start + k)
+                        found.append((digest(t) & ~3 | PASSAGE) - (1 << 63))
+                    start += len(content) + 1
+                own = found[seen:]
+                known = set(own)
+                at += [i] * len(own)
+                if len(known) == len(own):
+                    again += [False] * len(own)
+                else:
+                    for t in own:
+                        again.append(t not in known)
+                        known.discard(t)
+                if len(at) > 200_000 or i == batch.num_rows - 1:
+                    rows = pa.array(at, pa.int32())
+                    columns = [batch["doc_id"].take(rows), batch["text_hash"].take(rows), pa.array(places, pa.int32()), pa.array(found, pa.int64()), pa.array(again, pa.bool_())]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
-                    rows = [[], [], [], []]
+                    at, places, found, again = [], [], [], []
 
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return source.mapInArrow(parse, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, line int, sentence int, template bigint")
+    return source.mapInArrow(parse, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, place int, template bigint, again boolean")
 
 
 @F.arrow_udf(T.StringType())
 def _rest(texts: pa.Array, lines: pa.Array, parts: pa.Array) -> pa.Array:
-    """Texts without the given lines, and without sentences of others (line and sentence, each counted from 0)."""
+    """Texts without the given lines, and without sentences of others, both by their place."""
     out = []
     for text, gone, copied in zip(texts.to_pylist(), lines.to_pylist(), parts.to_pylist(), strict=True):
         if text is None or gone is None:
             out.append(text)
             continue
-        whole, cut = set(gone), defaultdict(set)
-        for part in copied:
-            cut[part["line"]].add(part["sentence"])
-        kept = []
+        whole, cut, kept, end = set(gone), sorted(copied, reverse=True), [], 0
         for i, line in enumerate(text.split("\n")):
-            if i not in whole and i in cut:
-                line = "".join(x for k, x in enumerate(_SENTENCE.split(line)) if k not in cut[i]).rstrip(" ")
+            start, end = end, end + len(line) + 1
+            places = set()
+            while cut and cut[-1] < end:
+                places.add(cut.pop() - start)
+            if i not in whole and places:
+                line = "".join(x for k, x in enumerate(_SENTENCE.split(line)) if k not in places).rstrip(" ")
                 if not line:
                     continue
             if i not in whole:
@@ -141,16 +155,16 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     enough = F.when(kind == SEGMENT, F.lit(min_docs)).otherwise(F.lit(2))
     lines = materialize(_line_templates(docs), "lines")
     # Most templates are found once; these go before any documents are compared.
-    often = lines.groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough).select("template")
-    hits = materialize(lines.join(small_side(often), "template"), "recurring").withColumn("doc", own)
+    often = lines.where("not again").groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough).select("template")
+    hits = materialize(lines.drop("again").join(small_side(often), "template"), "recurring").withColumn("doc", own)
     spread = hits.select("template", "doc").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"))
     found = hits.join(small_side(spread.where(F.col("n") >= enough)), "template")
-    first, line, part = F.col("doc") == F.col("first"), F.col("line"), F.struct("line", "sentence")
+    first, place = F.col("doc") == F.col("first"), F.col("place")
     recurs = (kind != PASSAGE) & (F.col("n") >= min_docs) & ~first
     gone = found.groupBy("doc").agg(
-        F.collect_set(F.when(recurs, line)).alias("_gone"),
-        F.collect_set(F.when((kind == WHOLE) & first, line)).alias("_first"),
-        F.collect_set(F.when((kind == PASSAGE) & ~first, part)).alias("_parts"),
+        F.collect_set(F.when(recurs, place)).alias("_gone"),
+        F.collect_set(F.when((kind == WHOLE) & first, place)).alias("_first"),
+        F.collect_set(F.when((kind == PASSAGE) & ~first, place)).alias("_parts"),
     )
     gone = gone.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text_hash").alias("_text"), F.array_except("_gone", "_first").alias("_lines"), "_parts")
     gone = small_side(gone.where((F.size("_lines") > 0) | (F.size("_parts") > 0)))
