@@ -17,10 +17,10 @@ import re
 
 from pyspark.sql import SparkSession
 
-from strata.plans import customers, flights, incremental, network, roster, steps
+from strata.plans import customers, flight_analysis, flights, incremental, network, roster, steps
 from strata.sources.files import load_landing
 
-MODULES = [flights, customers, roster, network, incremental, steps]
+MODULES = [flight_analysis, flights, customers, roster, network, incremental, steps]
 
 
 def jobs() -> dict:
