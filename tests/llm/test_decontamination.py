@@ -85,3 +85,11 @@ def test_sample_documents(spark):
         n, hit, ids, bad = want[r.doc_id]
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         assert (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) == (n, hit, len(ids), digest, bad)
+
+
+def test_case_of_letters_that_depends_on_what_follows(spark):
+    """Sixteen made-up Greek words in capitals that end in a sigma, divided by spaces in the item and by dots in the text."""
+    greek = [f"{a}{b}ΟΣ" for a in "ΑΒΓΔ" for b in "ΚΛΜΝ"]
+    docs = spark.createDataFrame([(1, ".".join(greek))], "doc_id long, text string")
+    items = spark.createDataFrame([("i", " ".join(greek))], "item_id string, text string")
+    assert got(decontamination.contamination(docs, items)) == {1: (16, 16, ("i",), True)}
