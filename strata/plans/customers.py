@@ -32,7 +32,7 @@ from strata.sources.landing import (
     trusted_triples,
 )
 from strata.sources.sinks import append_table, format_records, write_text
-from strata.sources.versioned import next_version, read_changes, write_changes
+from strata.sources.versioned import last_batch, read_batches, write_batch
 
 # Declared schema of the refined customer table.
 REFINED_SCHEMA = T.StructType(
@@ -120,12 +120,12 @@ def current_customers_of(rows: DataFrame) -> DataFrame:
 
 def store_customer_changes(rows: DataFrame, table_path: str, batch_id: int) -> None:
     """Store the customers that delivered rows insert or update, as changes of the current customer table."""
-    write_changes(customer_states(rows), table_path, batch_id, CURRENT_STATE_SCHEMA, latest_states)
+    write_batch(latest_states(customer_states(rows)), table_path, batch_id)
 
 
 def read_current_customers(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored current customer table: the latest delivery of every customer."""
-    return read_changes(spark, table_path, CURRENT_STATE_SCHEMA, latest_states).select(*CURRENT_COLUMNS)
+    return latest_states(read_batches(spark, table_path, CURRENT_STATE_SCHEMA)).select(*CURRENT_COLUMNS)
 
 
 def upsert_current_table(rows: DataFrame, table_path: str) -> DataFrame:
@@ -136,7 +136,7 @@ def upsert_current_table(rows: DataFrame, table_path: str) -> DataFrame:
     Returns the current rows.
     """
     spark = rows.sparkSession
-    store_customer_changes(rows, table_path, next_version(spark, table_path))
+    store_customer_changes(rows, table_path, last_batch(read_batches(spark, table_path, CURRENT_STATE_SCHEMA)) + 1)
     return read_current_customers(spark, table_path)
 
 

@@ -1,18 +1,14 @@
 """Restartable loads of newly delivered files over the landing tables.
 
 A run applies all files that are not applied yet, in one batch, or in batches of
-a given number of files in ``received_at, drop_file`` order. Every output of batch ``n``,
-the list of its files included, lives in a folder ``.../batch=n`` of its own, which a retry of
-the same batch overwrites. One row in ``commits``, written last, makes the batch
-count. So a stop at any point followed by a restart applies every file exactly
-once: uncommitted outputs are replaced and never read, committed files are never
-picked again.
-
-Small state tables (the delay report) are versioned by batch, copy on write:
-batch ``n`` reads version ``n-1`` and writes version ``n``. Large ones (the
-flights and refined customer tables) store each batch's rows as a delta and
-are merged on read with an idempotent keyed aggregate, with a compacted base
-every few batches, so no batch rewrites the whole table.
+a given number of files in ``received_at, drop_file`` order. Every output is a Parquet
+table partitioned by batch, and the list of applied files is one of them. Batch ``n`` writes its
+partition of each, the list of its files last, which makes the batch count. So a
+stop at any point followed by a restart applies every file exactly once: outputs of a
+batch without a file list are never read and replaced by the retry.
+
+A batch stores only what its own files say. Readers add the batches up: counts are
+summed, keyed rows reduced to the latest (or earliest) per key.
 """
 
 from __future__ import annotations
@@ -21,39 +17,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.operators.aggregates import dedup_by_key
-from strata.operators.combine import small_side
 from strata.plans.customers import REFINED_SCHEMA, valid_zip_triples
 from strata.plans.flights import delay_report_of, flights_latest_of
 from strata.session import materialize, new_work_path, read_table
 from strata.sources.landing import DELIVERY_ORDER, TRIPLE_FIELDS, flight_rows, parse_trusted_lines
+from strata.sources.versioned import last_batch, read_batches, write_batch
 
-COMMIT_SCHEMA = "batch bigint, compacted boolean"
-LEDGER_SCHEMA = "drop_file string, first_at timestamp_ntz, received_at timestamp_ntz, batch bigint"
+#: A longer list of a batch's files is joined by a shuffle.
+MAX_BROADCAST_FILES, MAX_BROADCAST_BYTES = 200_000, 32 << 20
+LEDGER_SCHEMA = "drop_file string, first_at timestamp_ntz, received_at timestamp_ntz"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _commits(spark: SparkSession, state_root: str) -> DataFrame:
-    return _read_or_empty(spark, f"{state_root}/commits", COMMIT_SCHEMA)
-
-
-def last_committed_batch(spark: SparkSession, state_root: str) -> int:
-    """Number of the last committed batch, 0 before the first."""
-    return int(_commits(spark, state_root).agg(F.max("batch")).first()[0] or 0)
+def read_ledger(spark: SparkSession, state_root: str) -> DataFrame:
+    """Files applied so far, with their ``batch`` (none before the first)."""
+    return read_batches(spark, f"{state_root}/files", LEDGER_SCHEMA)
 
 
-def read_ledger(spark: SparkSession, state_root: str) -> DataFrame:
-    """Files applied by committed batches (empty before the first commit)."""
-    files = _read_or_empty(spark, f"{state_root}/files", LEDGER_SCHEMA)
-    return files.where(F.col("batch") <= last_committed_batch(spark, state_root))
+def read_state(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
+    """Rows of the output ``name`` that finished batches stored."""
+    stored = read_batches(spark, f"{state_root}/{name}", schema)
+    return stored.where(F.col("batch") <= last_batch(read_ledger(spark, state_root))).drop("batch")
 
 
 def delivered_files(lines: DataFrame) -> DataFrame:
@@ -67,85 +52,40 @@ def next_files(files: DataFrame, ledger: DataFrame, files_per_batch: int | None
     return pending if files_per_batch is None else pending.orderBy("received_at", "drop_file").limit(files_per_batch)
 
 
-def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of ``files``; their range of delivery times lets the scan skip the rest of the table."""
-    first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in files.agg(F.min("first_at"), F.max("received_at")).first())
-    return lines.where(F.col("received_at").between(first, last)).join(small_side(files.select("drop_file")), "drop_file", "left_semi")
-
-
 def run_batches(
     spark: SparkSession,
     lines: DataFrame,
     state_root: str,
-    apply_batch: Callable[[int, DataFrame], bool | None],
+    apply_batch: Callable[[int, DataFrame], None],
     files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> int:
     """Apply the files of ``lines`` that are not applied yet; returns the number of batches.
 
-    ``apply_batch(n, batch_lines)`` writes every output of batch ``n`` and tells whether it
-    stored a compacted base; the batch is committed afterwards. By default the whole
-    backlog is one batch, so the table is scanned once however many files wait.
-    ``max_batches`` stops early, as a stop between runs would.
+    ``apply_batch(n, batch_lines)`` writes every output of batch ``n``; the list of its
+    files follows. By default the whole backlog is one batch, so the table is
+    scanned once however many files wait. The range of delivery times of a batch lets the scan skip
+    the rest of the table. ``max_batches`` stops early, as a stop between runs would.
     """
     files = materialize(delivered_files(lines), "delivered-files")
-    done, batch = 0, last_committed_batch(spark, state_root) + 1
+    done, batch = 0, last_batch(read_ledger(spark, state_root)) + 1
     while max_batches is None or done < max_batches:
-        chosen = next_files(files, read_ledger(spark, state_root), files_per_batch)
-        path = f"{state_root}/files/batch={batch}"
-        chosen.write.mode("overwrite").parquet(path)
-        chosen = spark.read.schema(chosen.schema).parquet(path)
-        if chosen.isEmpty():
+        chosen = materialize(next_files(files, read_ledger(spark, state_root), files_per_batch), "next-files")
+        first, last, count, size = chosen.agg(
+            F.min("first_at").cast("string"), F.max("received_at").cast("string"), F.count(F.lit(1)), F.sum(F.octet_length("drop_file"))
+        ).first()
+        if not count:
             break
-        compacted = bool(apply_batch(batch, lines_of(lines, chosen)))
-        spark.createDataFrame([(batch, compacted)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_root}/commits")
+        names = chosen.select("drop_file")
+        if count <= MAX_BROADCAST_FILES and (size or 0) <= MAX_BROADCAST_BYTES:
+            names = F.broadcast(names)
+        within = F.col("received_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+        apply_batch(batch, lines.where(within).join(names, "drop_file", "left_semi"))
+        write_batch(chosen, f"{state_root}/files", batch)
         done, batch = done + 1, batch + 1
     return done
 
 
-def read_version(spark: SparkSession, state_root: str, name: str, schema: str, batch: int | None = None) -> DataFrame:
-    """The state table ``name`` as of ``batch`` (default: the last committed; empty before any)."""
-    if batch is None:
-        batch = last_committed_batch(spark, state_root)
-    if batch == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{state_root}/{name}/batch={batch}")
-
-
-def read_merged(
-    spark: SparkSession, state_root: str, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None
-) -> DataFrame:
-    """The state table ``name`` as of batch ``upto`` (default: the last committed).
-
-    The table is the last compacted base that a committed batch stored, plus the deltas
-    of later batches, combined by ``merge``, an idempotent keyed aggregate.
-    """
-    last = last_committed_batch(spark, state_root) if upto is None else upto
-    if last == 0:
-        return spark.createDataFrame([], schema)
-    bases = _commits(spark, state_root).where(F.col("compacted") & (F.col("batch") <= last))
-    base = int(bases.agg(F.max("batch")).first()[0] or 0)
-    paths = [f"{state_root}/{name}/base/batch={base}"] if base else []
-    paths += [f"{state_root}/{name}/delta/batch={b}" for b in range(base + 1, last + 1)]
-    return merge(spark.read.schema(schema).parquet(*paths))
-
-
-def store_delta(
-    df: DataFrame, state_root: str, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], batch: int, compact_every: int
-) -> bool:
-    """Store one batch's rows of the state table ``name`` (a retry overwrites them).
-
-    Every ``compact_every``-th batch also merges the last base and the deltas since
-    into a new base, and returns True.
-    """
-    df.write.mode("overwrite").parquet(f"{state_root}/{name}/delta/batch={batch}")
-    if batch % compact_every:
-        return False
-    merged = read_merged(df.sparkSession, state_root, name, schema, merge, upto=batch)
-    merged.write.mode("overwrite").parquet(f"{state_root}/{name}/base/batch={batch}")
-    return True
-
-
 # --------------------------------------------------------- delay report
 
 REPORT_SCHEMA = "airport string, delay_count bigint, delay_total bigint"
@@ -154,23 +94,21 @@ REPORT_SCHEMA = "airport string, delay_count bigint, delay_total bigint"
 def update_delay_report(
     spark: SparkSession, source: str, state_root: str, files_per_batch: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
-    """Merge each new file's positive-delay counts into the delay report table.
-
-    Counts of existing airports are added to, new airports inserted. Returns
-    the report as of the last committed batch.
-    """
+    """Add each new file's positive-delay counts to the delay report; returns the report over all finished batches."""
     lines = read_table(spark, source, "flight_lines")
 
     def apply(batch: int, batch_lines: DataFrame) -> None:
-        prev = read_version(spark, state_root, "report", REPORT_SCHEMA, batch - 1)
-        fresh = delay_report_of(flight_rows(batch_lines))
-        merged = prev.unionByName(fresh).groupBy("airport").agg(
-            F.sum("delay_count").cast("bigint").alias("delay_count"), F.sum("delay_total").cast("bigint").alias("delay_total")
-        )
-        merged.write.mode("overwrite").parquet(f"{state_root}/report/batch={batch}")
+        write_batch(delay_report_of(flight_rows(batch_lines)), f"{state_root}/report", batch)
 
     run_batches(spark, lines, state_root, apply, files_per_batch, max_batches)
-    return read_version(spark, state_root, "report", REPORT_SCHEMA)
+    return read_report(spark, state_root)
+
+
+def read_report(spark: SparkSession, state_root: str) -> DataFrame:
+    """The delay report over all finished batches."""
+    return read_state(spark, state_root, "report", REPORT_SCHEMA).groupBy("airport").agg(
+        F.sum("delay_count").cast("bigint").alias("delay_count"), F.sum("delay_total").cast("bigint").alias("delay_total")
+    )
 
 
 def delay_report_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -190,28 +128,20 @@ FLIGHTS_SCHEMA = (
 
 
 def upsert_flights(
-    spark: SparkSession,
-    source: str,
-    state_root: str,
-    files_per_batch: int | None = None,
-    max_batches: int | None = None,
-    compact_every: int = 10,
+    spark: SparkSession, source: str, state_root: str, files_per_batch: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """Merge each new file's flight rows into a table keyed by record_id, later deliveries winning.
 
-    Each batch stores its own latest row per record; the table is the
-    latest row per record over the compacted base and later batches (a
-    ``max_by`` over the delivery order), so re-applying a file changes
-    nothing and no batch rewrites the whole table.
+    Each batch stores its own latest row per record, and the table is the latest of
+    those (a ``max_by`` over the delivery order), so re-applying a file changes nothing.
     """
     lines = read_table(spark, source, "flight_lines")
 
-    def apply(batch: int, batch_lines: DataFrame) -> bool:
-        latest = flights_latest_of(flight_rows(batch_lines))
-        return store_delta(latest, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of, batch, compact_every)
+    def apply(batch: int, batch_lines: DataFrame) -> None:
+        write_batch(flights_latest_of(flight_rows(batch_lines)), f"{state_root}/flights", batch)
 
     run_batches(spark, lines, state_root, apply, files_per_batch, max_batches)
-    return read_merged(spark, state_root, "flights", FLIGHTS_SCHEMA, flights_latest_of)
+    return flights_latest_of(read_state(spark, state_root, "flights", FLIGHTS_SCHEMA))
 
 
 def flights_upsert_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -228,12 +158,6 @@ REFINED_STATE_SCHEMA = (
 )
 
 
-def committed_layer(spark: SparkSession, state_root: str, layer: str) -> DataFrame:
-    """Rows of a layer written by committed batches only."""
-    stored = spark.read.parquet(f"{state_root}/{layer}")
-    return stored.where(F.col("batch") <= last_committed_batch(spark, state_root)).drop("batch")
-
-
 def load_customer_layers(
     spark: SparkSession, source: str, state_root: str, files_per_batch: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
@@ -246,28 +170,23 @@ def load_customer_layers(
     """
     lines = read_table(spark, source, "customer_lines")
 
-    def apply(batch: int, batch_lines: DataFrame) -> bool:
-        part = f"batch={batch}"
+    def store(df: DataFrame, layer: str, batch: int) -> DataFrame:
+        write_batch(df, f"{state_root}/{layer}", batch)
+        return read_batches(spark, f"{state_root}/{layer}", df.schema).where(F.col("batch") == batch).drop("batch")
+
+    def apply(batch: int, batch_lines: DataFrame) -> None:
         data = batch_lines.where(F.col("line_no") != 1).select("drop_file", "line_no", "received_at", "line")
-        data.write.mode("overwrite").parquet(f"{state_root}/transient/{part}")
-        transient = spark.read.parquet(f"{state_root}/transient/{part}")
-        transient.write.mode("overwrite").parquet(f"{state_root}/raw/{part}")
-        raw = spark.read.parquet(f"{state_root}/raw/{part}")
+        raw = store(store(data, "transient", batch), "raw", batch)
         judged = parse_trusted_lines(raw).where(F.col("kind").isin("triple", "quarantine"))
-        judged.where(F.col("kind") == "triple").select("drop_file", "line_no", "received_at", *TRIPLE_FIELDS).write.mode(
-            "overwrite"
-        ).parquet(f"{state_root}/trusted/{part}")
-        judged.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line").write.mode("overwrite").parquet(
-            f"{state_root}/quarantine/{part}"
-        )
-        trusted = spark.read.parquet(f"{state_root}/trusted/{part}")
-        fresh = valid_zip_triples(trusted).select(
+        store(judged.where(F.col("kind") == "quarantine").select("drop_file", "line_no", "line"), "quarantine", batch)
+        triples = judged.where(F.col("kind") == "triple").select("drop_file", "line_no", "received_at", *TRIPLE_FIELDS)
+        fresh = valid_zip_triples(store(triples, "trusted", batch)).select(
             "customer_id", "customer_unique_id", F.col("zip_value").alias("zip_code"), *DELIVERY_ORDER
         )
-        return store_delta(_earliest(fresh), state_root, "refined", REFINED_STATE_SCHEMA, _earliest, batch, compact_every=10)
+        write_batch(_earliest(fresh), f"{state_root}/refined", batch)
 
     run_batches(spark, lines, state_root, apply, files_per_batch, max_batches)
-    refined = read_merged(spark, state_root, "refined", REFINED_STATE_SCHEMA, _earliest)
+    refined = _earliest(read_state(spark, state_root, "refined", REFINED_STATE_SCHEMA))
     return refined.select(*[f.name for f in REFINED_SCHEMA.fields])
 
 

@@ -6,17 +6,16 @@ it) and then records ``n`` in ``<path>/_versions``. Readers take the highest
 recorded version, so a half-written version is never read, and a job never
 overwrites the table it is reading.
 
-A large keyed table is better kept as changes: each write stores only its own rows,
-readers merge them, and every few writes they are compacted into a base. Such a table
-is written with :func:`write_changes` and read with :func:`read_changes`.
+A large keyed table is better kept as one Parquet table partitioned by batch
+(:func:`write_batch`, :func:`read_batches`): each write stores only its own rows, and
+readers take the latest row per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -43,51 +42,22 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(f"{path}/_versions")
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    latest = latest_version(spark, path)
-    return 1 if latest is None else latest + 1
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``df`` as the partition ``batch_id`` of the table at ``path``; a retry replaces that partition alone."""
+    rows = df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
-def _recorded(spark: SparkSession, path: str) -> list[int]:
+def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All rows of a table written by :func:`write_batch`, with their ``batch``; none before the first write."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    whole = StructType([*fields, StructField("batch", LongType())])
     try:
-        rows = spark.read.schema("batch bigint").parquet(path).distinct().collect()
+        return spark.read.schema(whole).parquet(path)
     except AnalysisException:
-        return []
-    return sorted(r[0] for r in rows)
-
-
-def _change_folders(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
-    """Folders that make up the table: the last committed base and the changes committed since."""
-    batches = [b for b in _recorded(spark, f"{path}/_versions") if before is None or b < before]
-    base = max(set(_recorded(spark, f"{path}/_bases")) & set(batches), default=None)
-    held = [] if base is None else [f"{path}/base/batch={base}"]
-    return held + [f"{path}/changes/batch={b}" for b in batches if base is None or b > base]
+        return spark.createDataFrame([], whole)
 
 
-def read_changes(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The table that the committed changes add up to, or an empty table of ``schema``.
-
-    ``merge`` is an idempotent keyed aggregate, which every stored part has been through already.
-    """
-    folders = _change_folders(spark, path)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    parts = spark.read.schema(schema).parquet(*folders)
-    return parts if len(folders) == 1 else merge(parts)
-
-
-def write_changes(
-    df: DataFrame, path: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 10
-) -> None:
-    """Store the rows of ``df`` as the changes of ``batch_id`` and record it; a retry overwrites them.
-
-    After ``compact_every`` changes since the last base, all are merged into a new one.
-    """
-    spark = df.sparkSession
-    merge(df).write.mode("overwrite").parquet(f"{path}/changes/batch={batch_id}")
-    folders = [*_change_folders(spark, path, before=batch_id), f"{path}/changes/batch={batch_id}"]
-    recorded = spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1)
-    if len(folders) > compact_every:
-        merge(spark.read.schema(schema).parquet(*folders)).write.mode("overwrite").parquet(f"{path}/base/batch={batch_id}")
-        recorded.write.mode("append").parquet(f"{path}/_bases")
-    recorded.write.mode("append").parquet(f"{path}/_versions")
+def last_batch(batches: DataFrame) -> int:
+    """The highest ``batch``, 0 if there is none."""
+    return int(batches.agg(F.max("batch")).first()[0] or 0)

@@ -51,7 +51,7 @@ def test_resumable_layers_hold_each_line_once(spark, scratch):
     refined = incremental.load_customer_layers(spark, scratch, state, files_per_batch=1)
     data_lines = sorted((f, n, l) for f, n, l, _ in rows if n != 1)
     for layer in ["transient", "raw"]:
-        stored = incremental.committed_layer(spark, state, layer)
+        stored = incremental.read_state(spark, state, layer, "drop_file string, line_no int, line string")
         assert sorted(map(tuple, stored.select("drop_file", "line_no", "line").collect())) == data_lines
     batch_refined = customers.run_layered_load(spark, scratch, f"{scratch}/once", "refined_resume_check")
     assert sorted(map(tuple, refined.collect())) == sorted(map(tuple, batch_refined.collect()))
@@ -89,15 +89,13 @@ def test_current_table_upsert_is_idempotent_and_batch_independent(spark, scratch
     assert got == {"c1": (9000, "rio"), "c2": (3000, "sp"), "c4": (5, "bh")}
 
 
-def test_changes_add_up_across_compaction_and_retries(spark, scratch):
-    def latest(df):
-        return df.groupBy("k").agg(F.max("v").alias("v"))
-
-    table, schema = f"{scratch}/changes", "k int, v int"
-    assert versioned.read_changes(spark, table, schema, latest).count() == 0
-    for n in [0, 1, 2, 3, 3, 4]:  # the fourth write, which compacts, is repeated as after a stop
-        rows = spark.createDataFrame([(0, n), (n, n)], schema)
-        versioned.write_changes(rows, table, n, schema, latest, compact_every=3)
-    got = sorted(map(tuple, versioned.read_changes(spark, table, schema, latest).collect()))
-    assert got == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]
-    assert len(versioned._change_folders(spark, table)) == 2  # one base and the change since
+def test_a_retry_replaces_its_own_batch_alone(spark, scratch):
+    table, schema = f"{scratch}/batches", "k int, v int"
+    assert versioned.last_batch(versioned.read_batches(spark, table, schema)) == 0
+    versioned.write_batch(spark.createDataFrame([], schema), table, 1)
+    assert versioned.read_batches(spark, table, schema).count() == 0
+    for n, v in [(1, 1), (2, 2), (2, 3), (3, 4)]:
+        versioned.write_batch(spark.createDataFrame([(0, v), (n, v)], schema), table, n)
+    stored = versioned.read_batches(spark, table, schema)
+    assert sorted(map(tuple, stored.collect())) == [(0, 1, 1), (0, 3, 2), (0, 4, 3), (1, 1, 1), (2, 3, 2), (3, 4, 3)]
+    assert versioned.last_batch(stored) == 3

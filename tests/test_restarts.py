@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from strata.plans import flights, incremental
+from strata.sources import versioned
 from strata.sources.landing import flight_quarantine
 from strata.streaming import customers as stream_customers
 from strata.streaming import flights as stream_flights
@@ -40,13 +41,14 @@ def test_incremental_report_survives_a_stop_and_a_replayed_batch(spark, scratch)
     state = f"{scratch}/state"
     incremental.update_delay_report(spark, scratch, state, files_per_batch=2, max_batches=1)
     # A run that wrote batch 2 but stopped before committing it: its output is
-    # overwritten by the retry and never read before that.
+    # replaced by the retry and never read before that.
     lines = spark.read.parquet(f"{scratch}/flight_lines.parquet")
     ledger = incremental.read_ledger(spark, state)
     files = incremental.next_files(incremental.delivered_files(lines), ledger, 2)
     stale = flights.delay_report_of(flights.flight_rows(lines)).select("airport", "delay_count", "delay_total")
-    stale.write.mode("overwrite").parquet(f"{state}/report/batch=2")
-    assert report(incremental.read_version(spark, state, "report", incremental.REPORT_SCHEMA)) != expected
+    before = report(incremental.read_report(spark, state))
+    versioned.write_batch(stale, f"{state}/report", 2)
+    assert report(incremental.read_report(spark, state)) == before != expected
     got = incremental.update_delay_report(spark, scratch, state, files_per_batch=2)
     assert report(got) == expected
     again = incremental.update_delay_report(spark, scratch, state, files_per_batch=2)
@@ -64,23 +66,23 @@ def test_backlog_is_one_batch_however_many_files_wait(spark, scratch):
     assert incremental.run_batches(spark, lines, f"{scratch}/state", lambda n, part: applied.append(0)) == 0
 
 
-def test_merged_table_starts_from_the_last_stored_base(spark, scratch):
-    """Another compaction interval after a restart, and a base that a batch stored without being committed."""
+def test_output_of_a_stopped_batch_is_not_read(spark, scratch):
     build_flight_lines(spark, scratch)
     state = f"{scratch}/state"
-    incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=3, compact_every=3)
-    spark.range(1).write.parquet(f"{state}/flights/base/batch=4")
-    got = incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=2, compact_every=10)
-    lines = flights.load_flights(spark, scratch).where("drop_file < 'drop/f5'")
-    exp = flights.flights_latest_of(lines)
-    assert sorted(map(str, got.collect())) == sorted(map(str, exp.select(*got.columns).collect()))
+    incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=3)
+    whole = flights.load_flights(spark, scratch)
+    versioned.write_batch(flights.flights_latest_of(whole).withColumn("delay", F.lit(-1).cast("bigint")), f"{state}/flights", 4)
+    for files in (3, 5):
+        got = incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=files - 3)
+        exp = flights.flights_latest_of(whole.where(F.col("drop_file") < f"drop/f{files}"))
+        assert sorted(map(str, got.collect())) == sorted(map(str, exp.select(*got.columns).collect()))
 
 
 def test_flights_upsert_matches_latest_after_restart(spark, scratch):
     build_flight_lines(spark, scratch)
     state = f"{scratch}/state"
-    incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=3, compact_every=2)
-    got = incremental.upsert_flights(spark, scratch, state, files_per_batch=1, compact_every=2)
+    incremental.upsert_flights(spark, scratch, state, files_per_batch=1, max_batches=3)
+    got = incremental.upsert_flights(spark, scratch, state, files_per_batch=1)
     exp = flights.flights_latest_of(flights.load_flights(spark, scratch))
     assert sorted(map(str, got.collect())) == sorted(map(str, exp.select(*got.columns).collect()))
 
