@@ -2,7 +2,7 @@
 
 Strict formats (email, ip, card, phone) are always redacted. Beyond them, high-recall
 generators propose spans that may overlap: long tokens that mix letters and digits,
-and runs of digits in groups. Boosted trees judge each by its format and its context,
+words assigned to a name like "password", and runs of digits. Boosted trees judge each by its format and its context,
 and those above a threshold calibrated on held-out examples are redacted as
 well. Everything is column expressions and Spark's own tree learner.
 """
@@ -31,7 +31,7 @@ BASE = {
 #: Generators of further candidates.
 MORE = {
     "secret": r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{12,}+",
-    "number": r"(?<![0-9A-Za-z.])\(?[0-9]++(?:[\x20().-]{1,2}[0-9]++){1,6}+",
+    "number": r"(?<![0-9A-Za-z.])(?:\(?[0-9]++(?:[\x20().-]{1,2}[0-9]++){1,6}+|[0-9]{7,15}+(?![0-9A-Za-z]))",
 }
 KINDS = [*BASE, *MORE]
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
@@ -39,6 +39,7 @@ OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]
 #: Characters of context on either side of a candidate.
 CONTEXT = 24
 SECRET_WORDS = r"(?i)(?:pass(?:word|wd|phrase)?|token|secret|credentials?|(?:api|access|private)[ _-]?key|bearer|auth)[\x22'\x20:=]*$"
+ASSIGNED = r"(?i)(?:pass(?:word|wd|phrase)?|token|secret|credentials?|key)[\x22'\x20]*[=:][\x22'\x20]*$"
 PHONE_WORDS = r"(?i)(?:tel(?:ephone|efon)?|phone|call|mobile|cell|fax|sms|whatsapp)\b[.:\x20(]*$"
 OTHER_WORDS = r"(?i)(?:order|invoice|version|release|isbn|issn|page|pages|no|nr|number|commit|sha|build|section|from|between|on)\b[.:#\x20]*$"
 
@@ -70,7 +71,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*(_spans(text, kind, pattern) for kind, pattern in {**BASE, **MORE}.items()))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(F.col("text").rlike("[0-9]|@"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(F.col("text").rlike("[0-9@=:]"))
     rows = rows.withColumn("row", F.monotonically_increasing_id()).select("doc_id", "text_hash", "row", F.inline(found))
     size = F.length("span").cast("bigint")
     end = F.sum(F.col("gap") + size).over(Window.partitionBy("row", "kind").orderBy("i"))
@@ -80,7 +81,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "ip", F.col("span").rlike(OCTETS))
         .when(F.col("kind") == "card", n.between(13, 19) & F.call_function("luhn_check", F.when(n.between(13, 19), digits).otherwise("1")))
         .when(F.col("kind") == "phone", n.between(9, 15))
-        .when(F.col("kind") == "secret", F.col("span").rlike("[0-9]") & F.col("span").rlike("[A-Za-z]"))
+        .when(F.col("kind") == "secret", F.col("span").rlike("[A-Za-z]") & (F.col("span").rlike("[0-9]") | F.col("before").rlike(ASSIGNED)))
         .when(F.col("kind") == "number", n.between(7, 15))
         .otherwise(F.lit(True))
     )
@@ -124,11 +125,13 @@ def examples(spark: SparkSession, n: int = 12_000) -> DataFrame:
     digits = lambda salt, k: F.lpad((F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10**k))).cast("string"), k, "0")
     pick = lambda salt, *of: F.element_at(F.array(*(F.lit(x) if isinstance(x, str) else x for x in of)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(of))) + 1).cast("int"))
     key = F.upper(F.translate(F.left(digest(1), F.lit(16)), "0123456789abcdef", "QZK3WX7JRP5MTB2V"))
-    phone = pick(2, F.concat(F.lit("("), digits(3, 3), F.lit(") "), digits(4, 3), F.lit("-"), digits(5, 4)), F.concat_ws("-", digits(3, 3), digits(4, 3), digits(5, 4)), F.concat_ws(" ", digits(3, 4), digits(4, 3), digits(5, 3)))
+    letters = F.left(F.translate(digest(26), "0123456789", "ghijklmnop"), pick(27, "12", "14", "18").cast("int"))
+    phone = pick(2, digits(28, 10), F.concat(F.lit("0"), digits(28, 9)), F.concat(F.lit("("), digits(3, 3), F.lit(") "), digits(4, 3), F.lit("-"), digits(5, 4)), F.concat_ws("-", digits(3, 3), digits(4, 3), digits(5, 4)), F.concat_ws(" ", digits(3, 4), digits(4, 3), digits(5, 3)))
     hexes = F.left(digest(6), pick(7, "16", "20", "32", "40").cast("int"))
     yes = [
         (F.concat(pick(8, "AKIA", "ASIA", "SK", "key-"), key), pick(9, "and the ", "use ", " of ", "access key ", "")),
         (hexes, pick(10, 'token = "', "password=", "secret: ", "api_key=", "Bearer ", "auth token ")),
+        (letters, pick(29, "password: ", "password=", 'secret = "', "passphrase: ", "token: ")),
         (phone, pick(11, "call ", "Tel. ", "phone: ", "mobile ", "or at ", "reach me, ")),
     ]
     day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(F.xxhash64("id", F.lit(12)), F.lit(15_000)).cast("int"))
@@ -136,6 +139,7 @@ def examples(spark: SparkSession, n: int = 12_000) -> DataFrame:
         (F.concat(pick(13, "section", "figure-and-table-", "chapter_", "windows-server-", "covid-vaccine-"), digits(14, 3)), pick(15, "see ", "the ", "in ", "")),
         (hexes, pick(16, "commit ", "sha ", "build ")),
         (pick(17, F.date_format(day, "yyyy-MM-dd"), F.date_format(day, "dd.MM.yyyy"), F.date_format(day, "yyyy-MM-dd HH")), pick(18, "on ", "from ", "since ", "the ", "")),
+        (digits(30, 10), pick(31, "order ", "invoice no ", "number ", "id ", "worth ", "about ", "")),
         (pick(19, F.concat_ws("-", digits(20, 4), digits(21, 4)), F.concat_ws(".", digits(20, 2), digits(21, 3), digits(22, 3)), F.concat_ws("-", F.lit("978"), digits(20, 1), digits(21, 5), digits(22, 3), digits(23, 1))), pick(24, "order no ", "ISBN ", "version ", "pages ", "about ", "")),
     ]
     made = [(F.pmod("id", F.lit(2)) == 1, yes), (F.pmod("id", F.lit(2)) == 0, no)]

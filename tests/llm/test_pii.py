@@ -67,6 +67,25 @@ def test_trees_find_secrets_and_leave_plain_identifiers(spark):
     assert pii.personal_spans(df.limit(0)).collect() == []
 
 
+#: Invented sentences in other words than the examples, with the span to find in each, if any.
+SENTENCES = [
+    ("If nobody answers, call 5551234567 after lunch.", "5551234567"),
+    ("My login is sam and the password: hunterhunter, do not share.", "hunterhunter"),
+    ("Please phone 0301234567 about the flat.", "0301234567"),
+    ("export API_SECRET=kfjwpqmzntbvxr", "kfjwpqmzntbvxr"),
+    ("The town counted 1234567 visitors in ten years.", None),
+    ("Your invoice no 4820193847 was paid in full.", None),
+    ("The secret international organisation met again.", None),
+    ("Their responsibilities: administration, transportation.", None),
+]
+
+
+def test_sentences_outside_the_examples(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(SENTENCES)], "doc_id long, text string")
+    found = {(r.doc_id, SENTENCES[r.doc_id][0][r.start : r.end]) for r in pii.personal_spans(df).collect()}
+    assert found == {(i, span) for i, (_, span) in enumerate(SENTENCES) if span}
+
+
 def test_sample_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = {r.doc_id: r for r in pii.document_pii(spark, root).collect()}
