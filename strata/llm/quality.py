@@ -18,7 +18,7 @@ from strata.session import read_table
 #: ASCII white space, and its complement for a test.
 SPACE, NOT_SPACE = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
 #: What ends a line of prose, in its last four characters: quotes and brackets may follow.
-LINE_END = r"[.!?:;,…。！？]"
+LINE_END = r"[.!?:;,…。！？।॥؟؛۔]"
 #: Signs that separate the items of a menu or a trail of links.
 SEPARATOR = r"[|»›·•>]"
 #: Phrases of page furniture rather than of text.

@@ -56,6 +56,8 @@ def test_line_rules(spark):
     lines = {
         "A sentence that ends.": True,
         "He said (quietly) \"so it is.\"  ": True,
+        "यह एक छोटा वाक्य है।": True,
+        "هل هذا صحيح؟": True,
         "Contents": False,
         "a wrapped line of ten words or more has no end": True,
         "Home | News | Sport | Contact us.": False,
