@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -33,14 +34,15 @@ SEGMENT, WHOLE, PASSAGE = 0, 1, 2
 
 _DIGIT = re.compile(r"\d")
 _SENTENCE = re.compile(SENTENCE)
+_SENTENCE_END = re.compile(r"[.!?] ")
 
 
-def templates(line: str) -> list[str]:
+def templates(line: str, tokens: list[str] | None = None) -> list[str]:
     """The templates that a line may follow, that of the whole line first; none for lines without tokens.
 
     A line of fewer than FIXED tokens that all have digits is its own template, as nothing else would be fixed.
     """
-    tokens = line.split()
+    tokens = line.split() if tokens is None else tokens
     if not tokens:
         return []
     if _DIGIT.search(line):
@@ -50,28 +52,35 @@ def templates(line: str) -> list[str]:
     rest = tokens[DEPTH:]
     n = min(SEGMENTS, len(rest) // FIXED)
     cuts = [len(rest) * i // n for i in range(n + 1)] if n > 1 else []
-    parts = [f"{leaf} {i} {' '.join(rest[a:b])}" for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if rest[a:b].count("<*>") * 2 < b - a]
+    parts = [f"{leaf} {i} {' '.join(rest[a:b])}" for i, (a, b) in enumerate(pairwise(cuts)) if rest[a:b].count("<*>") * 2 < b - a]
     return [f"{leaf} * {' '.join(rest)}", *parts]
 
 
-def passages(line: str) -> Iterator[tuple[int, str]]:
+def passages(line: str, tokens: list[str] | None = None) -> list[tuple[int, str]]:
     """Sentences of a line, counted from 0, each with texts that make it a copy where they recur.
 
     That is the sentence itself, or for one of fewer than COPIED tokens, it and the tokens before or after it.
     """
-    tokens = line.split()
+    tokens = line.split() if tokens is None else tokens
     if len(tokens) < COPIED:
-        return
-    end = 0
-    for i, sentence in enumerate(_SENTENCE.split(line)):
-        start, end = end, end + len(sentence.split())
+        return []
+    found, end, at = [], 0, 0
+    cuts = [m.end() for m in _SENTENCE_END.finditer(line)]
+    if not cuts or cuts[-1] < len(line):
+        cuts.append(len(line))
+    single = " ".join(tokens) == line  # then spaces tell the number of tokens
+    for i, cut in enumerate(cuts):
+        start = end
+        end += line.count(" ", at, cut) + (cut == len(line)) if single else len(line[at:cut].split())
         if end - start >= COPIED:
-            yield i, " ".join(tokens[start:end])
+            found.append((i, line[at:cut].rstrip(" ") if single else " ".join(tokens[start:end])))
         elif end > start:
             if end >= COPIED:
-                yield i, " ".join(tokens[end - COPIED : end])
+                found.append((i, " ".join(tokens[end - COPIED : end])))
             if start + COPIED <= len(tokens):
-                yield i, " ".join(tokens[start : start + COPIED])
+                found.append((i, " ".join(tokens[start : start + COPIED])))
+        at = cut
+    return found
 
 
 def _line_templates(docs: DataFrame) -> DataFrame:
@@ -90,11 +99,12 @@ def _line_templates(docs: DataFrame) -> DataFrame:
                 start, seen = 0, len(found)
                 for line, content in enumerate((text or "").split("\n")):
                     kind = WHOLE
-                    for t in templates(content):
+                    tokens = content.split()
+                    for t in templates(content, tokens):
                         places.append(line)
                         found.append((digest(t) & ~3 | kind) - (1 << 63))
                         kind = SEGMENT
-                    for k, t in passages(content):
+                    for k, t in passages(content, tokens):
                         places.append(start + k)
                         found.append((digest(t) & ~3 | PASSAGE) - (1 << 63))
                     start += len(content) + 1
