@@ -10,6 +10,7 @@ windows of 35 words around it are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from strata.session import materialize, read_table
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 #: Words of a passage.
 WINDOW = 35
+#: Texts are read in runs of about RUN_BYTES, and their bytes hashed BLOCK_BYTES at a time, as hashing takes many times their size.
+RUN_BYTES, BLOCK_BYTES = 1 << 20, 1 << 18
 
 _RANDOM = np.random.default_rng(13)
 #: A random number for every byte; white space is what separates words.
@@ -34,7 +37,12 @@ _BASES = _RANDOM.integers(0, 2**61, 2, dtype=np.uint64) * np.uint64(8) + np.uint
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(n, base)), dtype=np.uint64)
+    return _block_powers(base)[: n + 1] if n <= BLOCK_BYTES else np.cumprod(np.append(np.uint64(1), np.full(n, base)), dtype=np.uint64)
+
+
+@lru_cache(maxsize=4)
+def _block_powers(base: np.uint64) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(BLOCK_BYTES, base)), dtype=np.uint64)
 
 
 def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
@@ -46,6 +54,17 @@ def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.u
     return out ^ (out >> np.uint64(29))
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, from whole words of about BLOCK_BYTES at a time."""
+    out, word = np.empty(len(starts), np.uint64), 0
+    while word < len(starts):
+        low = starts[word]
+        after = max(word + 1, int(np.searchsorted(ends, low + BLOCK_BYTES, side="right")))
+        out[word:after] = _hashes(_BYTE[data[low : ends[after - 1]]], starts[word:after] - low, ends[word:after] - low, _BASES[0])
+        word = after
+    return out
+
+
 class _Words:
     """Words of a run of texts: a hash of each, the first of every text, and how many it has."""
 
@@ -58,7 +77,7 @@ class _Words:
         edge[offsets] = True
         starts = np.flatnonzero(inside & (edge[:-1] | ~np.append(False, inside[:-1])[: len(data)]))
         ends = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], False)[: len(data)])) + 1
-        self.hash = _hashes(_BYTE[data], starts, ends, _BASES[0])
+        self.hash = _word_hashes(data, starts, ends)
         self.first = np.searchsorted(starts, offsets)
         self.n = np.diff(self.first)
 
@@ -74,7 +93,7 @@ def _anchors(docs: DataFrame, window: int, located: bool) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_runs(batch["text"]):
+            for start, texts in text_runs(batch["text"], RUN_BYTES):
                 words = _Words(texts)
                 n = np.where(words.n >= window, words.n - size + 1, 0)
                 rounds = -(-n // PERIOD)
@@ -107,7 +126,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_runs(batch["text"]):
+            for start, texts in text_runs(batch["text"], RUN_BYTES):
                 words, near = _Words(texts), batch["near"].slice(start, len(texts))
                 bounds = near.flatten().to_numpy().reshape(-1, 2).astype(np.int64)
                 text = np.repeat(np.arange(len(texts)), np.diff(near.offsets.to_numpy()) // 2)

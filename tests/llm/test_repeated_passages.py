@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from strata.llm import repeated_passages
@@ -65,3 +67,16 @@ def test_sample_documents(spark):
     want = expected([r.text for r in rows], 35)
     assert got == {r.doc_id: (n, gone, hashlib.sha256((t or "").encode()).hexdigest()) for r, (t, n, gone) in zip(rows, want, strict=True)}
     assert sum(w[2] for w in want) > 0
+
+
+def test_words_are_hashed_in_bounded_memory():
+    text = " ".join(str(i * 7919) for i in range(400_000))
+    texts = pa.array([text, "7919", "x" * 600_000 + " 7919"])
+    tracemalloc.start()
+    words = repeated_passages._Words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+    assert words.n.tolist() == [400_000, 1, 2]
+    assert words.hash[1] == words.hash[400_000] == words.hash[-1]
+    assert len(set(words.hash.tolist())) == 400_001
