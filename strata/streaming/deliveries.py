@@ -7,15 +7,13 @@ stops, and the next goes on from there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from strata.plans.flight_analysis import FLIGHT_KEY, damaged_lines, moment, readable_key, valid_hhmm
 from strata.sources.landing import FLIGHT_FIELDS, FLIGHT_ROW_COLUMNS, FLIGHT_ROW_SCHEMA, flight_rows
+from strata.sources.versioned import read_batches
 from strata.streaming.flights import _run, read_arriving_lines
 
 #: How long a delivery is remembered.
@@ -37,45 +35,49 @@ def _sink(rows: DataFrame, state: str, name: str) -> None:
 # ------------------------------------------------------------- copies
 
 
-def _first_copies(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of a bucket whose last copy before them came over REMEMBERED_DAYS earlier, or never.
+def _feed(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Rows of one kind: ``passed`` on, or ``remembered`` copies with the time of their last delivery."""
+    return read_batches(spark, path, StructType([*FLIGHT_ROW_SCHEMA, StructField("copy", BinaryType()), StructField("kind", StringType())])).where(F.col("kind") == kind)
+
 
-    The state has the time of the last copy (microseconds) of every distinct row of these days.
+def _pass_on(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch's flight rows to the table at ``path``, but for copies, and bring its remembered deliveries up to date.
+
+    These lie in two partitions that take turns: a batch reads what the one before it left and replaces the older one, so that it
+    can be repeated and nothing outlives its 30 days by more than a batch.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    span = REMEMBERED_DAYS * 86_400_000_000
-    rows = pd.concat(parts).sort_values(["_copy", "_at", "drop_file", "line_no"])
-    seen = pd.Series(state.get[1], index=state.get[0], dtype="int64") if state.exists else pd.Series(dtype="int64")
-    before = rows.groupby("_copy")["_at"].shift()
-    before = before.fillna(rows["_copy"].map(seen))
-    last = pd.concat([seen, rows.groupby("_copy")["_at"].max()]).groupby(level=0).max()
-    newest = int(last.max())
-    last = last[last >= newest - span]
-    state.update((last.index.tolist(), last.tolist()))
-    state.setTimeoutTimestamp(max((newest + span) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    yield rows.loc[before.isna() | (rows["_at"] - before > span), ["_row"]]
-
-
-def stream_without_copies(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 100, buckets: int = 64) -> DataFrame:
+    span = F.make_dt_interval(days=F.lit(REMEMBERED_DAYS))
+    newest = lines.agg(F.max("received_at")).first()[0]
+    rows = flight_rows(lines).withColumn("copy", F.unhex(F.md5(F.to_json(F.struct(*FLIGHT_FIELDS)))))
+    known = _feed(lines.sparkSession, path, "remembered").where(F.col("batch") == (batch_id + 1) % 2).select("copy", "received_at")
+    both = rows.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    order = Window.partitionBy("copy").orderBy("_new", "received_at", "drop_file", "line_no")
+    before = F.lag("received_at").over(order)
+    latest = F.max("received_at").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = both.select("*", before.alias("_before"), latest.alias("_latest"), F.lead("_new").over(order).isNull().alias("_last"))
+    passed = F.col("_new") & (F.col("_before").isNull() | (F.col("received_at") > F.col("_before") + span))
+    remembered = F.col("_last") & (F.col("_latest") >= F.lit(str(newest)).cast("timestamp_ntz") - span if newest else F.lit(True))
+    kinds = F.array_compact(F.array(F.when(passed, "passed"), F.when(remembered, "remembered")))
+    found = marked.withColumn("kind", F.explode(kinds))
+    out = F.col("kind") == "passed"
+    columns = [F.when(out, F.col(c)).otherwise(F.col("_latest") if c == "received_at" else None).alias(c) for c in FLIGHT_ROW_COLUMNS]
+    batch = F.when(out, F.lit(batch_id)).otherwise(F.lit(batch_id % 2)).cast("bigint")
+    found = found.select(*columns, F.when(~out, F.col("copy")).alias("copy"), "kind", batch.alias("batch"))
+    found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind", "batch").parquet(path)
+
+
+def stream_without_copies(spark: SparkSession, landing: str, state: str, files_per_trigger: int = 100) -> DataFrame:
     """Pass flight rows on, without those that copy a row delivered at most 30 days before.
 
     Rows are copies if all their parsed fields are equal, nulls too. A dropped copy counts as a delivery, so a row that is
     sent again every week passes once. For every distinct row, only a digest and the time of its last copy are kept, until 30
-    days have gone by. State lies in ``buckets``, which are updated side by side; each should hold what fits in a
-    task, and their number stays as it is for a stream's lifetime. Returns the rows passed on so far.
+    days have gone by. They are a table that each batch is compared with, so neither a large batch nor many
+    remembered rows need to fit in memory. Returns the rows passed on so far.
     """
-    rows = flight_rows(read_arriving_lines(spark, landing, files_per_trigger))
-    event = F.col("received_at").cast("timestamp")
-    copy = F.md5(F.to_json(F.struct(*FLIGHT_FIELDS)))
-    keyed = rows.select(copy.alias("_copy"), "drop_file", "line_no", F.unix_micros(event).alias("_at"), F.to_json(F.struct(*FLIGHT_ROW_COLUMNS)).alias("_row"), event.alias("_event"))
-    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("_copy"), F.lit(buckets))).withWatermark("_event", BEHIND)
-    passed = keyed.groupBy("_bucket").applyInPandasWithState(
-        _first_copies, "_row string", "copies array<string>, last array<bigint>", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    _sink(passed.select(F.from_json("_row", FLIGHT_ROW_SCHEMA).alias("r")).select("r.*"), state, "passed")
-    return spark.read.schema(FLIGHT_ROW_SCHEMA).parquet(f"{state}/passed")
+    path = f"{state}/feed"
+    lines = read_arriving_lines(spark, landing, files_per_trigger)
+    _run(lines.writeStream.foreachBatch(lambda batch, batch_id: _pass_on(batch, path, batch_id)).option("checkpointLocation", f"{state}/checkpoints/feed"))
+    return _feed(spark, path, "passed").select(*FLIGHT_ROW_COLUMNS)
 
 
 # ------------------------------------------------------------- damaged lines

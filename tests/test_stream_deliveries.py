@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import GroupedData
 
 from strata.plans import flight_analysis
 from strata.sources.landing import flight_rows
@@ -52,6 +53,18 @@ def test_copies_pass_once_in_thirty_days(spark, lines, scratch, cuts):
     assert len(set(r[3:] for r in want)) < len(want) < len(lines) / 2
 
 
+def test_deliveries_are_remembered_for_thirty_days_without_python_tasks(spark, lines, scratch, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("rows of a batch are gathered in Python")
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", refuse)
+    arrive(spark, lines, scratch, deliveries.stream_without_copies, 4)
+    kept = spark.read.parquet(f"{scratch}/state/feed").where("kind = 'remembered' and batch = 1")
+    recent = flight_rows(spark.createDataFrame([r for r in lines if r[3] >= lines[-1][3] - 30 * DAY], SCHEMA))
+    last = recent.groupBy(*recent.columns[3:]).agg({"received_at": "max"}).collect()
+    assert sorted(r.received_at for r in kept.collect()) == sorted(r[-1] for r in last)
+
+
 @pytest.mark.parametrize("cuts", [1, 4])
 def test_damaged_lines_find_their_first_redelivery(spark, lines, scratch, cuts):
     df = spark.createDataFrame(lines, SCHEMA)
